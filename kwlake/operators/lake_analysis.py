@@ -79,7 +79,7 @@ def yearly_volume_change(current: DataFrame) -> DataFrame:
         F.count("search_volume").cast("int").alias("n_months"),
     )
     w = Window.partitionBy(*LOCALE_KEY).orderBy(F.col("year").cast("bigint")).rangeBetween(-1, -1)
-    with_prev = yearly.withColumn("prev_volume", F.max("volume").over(w))
+    with_prev = yearly.withColumn("prev_volume", F.when(F.col("year").isNotNull(), F.max("volume").over(w)))
     pct = F.when(
         F.col("volume").isNotNull() & F.col("prev_volume").isNotNull() & (F.col("prev_volume") != 0),
         F.lit(100.0) * (F.col("volume") - F.col("prev_volume")) / F.col("prev_volume"),
@@ -90,7 +90,7 @@ def yearly_volume_change(current: DataFrame) -> DataFrame:
 def month_over_month_change(current: DataFrame) -> DataFrame:
     """Each month's volume next to exactly the previous calendar month's."""
     w = Window.partitionBy(*LOCALE_KEY).orderBy(month_index()).rangeBetween(-1, -1)
-    out = current.withColumn("prev_volume", F.max("search_volume").over(w))
+    out = current.withColumn("prev_volume", F.when(month_index().isNotNull(), F.max("search_volume").over(w)))
     return out.select(
         *MONTH_KEY,
         "search_volume",
@@ -102,10 +102,11 @@ def month_over_month_change(current: DataFrame) -> DataFrame:
 def rolling_three_month_volume(current: DataFrame) -> DataFrame:
     """Trailing three-calendar-month sum, count and mean of non-null volumes."""
     w = Window.partitionBy(*LOCALE_KEY).orderBy(month_index()).rangeBetween(-2, 0)
+    dated = month_index().isNotNull()
     out = current.select(
         *MONTH_KEY,
-        F.sum("search_volume").over(w).cast("bigint").alias("volume_3m"),
-        F.count("search_volume").over(w).cast("int").alias("n_months"),
+        F.when(dated, F.sum("search_volume").over(w)).cast("bigint").alias("volume_3m"),
+        F.when(dated, F.count("search_volume").over(w)).otherwise(F.lit(0)).cast("int").alias("n_months"),
     )
     return out.withColumn("avg_3m", F.when(F.col("n_months") > 0, F.col("volume_3m") / F.col("n_months")))
 
