@@ -150,3 +150,159 @@ def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~F.col("kept")).alias("n_superseded"),
         F.count_if(F.col("kept") & F.col("location_code").isNull()).alias("n_unresolved"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the intake queries return at the default as_of (2026-12-31 23:59:59
+# UTC); the test suite compares the jobs with it. Capitalisation is written
+# as upper(first) || lower(rest), which equals the full Unicode rule for every
+# text whose first character has a one-character title case.
+
+
+def _cap(col: str) -> str:
+    return f"(upper(substr({col}, 1, 1)) || lower(substr({col}, 2)))"
+
+
+NORMALIZE_REQUEST_TEXT_SQL = f"""
+SELECT request_id, {_cap('keyword')} AS keyword, {_cap('country')} AS country FROM search_requests
+"""
+
+DEDUPE_SESSION_REQUESTS_SQL = f"""
+SELECT session_id, {_cap('keyword')} AS keyword, max(request_id) AS request_id, arg_max(country, request_id) AS country
+FROM search_requests GROUP BY session_id, {_cap('keyword')}
+"""
+
+_LOOKUP = """lk AS (
+  SELECT lower(location_name) AS k, min(location_code) AS location_code
+  FROM countries_languages WHERE location_name IS NOT NULL GROUP BY 1
+)"""
+
+_TOP_LANGUAGE = """tl AS (
+  SELECT location_code, language_code, keywords FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_code ORDER BY keywords DESC NULLS LAST, language_code ASC) AS rn
+    FROM (SELECT location_code, language_code, max(keywords) AS keywords FROM countries_languages GROUP BY ALL)
+  ) WHERE rn = 1
+)"""
+
+RESOLVE_REQUEST_LOCATION_SQL = f"""
+WITH {_LOOKUP}
+SELECT r.request_id, lk.location_code FROM search_requests r LEFT JOIN lk ON lk.k = lower({_cap('r.country')})
+"""
+
+DISTINCT_LOCATIONS_SQL = "SELECT DISTINCT location_name, location_code FROM countries_languages"
+
+TOP_LANGUAGE_PER_LOCATION_SQL = f"WITH {_TOP_LANGUAGE} SELECT location_code, language_code, keywords FROM tl"
+
+LAST_SEARCHED_SQL = """
+SELECT lower(keyword) AS keyword, language, location, max(insertDatetime) AS last_search, count(*) AS n_fetches
+FROM keyword_ledger GROUP BY ALL
+"""
+
+FETCH_FRESHNESS_SQL = f"""
+WITH ls AS ({LAST_SEARCHED_SQL})
+SELECT keyword, language, location, last_search,
+       CAST(2026 * 12 + 12 - (year(last_search) * 12 + month(last_search)) AS INTEGER) AS months_since,
+       2026 * 12 + 12 - (year(last_search) * 12 + month(last_search)) >= 1 AS due
+FROM ls
+"""
+
+REFETCH_GATE_VIOLATIONS_SQL = """
+SELECT lower(keyword) AS keyword, language, location, strftime(insertDatetime, '%Y-%m') AS year_month,
+       count(*) AS n_fetches, count(DISTINCT username) AS n_users,
+       min(insertDatetime) AS first_fetch, max(insertDatetime) AS last_fetch
+FROM keyword_ledger GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Every request with capitalised keyword, kept flag, location, language and
+# whether its key has a ledger row in December 2026.
+_PREPARED = f"""
+r AS (SELECT *, {_cap('keyword')} AS kw, lower({_cap('country')}) AS ck FROM search_requests),
+keep AS (SELECT max(request_id) AS request_id FROM r GROUP BY session_id, kw),
+{_LOOKUP},
+{_TOP_LANGUAGE},
+led AS (
+  SELECT lower(keyword) AS k, language, location, max(insertDatetime) AS last_search,
+         bool_or(insertDatetime >= TIMESTAMPTZ '2026-12-01 00:00:00+00' AND insertDatetime < TIMESTAMPTZ '2027-01-01 00:00:00+00') AS in_month
+  FROM keyword_ledger WHERE language IS NOT NULL GROUP BY ALL
+),
+p AS (
+  SELECT r.request_id, r.kw AS keyword, r.username, r.login_datetime, lk.location_code, tl.language_code,
+         r.request_id IN (SELECT request_id FROM keep) AS kept,
+         coalesce(led.in_month, false) AS in_month, led.last_search
+  FROM r LEFT JOIN lk ON lk.k = r.ck
+  LEFT JOIN tl ON tl.location_code = lk.location_code
+  LEFT JOIN led ON led.k = lower(r.kw) AND led.language = tl.language_code AND led.location = lk.location_code
+)"""
+
+DUE_REQUESTS_SQL = f"""
+WITH {_PREPARED}
+SELECT request_id, keyword, language_code, location_code FROM p
+WHERE kept AND location_code IS NOT NULL AND NOT in_month
+"""
+
+ALREADY_SEARCHED_REQUESTS_SQL = f"""
+WITH {_PREPARED}
+SELECT request_id, keyword, language_code, location_code, last_search FROM p
+WHERE kept AND location_code IS NOT NULL AND in_month
+"""
+
+_PLAN = f"""
+WITH {_PREPARED},
+first AS (
+  SELECT min(request_id) AS request_id FROM p
+  WHERE kept AND location_code IS NOT NULL AND NOT in_month
+  GROUP BY lower(keyword), language_code, location_code
+),
+plan AS (
+  SELECT p.*, CASE
+      WHEN NOT kept THEN 'superseded'
+      WHEN location_code IS NULL THEN 'unresolved'
+      WHEN in_month THEN 'already_searched'
+      WHEN request_id IN (SELECT request_id FROM first) THEN 'due'
+      ELSE 'already_searched' END AS outcome
+  FROM p
+)"""
+
+PLAN_FETCH_REQUESTS_SQL = _PLAN + "\nSELECT request_id, keyword, location_code, language_code, outcome FROM plan"
+
+REQUEST_PAYLOADS_SQL = _PLAN + """
+SELECT request_id, CAST(json_array(json_object('keyword', keyword, 'location_code', location_code,
+       'language_code', language_code, 'depth', 3, 'include_seed_keyword', false, 'include_serp_info', false,
+       'limit', 100, 'offset', 0)) AS VARCHAR) AS payload
+FROM plan WHERE outcome = 'due'
+"""
+
+LANDING_OBJECT_NAMES_SQL = _PLAN + """
+SELECT request_id, 's3_' || replace(keyword, ' ', '_') || '_' || CAST(location_code AS VARCHAR) || '.json' AS object_name,
+       replace(keyword, ' ', '_') || '_' || strftime(login_datetime, '%Y-%m-%d') || '.json' AS local_name,
+       strftime(login_datetime, '%Y-%m') AS fetch_month
+FROM plan WHERE outcome = 'due'
+"""
+
+RECORD_LEDGER_FETCHES_SQL = _PLAN + """
+SELECT keyword, language_code AS language, location_code AS location, username, login_datetime AS insertDatetime
+FROM plan WHERE outcome = 'due'
+"""
+
+USER_REQUEST_ACTIVITY_SQL = f"""
+WITH {_LOOKUP}
+SELECT r.username, strftime(r.login_datetime, '%Y-%m') AS login_month, count(*) AS n_requests,
+       count(DISTINCT r.session_id) AS n_sessions, count(DISTINCT {_cap('r.keyword')}) AS n_keywords,
+       count(*) FILTER (WHERE lk.location_code IS NULL) AS n_unresolved
+FROM search_requests r LEFT JOIN lk ON lk.k = lower({_cap('r.country')})
+GROUP BY ALL
+"""
+
+COUNTRY_RESOLUTION_RATE_SQL = f"""
+WITH {_LOOKUP}, c AS (SELECT {_cap('country')} AS country, count(*) AS n_requests FROM search_requests GROUP BY 1)
+SELECT c.country, c.n_requests, lk.location_code IS NOT NULL AS resolved, lk.location_code
+FROM c LEFT JOIN lk ON lk.k = lower(c.country)
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {_PREPARED}
+SELECT r.session_id, max(r.username) AS username, max(r.login_datetime) AS login_datetime, count(*) AS n_requests,
+       count(*) FILTER (WHERE p.kept) AS n_kept, count(*) FILTER (WHERE NOT p.kept) AS n_superseded,
+       count(*) FILTER (WHERE p.kept AND p.location_code IS NULL) AS n_unresolved
+FROM r JOIN p USING (request_id) GROUP BY r.session_id
+"""
