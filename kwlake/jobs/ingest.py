@@ -166,3 +166,40 @@ WHERE rank <= 3
 
 def messages_of(facts: DataFrame) -> DataFrame:
     return facts.select(message_key("CK").alias("key"), message_value().alias("value"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs that need no JSON parsing.
+
+CLEAN_LOCALE_DIMENSION_SQL = """
+SELECT * FROM countries_languages
+WHERE location_code IS NOT NULL AND location_name IS NOT NULL AND country_iso_code IS NOT NULL
+  AND location_type IS NOT NULL AND language_name IS NOT NULL AND language_code IS NOT NULL
+  AND keywords IS NOT NULL AND serps IS NOT NULL
+"""
+
+WRITTEN_PARTITIONS_SQL = "SELECT location_name, count(*) AS n_facts FROM search_facts GROUP BY ALL"
+
+PROCESSED_FILES_SQL = """
+SELECT file_name, regexp_extract(file_name, '[^/]*$') AS base_name, count(*) AS n_facts, count(DISTINCT CK) AS n_keys
+FROM search_facts GROUP BY file_name
+"""
+
+PARTITION_COUNTS_SQL = """
+SELECT location_name, count(*) AS n_rows, CAST(sum(search_volume) AS BIGINT) AS total_volume
+FROM search_facts GROUP BY ALL
+"""
+
+ARCHIVE_PROCESSED_FILES_SQL = """
+SELECT DISTINCT 'kw-landing-zone' AS bucket, 'landing/' || fetch_month || '/' || object_name AS src_key,
+       'processed_files/' || fetch_month || '/' || object_name AS dest_key
+FROM responses
+"""
+
+LAND_RAW_RESPONSES_SQL = """
+SELECT DISTINCT fetch_month, object_name, landed_at, body FROM (
+  SELECT *, max(landed_at) OVER (PARTITION BY fetch_month, object_name) AS latest FROM responses
+) WHERE landed_at = latest
+"""
+
+# The lake read back after a write and a second append: every row twice.
+APPEND_FACT_LAKE_SQL = "SELECT * FROM search_facts UNION ALL SELECT * FROM search_facts"

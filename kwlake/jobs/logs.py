@@ -40,3 +40,29 @@ def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_errors_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.log_errors_by_file(_events(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect, session time zone UTC) for the log jobs.
+
+_ISO = """strftime(created, '%Y-%m-%dT%H:%M:%S') ||
+  CASE WHEN epoch_us(created) % 1000000 <> 0 THEN '.' || lpad(CAST(epoch_us(created) % 1000000 AS VARCHAR), 6, '0') ELSE '' END"""
+
+EXPORT_LOG_DOCUMENTS_SQL = f"""
+SELECT {_ISO} || 'Z' AS timestamp, levelname AS level,
+       ' ' || name || '- [' || levelname || '] - ' || filename || ' - ' || message || ' - '
+       || strftime(created, '%Y-%m-%d %H:%M:%S') || ',' || lpad(CAST((epoch_us(created) % 1000000) // 1000 AS VARCHAR), 3, '0') || ' ' AS message,
+       CAST(created AS DATE) AS log_date
+FROM log_events
+"""
+
+LOG_LEVEL_COUNTS_SQL = """
+SELECT CAST(created AS DATE) AS day, levelname AS level, count(*) AS n FROM log_events GROUP BY ALL
+"""
+
+LOG_ERRORS_BY_FILE_SQL = """
+SELECT filename, CAST(created AS DATE) AS day, count(*) AS n_total,
+       count(*) FILTER (WHERE levelname IN ('ERROR', 'CRITICAL')) AS n_error,
+       count(*) FILTER (WHERE levelname = 'WARNING') AS n_warning,
+       count(*) FILTER (WHERE levelname IN ('ERROR', 'CRITICAL')) / count(*) AS error_rate
+FROM log_events GROUP BY ALL
+"""

@@ -37,3 +37,31 @@ def notification_triggered_ingest(spark: SparkSession, base_dir: str) -> DataFra
     docs, skipped = op.notified_documents(_notifications(spark, base_dir), _responses(spark, base_dir))
     skipped.write.mode("append").parquet(fresh_folder(spark, "skipped-notices"))
     return facts_of(parsed_documents(docs), read_table(spark, base_dir, "countries_languages"))
+
+
+# Reference SQL (DuckDB dialect). ``+`` is turned into a space before
+# decoding, so that an encoded plus (%2B) still decodes to ``+``.
+
+READ_NOTIFICATION_KEYS_SQL = """
+WITH k AS (
+  SELECT DISTINCT notification_id, url_decode(replace(r.s3.object.key, '+', ' ')) AS object_key
+  FROM (SELECT notification_id, unnest(Records) AS r FROM notifications)
+  WHERE r.s3.object.key IS NOT NULL
+)
+SELECT notification_id, object_key, regexp_extract(object_key, '^(.*)/[^/]*$', 1) AS folder,
+       regexp_extract(object_key, '[^/]*$') AS object_name
+FROM k
+"""
+
+ORPHAN_NOTIFICATIONS_SQL = f"""
+WITH k AS ({READ_NOTIFICATION_KEYS_SQL})
+SELECT notification_id, object_key FROM k
+WHERE object_key NOT IN (SELECT 'landing/' || fetch_month || '/' || object_name FROM responses)
+"""
+
+UNNOTIFIED_RESPONSES_SQL = f"""
+WITH k AS ({READ_NOTIFICATION_KEYS_SQL})
+SELECT fetch_month, object_name, count(*) AS n_landings FROM responses
+WHERE 'landing/' || fetch_month || '/' || object_name NOT IN (SELECT object_key FROM k)
+GROUP BY ALL
+"""
