@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import functools
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@functools.lru_cache(maxsize=1)
+def _title_exceptions() -> tuple[tuple[str, str], ...]:
+    """Characters whose full title case is not "first character of the upper
+    case, the rest lowered" (e.g. ``ŉ`` -> ``ʼN``, ``ᾀ`` -> ``ᾈ``), derived
+    from Python's Unicode case tables."""
+    out = []
+    for cp in range(sys.maxunicode + 1):
+        c = chr(cp)
+        upper = c.upper()
+        if len(upper) > 1 and c.capitalize() != upper[0] + upper[1:].lower():
+            out.append((c, c.capitalize()))
+    return tuple(out)
+
+
 def capitalize(col: Column | str) -> Column:
     """First character in title case, the rest in lower case; nothing trimmed.
 
@@ -13,14 +30,18 @@ def capitalize(col: Column | str) -> Column:
     Unicode mapping: a character whose upper case expands to several
     characters (``ß`` -> ``SS``) keeps the first one upper and lowers the
     rest (``Ss``); a single-character mapping goes through ``initcap`` so that
-    digraphs such as ``ǆ`` take their title form ``ǅ``.
+    digraphs such as ``ǆ`` take their title form ``ǅ``; the few characters
+    whose title form is neither (``ŉ``, Greek letters with ypogegrammeni)
+    come from a small map derived from the Unicode case tables.
     """
     c = F.col(col) if isinstance(col, str) else col
     first = F.substring(c, 1, 1)
     upper_first = F.upper(first)
-    title_first = F.when(F.char_length(upper_first) == 1, F.initcap(first)).otherwise(
+    simple = F.when(F.char_length(upper_first) == 1, F.initcap(first)).otherwise(
         F.concat(F.substring(upper_first, 1, 1), F.lower(F.substring(upper_first, 2, 1 << 20)))
     )
+    special = F.create_map(*[F.lit(x) for pair in _title_exceptions() for x in pair])
+    title_first = F.coalesce(F.try_element_at(special, first), simple)
     rest = F.lower(F.substring(c, 2, 1 << 30))
     return F.when(c.isNull(), F.lit(None)).otherwise(F.concat(title_first, rest))
 
