@@ -1,10 +1,12 @@
 """Hourly log-level counts maintained from the log stream.
 
-A windowed count with a 12-hour watermark keeps the state of every hour that
-can still receive late records. Each micro-batch emits the hours whose count
-changed (update mode); the batch writer appends them idempotently, and the
-current count of an hour is its largest emitted value, since counts only
-grow. A restart restores the window state from the checkpoint.
+Each micro-batch counts its own records per (UTC hour, level) and adds those
+counts into the count table: the new version ``counts=<batch_id>`` is the
+previous version plus the batch's counts. The table holds one row per hour
+and level, so this state stays small however long the stream runs, and a
+record is counted whatever its lateness (hours or months). A rerun batch
+rebuilds its own version from the same previous one, and a restart resumes
+from the checkpoint, so every record counts exactly once.
 """
 
 from __future__ import annotations
@@ -14,30 +16,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.schemas import LOG_EVENT_SCHEMA
-from kwlake.streaming.batches import write_batch
+from kwlake.streaming.batches import child_names, path_exists
 
-LATENESS = "12 hours"
+
+def hourly_level_counts(events: DataFrame) -> DataFrame:
+    """Records per UTC hour and level."""
+    return events.groupBy(F.date_trunc("hour", "created").alias("window_start"), F.col("levelname").alias("level")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def _version(root: str, batch_id: int) -> str:
+    return f"{root}/counts={batch_id}"
 
 
-def hourly_level_counts(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming (or batch) count of records per UTC hour and level."""
-    return (
-        events.withWatermark("created", lateness)
-        .groupBy(F.window("created", "1 hour").alias("w"), F.col("levelname").alias("level"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "level", "n")
+def _latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    ids = sorted(
+        (int(name.split("=", 1)[1]) for name in child_names(spark, root) if name.startswith("counts=")), reverse=True
     )
+    for batch_id in ids:
+        if below is not None and batch_id >= below:
+            continue
+        if path_exists(spark, f"{_version(root, batch_id)}/_SUCCESS"):
+            return _version(root, batch_id)
+    return None
+
+
+class LogCountWriter:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        counts = hourly_level_counts(batch)
+        previous = _latest_version(self.spark, self.root, below=batch_id)
+        if previous is not None:
+            counts = counts.unionByName(self.spark.read.parquet(previous))
+            counts = counts.groupBy("window_start", "level").agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(_version(self.root, batch_id))
 
 
-def start_log_count_stream(spark: SparkSession, source_path: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_log_count_stream(
+    spark: SparkSession, source_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
     reader = spark.readStream.schema(LOG_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = hourly_level_counts(reader.parquet(source_path))
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out_path, bid))
+    events = reader.parquet(source_path).select("created", "levelname")
+    writer = events.writeStream.foreachBatch(LogCountWriter(spark, out_root))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def read_log_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current count per (hour, level): the largest value emitted for it."""
-    return spark.read.parquet(out_path).groupBy("window_start", "level").agg(F.max("n").alias("n"))
+def read_log_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current count table."""
+    latest = _latest_version(spark, out_root)
+    if latest is None:
+        return spark.createDataFrame([], "window_start timestamp, level string, n bigint")
+    return spark.read.parquet(latest).select("window_start", "level", "n")

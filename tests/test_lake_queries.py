@@ -2,7 +2,7 @@
 
 import pytest
 
-from kwlake.jobs import lake
+from kwlake.jobs import graph, lake
 from tests.oracle import assert_matches
 
 CASES = [
@@ -23,6 +23,7 @@ CASES = [
     (lake.unmatched_locale_facts, lake.UNMATCHED_LOCALE_FACTS_SQL, 9),
     (lake.dimension_key_conflicts, lake.DIMENSION_KEY_CONFLICTS_SQL, 9),
     (lake.heavy_hitter_related_keywords, lake.HEAVY_HITTER_RELATED_KEYWORDS_SQL, 9),
+    (graph.cross_country_keyword_overlap, lake.CROSS_COUNTRY_KEYWORD_OVERLAP_SQL, 12),
 ]
 
 

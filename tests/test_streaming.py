@@ -92,7 +92,7 @@ def test_log_stream_counts_late_records(spark, sf, root):
     _run_twice(
         [early.drop("o"), late.drop("o")],
         f"{root}/events",
-        lambda: log_stream.start_log_count_stream(spark, f"{root}/events", f"{root}/counts", f"{root}/ckpt", max_files_per_trigger=1),
+        lambda: log_stream.start_log_count_stream(spark, f"{root}/events", f"{root}/counts", f"{root}/ckpt"),
     )
     streamed = log_stream.read_log_counts(spark, f"{root}/counts")
     batch = (
@@ -111,7 +111,7 @@ def test_request_gate_gives_one_row_per_key_and_month(spark, sf, root):
     _run_twice(
         [early, late],
         f"{root}/requests",
-        lambda: request_stream.start_request_gate_stream(spark, f"{root}/requests", dim, f"{root}/gated", f"{root}/ckpt", max_files_per_trigger=1),
+        lambda: request_stream.start_request_gate_stream(spark, f"{root}/requests", dim, f"{root}/gated", f"{root}/ckpt"),
     )
     gated = request_stream.read_gated_requests(spark, f"{root}/gated")
     key = ["keyword", "language_code", "location_code", "login_month"]
