@@ -18,19 +18,15 @@ from kwlake.functions.text import split_related_keywords
 
 DAMPING = 0.85
 # Rounds between lineage cuts; rounds in between are persisted.
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 10
 
 
-def _materialize(df: DataFrame, round_no: int, previous: DataFrame | None) -> DataFrame:
-    """Persist a round's result; every few rounds write it to the checkpoint folder."""
+def _materialize(df: DataFrame, round_no: int) -> DataFrame:
+    """Persist a round's result (computed by the round's own check); every few
+    rounds write it to the checkpoint folder instead."""
     if round_no % CHECKPOINT_EVERY == 0:
-        out = df.checkpoint()
-    else:
-        out = df.persist()
-        out.count()
-    if previous is not None:
-        previous.unpersist()
-    return out
+        return df.checkpoint()
+    return df.persist()
 
 
 def keyword_edges(facts: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = merged.join(hop, on="label", how="left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        jumped = _materialize(jumped, round_no, None)
+        jumped = _materialize(jumped, round_no)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node").filter(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()
         labels = jumped
@@ -81,11 +77,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.join(sizes, on="label").select(F.col("node").alias("keyword"), F.col("label").alias("component"), "size")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-8, max_rounds: int = 300) -> DataFrame:
     """PageRank with damping 0.85; rank mass of nodes without out-links is spread evenly.
 
     rank(v) = 0.15/N + 0.85 * (sum of rank(u)/outdeg(u) over links u->v + D/N).
-    Iterates until the L1 change of the rank vector falls below ``tol``.
+    Iterates until the L1 change of the rank vector falls below ``tol``; the
+    remaining L1 error is then below ``tol * 0.85 / 0.15``.
     """
     n = nodes.count()
     if n == 0:
@@ -107,11 +104,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-9, max_rounds:
         new = ranks.join(contrib.withColumnRenamed("dst", "node"), on="node", how="left").select(
             "node", "has_out", F.col("rank").alias("old"), (F.lit(base) + F.lit(DAMPING) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
-        new = _materialize(new, round_no, previous)
+        new = _materialize(new, round_no)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
         ).first()
+        if previous is not None:
+            previous.unpersist()
         previous = new
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0

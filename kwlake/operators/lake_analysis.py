@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kwlake.functions.text import fetch_month_of
-from kwlake.operators.joins import bounded_broadcast
 
 LOCALE_KEY = ["location_code", "language_code", "secondary_keyword"]
 MONTH_KEY = LOCALE_KEY + ["year", "month"]
@@ -135,15 +134,17 @@ def keyword_share_of_country(current: DataFrame) -> DataFrame:
     """Each related keyword's share of its country's monthly volume.
 
     Country-month totals are few (countries x months), so they are joined
-    back by broadcast after a size check instead of a window that would
-    gather a whole country-month in one task.
+    back instead of using a window that would gather a whole country-month in
+    one task; adaptive execution turns the join into a broadcast once the
+    totals' real size is known, and keeps a shuffle join beyond that. Both
+    sides share one aggregation of the current facts (a reused exchange).
     """
     base = current.filter(F.col("location_name").isNotNull() & F.col("search_volume").isNotNull())
     per_kw = base.groupBy("location_name", "year", "month", "secondary_keyword").agg(
         F.sum("search_volume").cast("bigint").alias("volume")
     )
     totals = base.groupBy("location_name", "year", "month").agg(F.sum("search_volume").cast("bigint").alias("total"))
-    joined = per_kw.join(bounded_broadcast(totals), on=["location_name", "year", "month"], how="inner")
+    joined = per_kw.join(totals, on=["location_name", "year", "month"], how="inner")
     share = F.when(F.col("total") != 0, F.col("volume") / F.col("total"))
     return joined.select("location_name", "year", "month", "secondary_keyword", "volume", share.alias("share"))
 

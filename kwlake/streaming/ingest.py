@@ -11,37 +11,41 @@ committed (``cleanSource=archive``), i.e. only after its facts are written.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.operators.enrich import clean_dimension
-from kwlake.plans.ingest import IngestTargets, facts_of, parsed_documents, rejects_of
+from kwlake.plans.ingest import IngestTargets, parsed_documents, staged_facts, staged_rejects, write_stage
 from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA
 from kwlake.sinks.lake import PARTITION_COLUMN
 from kwlake.sinks.topic import FACT_TOPIC, fact_messages
-from kwlake.streaming.batches import BATCH_COLUMN, write_batch
+from kwlake.streaming.batches import BATCH_COLUMN, remove_own_folder, write_batch
 
 
 class IngestBatchWriter:
-    """The per-micro-batch job: documents -> facts -> lake, topic, rejects."""
+    """The per-micro-batch job: documents -> staged facts and rejects -> lake, topic, rejects.
 
-    def __init__(self, dim: DataFrame, targets: IngestTargets, topic: str = FACT_TOPIC):
+    The batch is parsed once into ``<stage_root>/batch=<id>``; every output is
+    written from there under the batch's own id, replacing an earlier attempt.
+    """
+
+    def __init__(self, spark: SparkSession, dim: DataFrame, targets: IngestTargets, stage_root: str, topic: str = FACT_TOPIC):
+        self.spark = spark
         self.dim = clean_dimension(dim)
         self.targets = targets
+        self.stage_root = stage_root
         self.topic = topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        docs = parsed_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            facts = facts_of(docs, self.dim)
-            write_batch(facts.hint("rebalance", PARTITION_COLUMN), self.targets.lake_path, batch_id, [PARTITION_COLUMN])
-            messages = fact_messages(facts)
-            write_batch(messages.selectExpr("key", "value", f"'{self.topic}' AS topic"), self.targets.topic, batch_id)
-            write_batch(rejects_of(docs), self.targets.rejects_path, batch_id)
-        finally:
-            docs.unpersist()
+        stage = f"{self.stage_root}/batch={batch_id}"
+        write_stage(parsed_documents(batch), self.dim, stage)
+        facts = staged_facts(self.spark, stage)
+        write_batch(facts.hint("rebalance", PARTITION_COLUMN), self.targets.lake_path, batch_id, [PARTITION_COLUMN])
+        messages = fact_messages(facts)
+        write_batch(messages.selectExpr("key", "value", f"'{self.topic}' AS topic"), self.targets.topic, batch_id)
+        write_batch(staged_rejects(self.spark, stage), self.targets.rejects_path, batch_id)
+        remove_own_folder(self.spark, stage)
 
 
 def start_ingest_stream(
@@ -61,7 +65,8 @@ def start_ingest_stream(
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     source = reader.parquet(landing_path)
-    writer = source.writeStream.foreachBatch(IngestBatchWriter(dim, targets)).option("checkpointLocation", checkpoint)
+    batch_writer = IngestBatchWriter(spark, dim, targets, f"{checkpoint}/stage")
+    writer = source.writeStream.foreachBatch(batch_writer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,9 +1,9 @@
 """Keep the key-value table current from the fact topic.
 
-Each micro-batch decodes and validates its messages, appends the rejects
-(with their position) to the reject table, and upserts the accepted ones
-into a new snapshot version ``snapshot=<batch_id>`` built from the previous
-version. Versions are never overwritten while being read; a rerun batch
+Each micro-batch decodes and validates its messages once into a staging
+table, appends the rejects (with their position) to the reject table, and
+upserts the newest accepted message per key into a new snapshot version
+``snapshot=<batch_id>`` built from the previous version. Versions are never overwritten while being read; a rerun batch
 rebuilds its own version from the same previous one, so restarts and
 retries give the same final table.
 """
@@ -18,11 +18,12 @@ from kwlake.operators.serving import (
     ORDERED_KV_COLUMNS,
     POSITION,
     decode_messages,
+    latest_per_key,
     merge_ordered_snapshot,
     validate_messages,
 )
 from kwlake.schemas import KV_COLUMNS
-from kwlake.streaming.batches import child_names, path_exists, write_batch
+from kwlake.streaming.batches import child_names, path_exists, remove_own_folder, write_batch
 
 MESSAGE_TABLE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
@@ -47,15 +48,15 @@ class KvBatchWriter:
         return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate_messages(decode_messages(batch)).persist()
-        try:
-            rejects = checked.filter(F.col("status") != "ok").select(*POSITION, "timestamp", "status", "missing")
-            write_batch(rejects, self.rejects_path, batch_id)
-            valid = checked.filter(F.col("status") == "ok")
-            merged = merge_ordered_snapshot(self.previous(batch_id), valid)
-            merged.write.mode("overwrite").parquet(snapshot_path(self.kv_root, batch_id))
-        finally:
-            checked.unpersist()
+        stage = f"{self.kv_root}/_stage/batch={batch_id}"
+        validate_messages(decode_messages(batch)).write.mode("overwrite").parquet(f"{stage}/checked")
+        checked = self.spark.read.parquet(f"{stage}/checked")
+        rejects = checked.filter(F.col("status") != "ok").select(*POSITION, "timestamp", "status", "missing")
+        write_batch(rejects, self.rejects_path, batch_id)
+        latest_per_key(checked.filter(F.col("status") == "ok")).write.mode("overwrite").parquet(f"{stage}/winners")
+        merged = merge_ordered_snapshot(self.previous(batch_id), self.spark.read.parquet(f"{stage}/winners"))
+        merged.write.mode("overwrite").parquet(snapshot_path(self.kv_root, batch_id))
+        remove_own_folder(self.spark, stage)
 
 
 def start_kv_stream(

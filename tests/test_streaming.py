@@ -61,7 +61,7 @@ def test_retried_ingest_batch_changes_nothing(spark, sf, root):
     responses = read_table(spark, sf, "responses")
     dim = read_table(spark, sf, "countries_languages")
     targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
-    writer = ingest_stream.IngestBatchWriter(dim, targets)
+    writer = ingest_stream.IngestBatchWriter(spark, dim, targets, f"{root}/stage")
     writer(responses, 0)
     first = _bag(ingest_stream.read_stream_lake(spark, targets.lake_path))
     writer(responses, 0)
