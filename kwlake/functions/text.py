@@ -65,9 +65,16 @@ def base_name(path: Column | str) -> Column:
 
 
 def fetch_month_of(file_name: Column | str) -> Column:
-    """The last folder of a document path, i.e. the ``YYYY-MM`` landing folder."""
+    """The last folder of a document path, i.e. the ``YYYY-MM`` landing folder
+    (``""`` for a bare name). Plain string functions: no regex per row."""
     p = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.regexp_extract(p, r"([^/]*)/[^/]*$", 1)
+    return F.when(F.instr(p, "/") > 0, F.substring_index(F.substring_index(p, "/", -2), "/", 1)).otherwise(F.lit(""))
+
+
+def parent_folder(path: Column | str) -> Column:
+    """The part of a path before its last ``/`` (``""`` for a bare name)."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.when(F.instr(p, "/") > 0, F.left(p, F.length(p) - F.length(F.substring_index(p, "/", -1)) - 1)).otherwise(F.lit(""))
 
 
 def url_decode_key(key: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwlake.functions.names import landing_key
-from kwlake.functions.text import url_decode_key
+from kwlake.functions.text import parent_folder, url_decode_key
 from kwlake.operators.documents import latest_landings
 
 
@@ -24,7 +24,7 @@ def notice_keys(notifications: DataFrame) -> DataFrame:
     return keys.dropDuplicates(["notification_id", "object_key"]).select(
         "notification_id",
         "object_key",
-        F.regexp_extract("object_key", r"^(.*)/[^/]*$", 1).alias("folder"),
+        parent_folder("object_key").alias("folder"),
         F.substring_index("object_key", "/", -1).alias("object_name"),
     )
 

@@ -53,7 +53,7 @@ class KvBatchWriter:
         checked = self.spark.read.parquet(f"{stage}/checked")
         rejects = checked.filter(F.col("status") != "ok").select(*POSITION, "timestamp", "status", "missing")
         write_batch(rejects, self.rejects_path, batch_id)
-        latest_per_key(checked.filter(F.col("status") == "ok")).write.mode("overwrite").parquet(f"{stage}/winners")
+        latest_per_key(checked).write.mode("overwrite").parquet(f"{stage}/winners")
         merged = merge_ordered_snapshot(self.previous(batch_id), self.spark.read.parquet(f"{stage}/winners"))
         merged.write.mode("overwrite").parquet(snapshot_path(self.kv_root, batch_id))
         remove_own_folder(self.spark, stage)
