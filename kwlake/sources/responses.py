@@ -78,4 +78,5 @@ def read_response_files(spark: SparkSession, paths: str | list[str]) -> DataFram
     )
     flagged = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull()
     status = F.when(~flagged, "ok").when(F.col("doc.tasks").isNull(), "malformed").otherwise("out_of_range")
-    return out.withColumn("status", status)
+    # A flagged file's whole text is in the corrupt-record field: keep it as the raw body.
+    return out.withColumn("status", status).withColumn("body", F.col(f"doc.{CORRUPT_COLUMN}"))
