@@ -24,8 +24,12 @@ def _events(spark, base_dir):
 
 
 def write_log_documents(docs: DataFrame, path: str) -> None:
-    """JSON lines, one folder per ``log_date``, ready for bulk loading into an index."""
-    docs.write.mode("append").partitionBy("log_date").json(path)
+    """JSON lines, one folder per ``log_date``, ready for bulk loading into an index.
+
+    ``rebalance`` on the date gathers each day's documents into few files
+    instead of one small file per task and day; a busy day is split.
+    """
+    docs.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").json(path)
 
 
 def export_log_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,6 +132,26 @@ def ledger_keys(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def month_ledger_keys(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Ledger keys with a fetch in as_of's calendar month.
+
+    The month bounds are literals, so the filter reaches the Parquet scan and
+    only row groups of that month are read from the append-only ledger.
+    """
+    start, nxt = month_bounds(as_of)
+    return (
+        ledger.filter((F.col("insertDatetime") >= F.lit(start)) & (F.col("insertDatetime") < F.lit(nxt)))
+        .filter(F.col("language").isNotNull())
+        .select(
+            F.lower("keyword").alias("key_keyword"),
+            F.col("language").alias("language_code"),
+            F.col("location").alias("location_code"),
+        )
+        .distinct()
+        .withColumn("in_month", F.lit(True))
+    )
+
+
 def gate_requests(requests: DataFrame, dim: DataFrame, ledger: DataFrame, as_of: dt.datetime, ignore_year: bool = False) -> DataFrame:
     """Kept, resolved requests with ``searched`` (has data this month) and ``last_search``.
 
@@ -155,7 +175,7 @@ def plan_requests(requests: DataFrame, dim: DataFrame, ledger: DataFrame, as_of:
     later ones will find its data and count as already searched.
     """
     prep = prepared_requests(requests, dim)
-    keys = ledger_keys(ledger, as_of).select("key_keyword", "language_code", "location_code", "in_month")
+    keys = month_ledger_keys(ledger, as_of)
     joined = prep.join(keys, on=["key_keyword", "language_code", "location_code"], how="left")
     open_ = joined.filter(F.col("kept") & F.col("location_code").isNotNull() & ~F.coalesce("in_month", F.lit(False)))
     first = open_.groupBy("key_keyword", "language_code", "location_code").agg(F.min("request_id").alias("request_id"))
