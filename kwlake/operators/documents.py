@@ -44,7 +44,7 @@ def latest_landings(responses: DataFrame) -> DataFrame:
     as an object-store overwrite would. Bodies are carried through a
     max-by aggregate so each object is reduced map-side before the shuffle."""
     agg = responses.groupBy("fetch_month", "object_name").agg(
-        F.max_by(F.struct("landed_at", "body"), F.struct("landed_at", F.sha2("body", 256))).alias("w")
+        F.max_by(F.struct("landed_at", "body"), F.struct("landed_at", F.xxhash64("body"))).alias("w")
     )
     return agg.select("fetch_month", "object_name", F.col("w.landed_at").alias("landed_at"), F.col("w.body").alias("body"))
 

@@ -56,7 +56,10 @@ def notified_documents(notifications: DataFrame, responses: DataFrame) -> tuple[
     """The latest landing of every distinct notified object, and the notified keys
     that name nothing landed (to be logged and skipped)."""
     notified = notice_keys(notifications).select("object_key").distinct()
-    latest = latest_landings(responses).withColumn("object_key", landing_key())
-    docs = latest.join(notified, on="object_key", how="left_semi").drop("object_key")
-    skipped = notified.join(latest.select("object_key"), on="object_key", how="left_anti")
+    keyed = responses.withColumn("object_key", landing_key())
+    # Keep only notified landings before choosing the latest one of each
+    # object, so un-notified bodies never enter the shuffle.
+    wanted = keyed.join(notified, on="object_key", how="left_semi").drop("object_key")
+    docs = latest_landings(wanted)
+    skipped = notified.join(keyed.select("object_key"), on="object_key", how="left_anti")
     return docs, skipped

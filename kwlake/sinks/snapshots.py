@@ -1,0 +1,83 @@
+"""Versioned, bucketed snapshot tables for upserts without a table format.
+
+Items are spread over ``n_buckets`` buckets by a hash of their key. A
+version ``version=<n>`` holds new contents only for the buckets it touched; the
+current table is, per bucket, the newest complete version holding it. An
+upsert therefore reads and rewrites only the buckets its keys fall in, never
+the whole table, never overwrites a version that readers may be using, and a
+retried upsert rewrites exactly its own version. Old versions can be dropped
+by a retention job once no reader needs them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kwlake.streaming.batches import child_names, path_exists
+
+BUCKET = "bucket"
+
+
+class BucketedSnapshot:
+    def __init__(self, spark: SparkSession, root: str, key: str = "CK", n_buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.n_buckets = n_buckets
+
+    def bucket_of(self, key: Column | None = None) -> Column:
+        k = key if key is not None else F.col(self.key)
+        return F.pmod(F.xxhash64(k), F.lit(self.n_buckets)).cast("int")
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def versions(self, below: int | None = None) -> list[int]:
+        """Complete versions (with a success marker), newest first."""
+        out = []
+        for name in child_names(self.spark, self.root):
+            if not name.startswith("version="):
+                continue
+            v = int(name.split("=", 1)[1])
+            if below is not None and v >= below:
+                continue
+            if path_exists(self.spark, f"{self.version_path(v)}/_SUCCESS"):
+                out.append(v)
+        return sorted(out, reverse=True)
+
+    def bucket_paths(self, below: int | None = None, buckets: set[int] | None = None) -> list[str]:
+        """Per bucket, the folder of the newest complete version holding it."""
+        chosen: dict[int, str] = {}
+        for v in self.versions(below):
+            for name in child_names(self.spark, self.version_path(v)):
+                if not name.startswith(f"{BUCKET}="):
+                    continue
+                b = int(name.split("=", 1)[1])
+                if b not in chosen and (buckets is None or b in buckets):
+                    chosen[b] = f"{self.version_path(v)}/{name}"
+        return [chosen[b] for b in sorted(chosen)]
+
+    def read(self, columns: list[str], below: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The current table (or only some buckets), with the bucket column; None if empty."""
+        paths = self.bucket_paths(below, buckets)
+        if not paths:
+            return None
+        df = self.spark.read.parquet(*paths)
+        return df.withColumn(BUCKET, self.bucket_of()).select(*columns, BUCKET)
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write the new contents of the buckets present in ``df`` as ``version``."""
+        df.write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(version))
+
+    def upsert(self, batch: DataFrame, merge, columns: list[str], version: int) -> None:
+        """Apply ``merge(current_rows_of_touched_buckets | None, batch)`` to the touched buckets.
+
+        ``batch`` should be a written (staged) table: it is read more than once.
+        The touched buckets are at most ``n_buckets`` small integers.
+        """
+        keyed = batch.withColumn(BUCKET, self.bucket_of())
+        touched = {r[0] for r in keyed.select(BUCKET).distinct().collect()}
+        current = self.read(columns, below=version, buckets=touched)
+        merged = merge(current.drop(BUCKET) if current is not None else None, keyed.drop(BUCKET))
+        self.write_version(merged.withColumn(BUCKET, self.bucket_of()), version)

@@ -2,10 +2,11 @@
 
 Each micro-batch decodes and validates its messages once into a staging
 table, appends the rejects (with their position) to the reject table, and
-upserts the newest accepted message per key into a new snapshot version
-``snapshot=<batch_id>`` built from the previous version. Versions are never overwritten while being read; a rerun batch
-rebuilds its own version from the same previous one, so restarts and
-retries give the same final table.
+upserts the newest accepted message per key into the bucketed, versioned item
+table: only the buckets its keys fall in are rewritten, as a new version.
+Versions are never overwritten while being read; a rerun batch rebuilds its
+own version from the same previous ones, so restarts and retries give the
+same final table.
 """
 
 from __future__ import annotations
@@ -23,29 +24,20 @@ from kwlake.operators.serving import (
     validate_messages,
 )
 from kwlake.schemas import KV_COLUMNS
-from kwlake.streaming.batches import child_names, path_exists, remove_own_folder, write_batch
+from kwlake.sinks.snapshots import BucketedSnapshot
+from kwlake.streaming.batches import remove_own_folder, write_batch
 
 MESSAGE_TABLE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 )
 
 
-def snapshot_path(root: str, batch_id: int) -> str:
-    return f"{root}/snapshot={batch_id}"
-
-
 class KvBatchWriter:
-    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str):
+    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str, n_buckets: int = 64):
         self.spark = spark
         self.kv_root = kv_root
         self.rejects_path = rejects_path
-
-    def previous(self, batch_id: int) -> DataFrame | None:
-        for prior in range(batch_id - 1, -1, -1):
-            path = snapshot_path(self.kv_root, prior)
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                return self.spark.read.parquet(path).select(*ORDERED_KV_COLUMNS)
-        return None
+        self.snapshot = BucketedSnapshot(spark, kv_root, "CK", n_buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.kv_root}/_stage/batch={batch_id}"
@@ -54,8 +46,8 @@ class KvBatchWriter:
         rejects = checked.filter(F.col("status") != "ok").select(*POSITION, "timestamp", "status", "missing")
         write_batch(rejects, self.rejects_path, batch_id)
         latest_per_key(checked).write.mode("overwrite").parquet(f"{stage}/winners")
-        merged = merge_ordered_snapshot(self.previous(batch_id), self.spark.read.parquet(f"{stage}/winners"))
-        merged.write.mode("overwrite").parquet(snapshot_path(self.kv_root, batch_id))
+        winners = self.spark.read.parquet(f"{stage}/winners")
+        self.snapshot.upsert(winners, merge_ordered_snapshot, ORDERED_KV_COLUMNS, version=batch_id + 1)
         remove_own_folder(self.spark, stage)
 
 
@@ -80,12 +72,8 @@ def start_kv_stream(
 
 
 def current_items(spark: SparkSession, kv_root: str) -> DataFrame:
-    """The item table as of the newest complete snapshot version."""
-    versions = sorted(
-        (int(name.split("=", 1)[1]) for name in child_names(spark, kv_root) if name.startswith("snapshot=")), reverse=True
-    )
-    for batch_id in versions:
-        path = snapshot_path(kv_root, batch_id)
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(path).select(*KV_COLUMNS)
-    raise FileNotFoundError(f"no snapshot under {kv_root}")
+    """The item table: per bucket, the newest complete snapshot version."""
+    items = BucketedSnapshot(spark, kv_root).read(KV_COLUMNS)
+    if items is None:
+        raise FileNotFoundError(f"no snapshot under {kv_root}")
+    return items.select(*KV_COLUMNS)
