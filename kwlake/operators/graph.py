@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from kwlake.functions.text import split_related_keywords
 
 DAMPING = 0.85
-# Rounds between lineage cuts; rounds in between are persisted.
-CHECKPOINT_EVERY = 10
+# Rounds between lineage cuts; rounds in between are persisted. Each round's
+# plan refers to the previous round twice, so plans double per uncut round:
+# cutting often keeps planning cheap.
+CHECKPOINT_EVERY = 4
 
 
 def _materialize(df: DataFrame, round_no: int) -> DataFrame:

@@ -56,3 +56,26 @@ def test_hash_reference_values():
     assert spark_string_hash("é") == 2119106806
     assert spark_string_hash("1001~en~Tea~green tea~2023~7") == 1279204918
     assert spark_string_hash("1002~fr~Thé~thé vert~2023~12") == -2058769307
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_notification_triggered_ingest_matches_reference(spark, data_root, scale):
+    from urllib.parse import unquote_plus
+
+    from kwlake.jobs import notifications
+
+    base = f"{data_root}/{scale}"
+    notices = pd.read_parquet(f"{base}/notifications.parquet").to_dict("records")
+    keys = set()
+    for n in notices:
+        for rec in n["Records"] if n["Records"] is not None else []:
+            key = rec["s3"]["object"]["key"] if rec.get("s3") and rec["s3"].get("object") else None
+            if key is not None:
+                keys.add(unquote_plus(key, encoding="utf-8", errors="strict"))
+    latest = {}
+    for r in _responses(base):
+        k = f"landing/{r['fetch_month']}/{r['object_name']}"
+        if k in keys and (k not in latest or r["landed_at"] > latest[k]["landed_at"]):
+            latest[k] = r
+    expected = fact_rows(list(latest.values()), _dimension(base))
+    assert _rows(notifications.notification_triggered_ingest(spark, base)) == sorted(expected, key=repr)
