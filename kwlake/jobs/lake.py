@@ -101,6 +101,18 @@ def stratified_fact_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.stratified_sample(_facts(spark, base_dir))
 
 
+def seed_keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each requested keyword's newest fetch holds, per locale."""
+    return la.seed_keyword_summary(_facts(spark, base_dir))
+
+
+def refresh_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys due for a refetch, ordered by the volume their newest data carries."""
+    from kwlake.operators.intake import DEFAULT_AS_OF
+
+    return la.refresh_priority(read_table(spark, base_dir, "keyword_ledger"), _facts(spark, base_dir), DEFAULT_AS_OF)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the lake queries return; the test suite compares the jobs with it.
 
@@ -314,3 +326,43 @@ HEAVY_HITTER_RELATED_KEYWORDS_SQL = """
 SELECT secondary_keyword, count(*) AS est_count FROM search_facts WHERE secondary_keyword IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 0.001 * (SELECT count(*) FROM search_facts WHERE secondary_keyword IS NOT NULL)
 """
+
+# What each seed's newest fetch holds, per locale.
+SEED_KEYWORD_SUMMARY_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN instr(file_name, '/') > 0 THEN regexp_extract(file_name, '([^/]*)/[^/]*$', 1) ELSE '' END AS fm
+  FROM search_facts WHERE main_keyword IS NOT NULL
+), pf AS (
+  SELECT main_keyword, location_code, language_code, fm, count(DISTINCT secondary_keyword) AS n_related,
+         count(DISTINCT (year, month)) FILTER (WHERE year IS NOT NULL AND month IS NOT NULL) AS n_months,
+         CAST(sum(search_volume) AS BIGINT) AS total_volume
+  FROM f GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY main_keyword, location_code, language_code ORDER BY fm DESC) AS rk,
+         count(*) OVER (PARTITION BY main_keyword, location_code, language_code) AS n_fetch_months
+  FROM pf
+)
+SELECT main_keyword, location_code, language_code, fm AS last_fetch_month, n_fetch_months, n_related, n_months, total_volume
+FROM ranked WHERE rk = 1
+"""
+
+# Keys due for a refetch at 2026-12-31, with their seed's newest volume.
+REFRESH_PRIORITY_SQL = f"""
+WITH s AS ({SEED_KEYWORD_SUMMARY_SQL}),
+seeds AS (
+  SELECT lower(main_keyword) AS keyword, language_code AS language, location_code AS location,
+         arg_max(last_fetch_month, (last_fetch_month, n_related, total_volume)) AS last_fetch_month,
+         arg_max(n_related, (last_fetch_month, n_related, total_volume)) AS n_related,
+         arg_max(total_volume, (last_fetch_month, n_related, total_volume)) AS total_volume
+  FROM s GROUP BY ALL
+),
+k AS (
+  SELECT lower(keyword) AS keyword, language, location, max(insertDatetime) AS last_search
+  FROM keyword_ledger WHERE language IS NOT NULL GROUP BY ALL
+  HAVING max(insertDatetime) < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+)
+SELECT k.keyword, k.language, k.location, k.last_search,
+       CAST(2026 * 12 + 12 - (year(k.last_search) * 12 + month(k.last_search)) AS INTEGER) AS months_since,
+       seeds.last_fetch_month, seeds.n_related, seeds.total_volume
+FROM k LEFT JOIN seeds USING (keyword, language, location)
+"""

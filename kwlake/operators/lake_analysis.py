@@ -192,3 +192,78 @@ def volume_anomalies(current: DataFrame, min_points: int = 6, z_limit: float = 3
         .filter(F.abs(F.col("z")) > z_limit)
         .select(*MONTH_KEY, "search_volume", "z")
     )
+
+
+SEED_KEY = ["main_keyword", "location_code", "language_code"]
+
+
+def seed_keyword_summary(facts: DataFrame) -> DataFrame:
+    """Per requested keyword and locale: what its newest fetch holds.
+
+    Over the rows of the seed's latest fetch month: distinct related keywords,
+    distinct (year, month) points and summed non-null volume; plus how many
+    fetch months the seed has in the lake. Two grouped aggregations, both
+    combined map-side.
+    """
+    fm = fetch_month_of("file_name")
+    per_fetch = (
+        facts.filter(F.col("main_keyword").isNotNull())
+        .groupBy(*SEED_KEY, fm.alias("fetch_month"))
+        .agg(
+            F.count_distinct("secondary_keyword").alias("n_related"),
+            F.count_distinct("year", "month").alias("n_months"),
+            F.sum("search_volume").cast("bigint").alias("total_volume"),
+        )
+    )
+    per_seed = per_fetch.groupBy(*SEED_KEY).agg(
+        F.max(F.struct("fetch_month", "n_related", "n_months", "total_volume")).alias("w"),
+        F.count(F.lit(1)).alias("n_fetch_months"),
+    )
+    return per_seed.select(
+        *SEED_KEY,
+        F.col("w.fetch_month").alias("last_fetch_month"),
+        "n_fetch_months",
+        F.col("w.n_related").alias("n_related"),
+        F.col("w.n_months").alias("n_months"),
+        F.col("w.total_volume").alias("total_volume"),
+    )
+
+
+def refresh_priority(ledger: DataFrame, facts: DataFrame, as_of) -> DataFrame:
+    """Fetched keys due again (last fetch before as_of's month), with the volume
+    their seed's newest lake data carries, largest first.
+
+    Ledger keys and lake seeds meet on the lower-cased keyword, language and
+    location. The result is sorted with a distributed range sort; no global
+    window is used.
+    """
+    start = F.lit(as_of.replace(day=1, hour=0, minute=0, second=0, microsecond=0))
+    keys = (
+        ledger.filter(F.col("language").isNotNull())
+        .groupBy(F.lower("keyword").alias("keyword"), "language", "location")
+        .agg(F.max("insertDatetime").alias("last_search"))
+        .filter(F.col("last_search") < start)
+    )
+    months = F.lit(as_of.year * 12 + as_of.month) - (F.year("last_search") * 12 + F.month("last_search"))
+    seeds = seed_keyword_summary(facts).select(
+        F.lower("main_keyword").alias("keyword"),
+        F.col("language_code").alias("language"),
+        F.col("location_code").alias("location"),
+        "last_fetch_month",
+        "n_related",
+        "total_volume",
+    )
+    seeds = seeds.groupBy("keyword", "language", "location").agg(
+        F.max(F.struct("last_fetch_month", "n_related", "total_volume")).alias("w")
+    )
+    joined = keys.join(seeds, on=["keyword", "language", "location"], how="left")
+    return joined.select(
+        "keyword",
+        "language",
+        "location",
+        "last_search",
+        months.cast("int").alias("months_since"),
+        F.col("w.last_fetch_month").alias("last_fetch_month"),
+        F.col("w.n_related").alias("n_related"),
+        F.col("w.total_volume").alias("total_volume"),
+    ).orderBy(F.col("total_volume").desc_nulls_last(), "keyword", "language", "location")

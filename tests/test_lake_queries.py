@@ -24,6 +24,8 @@ CASES = [
     (lake.dimension_key_conflicts, lake.DIMENSION_KEY_CONFLICTS_SQL, 9),
     (lake.heavy_hitter_related_keywords, lake.HEAVY_HITTER_RELATED_KEYWORDS_SQL, 9),
     (graph.cross_country_keyword_overlap, lake.CROSS_COUNTRY_KEYWORD_OVERLAP_SQL, 12),
+    (lake.seed_keyword_summary, lake.SEED_KEYWORD_SUMMARY_SQL, 9),
+    (lake.refresh_priority, lake.REFRESH_PRIORITY_SQL, 9),
 ]
 
 
