@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwlake.functions.encoding import fact_json, message_key, message_value
+from kwlake.functions.encoding import fact_json
 from kwlake.functions.keys import composite_key, hashed_key
 from kwlake.functions.text import base_name
 from kwlake.operators.documents import archive_plan, document_stats, latest_landings
@@ -164,10 +164,6 @@ WHERE rank <= 3
 """
 
 
-def messages_of(facts: DataFrame) -> DataFrame:
-    return facts.select(message_key("CK").alias("key"), message_value().alias("value"))
-
-
 # Reference SQL (DuckDB dialect) for the jobs that need no JSON parsing.
 
 CLEAN_LOCALE_DIMENSION_SQL = """

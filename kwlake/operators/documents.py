@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from kwlake.functions.names import landing_key, processed_key
 
@@ -57,13 +56,3 @@ def archive_plan(responses: DataFrame, bucket: str) -> DataFrame:
         landing_key().alias("src_key"),
         processed_key().alias("dest_key"),
     )
-
-
-def first_rows(df: DataFrame, order: list, n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a top-k: each task keeps only its own n)."""
-    return df.orderBy(*order).limit(n)
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list, n: int, name: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kwlake.functions.keys import composite_key, hashed_key
 from kwlake.operators.joins import bounded_broadcast

@@ -12,7 +12,6 @@ fetch leaves its key due for the next run.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -130,8 +129,3 @@ def acquire(
         "language_code",
         F.coalesce(F.col("result"), F.col("outcome")).alias("outcome"),
     )
-
-
-def payload_keyword(payload: str) -> dict:
-    """The task of a request payload (helper for transports)."""
-    return json.loads(payload)[0]
