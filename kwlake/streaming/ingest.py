@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kwlake.operators.enrich import clean_dimension
 from kwlake.plans.ingest import IngestTargets, parsed_documents, staged_facts, staged_rejects, write_stage
 from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA
+from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import PARTITION_COLUMN
 from kwlake.sinks.topic import FACT_TOPIC, fact_messages
 from kwlake.streaming.batches import BATCH_COLUMN, remove_own_folder, write_batch
@@ -30,17 +31,28 @@ class IngestBatchWriter:
     written from there under the batch's own id, replacing an earlier attempt.
     """
 
-    def __init__(self, spark: SparkSession, dim: DataFrame, targets: IngestTargets, stage_root: str, topic: str = FACT_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        dim: DataFrame,
+        targets: IngestTargets,
+        stage_root: str,
+        topic: str = FACT_TOPIC,
+        console_rows: int = 0,
+    ):
         self.spark = spark
         self.dim = clean_dimension(dim)
         self.targets = targets
         self.stage_root = stage_root
         self.topic = topic
+        self.console_rows = console_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.stage_root}/batch={batch_id}"
         write_stage(parsed_documents(batch), self.dim, stage)
         facts = staged_facts(self.spark, stage)
+        if self.console_rows:
+            print_facts(facts, self.console_rows)
         write_batch(facts.hint("rebalance", PARTITION_COLUMN), self.targets.lake_path, batch_id, [PARTITION_COLUMN])
         messages = fact_messages(facts)
         write_batch(messages.selectExpr("key", "value", f"'{self.topic}' AS topic"), self.targets.topic, batch_id)
@@ -57,15 +69,20 @@ def start_ingest_stream(
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    console_rows: int = 0,
 ) -> StreamingQuery:
-    """Start the ingestion stream over a landing folder of response tables."""
+    """Start the ingestion stream over a landing folder of response tables.
+
+    Each micro-batch goes, in order, to the console (first ``console_rows``
+    facts, if any), the lake and the topic.
+    """
     reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     source = reader.parquet(landing_path)
-    batch_writer = IngestBatchWriter(spark, dim, targets, f"{checkpoint}/stage")
+    batch_writer = IngestBatchWriter(spark, dim, targets, f"{checkpoint}/stage", console_rows=console_rows)
     writer = source.writeStream.foreachBatch(batch_writer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
