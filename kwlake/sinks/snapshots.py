@@ -67,8 +67,12 @@ class BucketedSnapshot:
         return df.withColumn(BUCKET, self.bucket_of()).select(*columns, BUCKET)
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write the new contents of the buckets present in ``df`` as ``version``."""
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(version))
+        """Write the new contents of the buckets present in ``df`` as ``version``.
+
+        Rows are first gathered by bucket, so each bucket is written by one
+        task as one file (a bucket is the unit of rewrite, sized to fit a task).
+        """
+        df.repartition(self.n_buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(version))
 
     def upsert(self, batch: DataFrame, merge, columns: list[str], version: int) -> None:
         """Apply ``merge(current_rows_of_touched_buckets | None, batch)`` to the touched buckets.
