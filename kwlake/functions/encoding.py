@@ -21,6 +21,7 @@ def message_key(ck: Column | str = "CK") -> Column:
 
 
 def message_value(columns: list[str] | None = None) -> Column:
+    """The topic message value: the fact as compact UTF-8 JSON."""
     return F.encode(fact_json(columns), "UTF-8")
 
 

@@ -31,6 +31,7 @@ def asctime(ts: Column | str) -> Column:
 
 
 def epoch_millis(ts: Column | str) -> Column:
+    """Milliseconds since the epoch."""
     return F.unix_millis(_c(ts))
 
 

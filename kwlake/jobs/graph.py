@@ -15,24 +15,29 @@ def _facts(spark, base_dir):
 
 
 def related_keyword_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of keywords connected through related-keyword links; each named by its smallest keyword."""
     work_root(spark)
     facts = _facts(spark, base_dir).select("secondary_keyword", "related_keywords")
     return graph.connected_components(graph.keyword_nodes(facts), graph.keyword_edges(facts))
 
 
 def related_keyword_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank (damping 0.85) of every keyword in the related-keyword link graph."""
     work_root(spark)
     facts = _facts(spark, base_dir).select("secondary_keyword", "related_keywords")
     return graph.pagerank(graph.keyword_nodes(facts), graph.keyword_edges(facts))
 
 
 def cross_country_keyword_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shared related keywords of every two location codes: common, union, Jaccard."""
     return similarity.country_overlap(_facts(spark, base_dir))
 
 
 def similar_main_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of requested keywords whose related-keyword sets overlap strongly (Jaccard >= 0.5)."""
     return similarity.similar_owners(_facts(spark, base_dir), "main_keyword")
 
 
 def forecast_search_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's volume per related keyword and locale from its history and seasonality."""
     return forecast.forecast_next_month(current_facts(_facts(spark, base_dir)))

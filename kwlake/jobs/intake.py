@@ -40,27 +40,33 @@ def _due(spark, base_dir):
 
 
 def normalize_request_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed keyword and country capitalised as the request form stores them."""
     return op.normalize_requests(_requests(spark, base_dir))
 
 
 def dedupe_session_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each session's last entry per capitalised keyword (the form's keyword map)."""
     return op.dedupe_session_requests(_requests(spark, base_dir))
 
 
 def resolve_request_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The location code of each request's typed country, or null when unknown."""
     reqs = _requests(spark, base_dir).select("request_id", "country")
     return op.resolve_locations(reqs, _dimension(spark, base_dir)).select("request_id", "location_code")
 
 
 def distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (location name, location code) pairs of the dimension."""
     return op.distinct_locations(_dimension(spark, base_dir))
 
 
 def top_language_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's request language: the one with the most keywords."""
     return op.top_language_per_location(_dimension(spark, base_dir))
 
 
 def last_searched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest fetch time and fetch count per ledger key."""
     return op.last_searched(_ledger(spark, base_dir))
 
 
@@ -112,10 +118,12 @@ def record_ledger_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fetch_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole calendar months since each key's last fetch, and whether it is due."""
     return op.fetch_freshness(_ledger(spark, base_dir))
 
 
 def refetch_gate_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys fetched more than once within one calendar month."""
     return op.refetch_gate_violations(_ledger(spark, base_dir))
 
 

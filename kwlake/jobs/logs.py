@@ -33,16 +33,19 @@ def write_log_documents(docs: DataFrame, path: str) -> None:
 
 
 def export_log_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log records as index documents, written as JSON lines in daily folders and read back."""
     out = fresh_folder(spark, "logdocs")
     write_log_documents(op.log_documents(_events(spark, base_dir)), out)
     return spark.read.schema(LOG_DOC_SCHEMA).json(out).select("timestamp", "level", "message", "log_date")
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log records per UTC day and level (the dashboard's table)."""
     return op.log_level_counts(_events(spark, base_dir))
 
 
 def log_errors_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily error and warning counts and error rate per module file."""
     return op.log_errors_by_file(_events(spark, base_dir))
 
 

@@ -20,14 +20,17 @@ def _responses(spark, base_dir):
 
 
 def read_notification_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded object keys of every arrival-notice record, once per notice."""
     return op.notice_keys(_notifications(spark, base_dir))
 
 
 def orphan_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notice records naming objects that never landed."""
     return op.orphan_notices(_notifications(spark, base_dir), _responses(spark, base_dir))
 
 
 def unnotified_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed documents no notice names."""
     return op.unnotified_documents(_responses(spark, base_dir), _notifications(spark, base_dir))
 
 

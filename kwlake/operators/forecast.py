@@ -17,6 +17,7 @@ from kwlake.operators.lake_analysis import LOCALE_KEY, month_index
 
 
 def forecast_next_month(current: DataFrame) -> DataFrame:
+    """Forecast of the month after each locale keyword's last month, with the method used."""
     pts = current.filter(F.col("search_volume").isNotNull()).select(
         *LOCALE_KEY, month_index().alias("mi"), F.col("search_volume").cast("double").alias("v")
     )

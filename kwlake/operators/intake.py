@@ -72,6 +72,7 @@ def location_lookup(dim: DataFrame) -> DataFrame:
 
 
 def distinct_locations(dim: DataFrame) -> DataFrame:
+    """Distinct (location name, location code) pairs, nulls kept as values."""
     return dim.select("location_name", "location_code").distinct()
 
 

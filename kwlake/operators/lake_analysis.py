@@ -45,6 +45,7 @@ def current_facts(facts: DataFrame) -> DataFrame:
 
 
 def month_index(year: str = "year", month: str = "month") -> F.Column:
+    """Calendar months since year 0 of a (year, month) pair."""
     return F.col(year).cast("bigint") * 12 + F.col(month).cast("bigint")
 
 
@@ -64,6 +65,7 @@ def top_keywords_per_country(current: DataFrame, k: int = 3) -> DataFrame:
 
 
 def monthly_volume_by_country(current: DataFrame) -> DataFrame:
+    """Total volume, distinct keywords and null volumes per country and month."""
     return current.groupBy("location_name", "year", "month").agg(
         F.sum("search_volume").cast("bigint").alias("total_volume"),
         F.count_distinct("secondary_keyword").alias("n_keywords"),

@@ -33,12 +33,14 @@ def log_documents(events: DataFrame) -> DataFrame:
 
 
 def log_level_counts(events: DataFrame) -> DataFrame:
+    """Records per UTC day and level."""
     return events.groupBy(F.to_date("created").alias("day"), F.col("levelname").alias("level")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def log_errors_by_file(events: DataFrame) -> DataFrame:
+    """Daily totals, errors (ERROR or CRITICAL), warnings and error rate per module file."""
     level = F.col("levelname")
     out = events.groupBy("filename", F.to_date("created").alias("day")).agg(
         F.count(F.lit(1)).alias("n_total"),

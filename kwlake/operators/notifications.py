@@ -30,6 +30,7 @@ def notice_keys(notifications: DataFrame) -> DataFrame:
 
 
 def landed_keys(responses: DataFrame) -> DataFrame:
+    """Object-store key of every landed document."""
     return responses.select(landing_key().alias("object_key"), "fetch_month", "object_name").distinct()
 
 

@@ -91,6 +91,7 @@ def rejects_of(docs: DataFrame) -> DataFrame:
 
 
 def write_stage(docs: DataFrame, dim: DataFrame, path: str) -> None:
+    """Parse, flatten, enrich and key the documents once into a staging table."""
     staged_rows(docs, dim).write.mode("overwrite").partitionBy(REJECT_FLAG).parquet(path)
 
 
@@ -100,10 +101,12 @@ def _staged(spark: SparkSession, path: str, rejects: bool) -> DataFrame:
 
 
 def staged_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The fact rows of a staging table."""
     return _staged(spark, path, False).select(*FACT_COLUMNS)
 
 
 def staged_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The reject rows of a staging table, with their raw bodies."""
     return _staged(spark, path, True).select(*REJECT_COLUMNS)
 
 

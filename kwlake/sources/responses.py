@@ -26,6 +26,7 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLU
 
 
 def parse_body(body: Column) -> Column:
+    """Parse a body with the fixed response layout (partial results kept)."""
     return F.from_json(body, RESPONSE_SCHEMA, PARSE_OPTIONS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table's Parquet data under a folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -59,6 +59,7 @@ class LogCountWriter:
 def start_log_count_stream(
     spark: SparkSession, source_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    """Start the log-count stream over a folder of log-record tables."""
     reader = spark.readStream.schema(LOG_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

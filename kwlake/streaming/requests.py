@@ -27,6 +27,7 @@ SESSION_LATENESS = "32 days"
 
 
 def session_last_entries(requests: DataFrame, lateness: str = SESSION_LATENESS) -> DataFrame:
+    """Streaming state: each session's last entry per capitalised keyword."""
     return (
         requests.withWatermark("login_datetime", lateness)
         .groupBy("session_id", "login_datetime", capitalize("keyword").alias("keyword"))
@@ -61,6 +62,7 @@ class GateBatchWriter:
 def start_request_gate_stream(
     spark: SparkSession, source_path: str, dim: DataFrame, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    """Start the request gate over a folder of request tables."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -17,6 +17,7 @@ from kwlake.streaming.batches import write_batch
 
 
 def start_warehouse_load(spark: SparkSession, lake_path: str, warehouse_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the incremental load of new lake files into the warehouse table."""
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -26,4 +27,5 @@ def start_warehouse_load(spark: SparkSession, lake_path: str, warehouse_path: st
 
 
 def read_warehouse(spark: SparkSession, warehouse_path: str) -> DataFrame:
+    """The warehouse table with the 17 lake columns."""
     return spark.read.parquet(warehouse_path).select(*FACT_COLUMNS)
