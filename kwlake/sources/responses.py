@@ -54,30 +54,34 @@ def documents(responses: DataFrame) -> DataFrame:
     return docs.withColumn("status", document_status(F.col("doc"), F.col("body")))
 
 
-def read_response_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Documents from one-JSON-file-per-response landings.
+JSON_FILE_OPTIONS = {"multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+
+
+def documents_from_json_files(raw: DataFrame) -> DataFrame:
+    """Documents from rows of a one-JSON-file-per-response read (batch or stream).
 
     ``file_name`` is the file's last folder and base name, matching the
-    ``<fetch_month>/<object_name>`` form of the table landing.
+    ``<fetch_month>/<object_name>`` form of the table landing; ``landed_at``
+    is the file's modification time. Paths are split with string functions.
     """
-    raw = (
-        spark.read.schema(RESPONSE_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(paths)
-    )
     path = F.col("_metadata.file_path")
-    file_name = F.regexp_extract(path, r"([^/]*/[^/]*)$", 1)
+    object_name = F.substring_index(path, "/", -1)
+    fetch_month = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     doc = F.struct(F.col("tasks"), F.col(CORRUPT_COLUMN))
     out = raw.select(
-        F.regexp_extract(path, r"([^/]*)/[^/]*$", 1).alias("fetch_month"),
-        F.regexp_extract(path, r"([^/]*)$", 1).alias("object_name"),
+        fetch_month.alias("fetch_month"),
+        object_name.alias("object_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        file_name.alias("file_name"),
+        F.concat(fetch_month, F.lit("/"), object_name).alias("file_name"),
         doc.alias("doc"),
     )
     flagged = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull()
     status = F.when(~flagged, "ok").when(F.col("doc.tasks").isNull(), "malformed").otherwise("out_of_range")
     # A flagged file's whole text is in the corrupt-record field: keep it as the raw body.
     return out.withColumn("status", status).withColumn("body", F.col(f"doc.{CORRUPT_COLUMN}"))
+
+
+def read_response_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Documents from one-JSON-file-per-response landings (``<root>/<fetch_month>/<object_name>``)."""
+    raw = spark.read.schema(RESPONSE_SCHEMA).options(**JSON_FILE_OPTIONS).json(paths)
+    return documents_from_json_files(raw)

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.operators.enrich import clean_dimension
 from kwlake.plans.ingest import IngestTargets, parsed_documents, staged_facts, staged_rejects, write_stage
-from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA
+from kwlake.sources.responses import JSON_FILE_OPTIONS, documents_from_json_files
+from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA, RESPONSE_SCHEMA
 from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import PARTITION_COLUMN
 from kwlake.sinks.topic import FACT_TOPIC, fact_messages
@@ -39,8 +40,10 @@ class IngestBatchWriter:
         stage_root: str,
         topic: str = FACT_TOPIC,
         console_rows: int = 0,
+        json_files: bool = False,
     ):
         self.spark = spark
+        self.json_files = json_files
         self.dim = clean_dimension(dim)
         self.targets = targets
         self.stage_root = stage_root
@@ -49,7 +52,8 @@ class IngestBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.stage_root}/batch={batch_id}"
-        write_stage(parsed_documents(batch), self.dim, stage)
+        docs = documents_from_json_files(batch) if self.json_files else parsed_documents(batch)
+        write_stage(docs, self.dim, stage)
         facts = staged_facts(self.spark, stage)
         if self.console_rows:
             print_facts(facts, self.console_rows)
@@ -70,19 +74,28 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     console_rows: int = 0,
+    json_files: bool = False,
 ) -> StreamingQuery:
-    """Start the ingestion stream over a landing folder of response tables.
+    """Start the ingestion stream over a landing folder.
 
-    Each micro-batch goes, in order, to the console (first ``console_rows``
-    facts, if any), the lake and the topic.
+    The landing holds tables of bodies (Parquet, the default) or, with
+    ``json_files``, one JSON file per response under ``<fetch_month>/``
+    folders (``landing_path`` then names the file pattern). Each micro-batch
+    goes, in order, to the console (first ``console_rows`` facts, if any),
+    the lake and the topic.
     """
-    reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA)
+    if json_files:
+        reader = spark.readStream.schema(RESPONSE_SCHEMA).options(**JSON_FILE_OPTIONS)
+    else:
+        reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    source = reader.parquet(landing_path)
-    batch_writer = IngestBatchWriter(spark, dim, targets, f"{checkpoint}/stage", console_rows=console_rows)
+    source = reader.json(landing_path).select("*", "_metadata") if json_files else reader.parquet(landing_path)
+    batch_writer = IngestBatchWriter(
+        spark, dim, targets, f"{checkpoint}/stage", console_rows=console_rows, json_files=json_files
+    )
     writer = source.writeStream.foreachBatch(batch_writer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -136,3 +136,31 @@ def test_warehouse_load_mirrors_lake_once(spark, sf, root):
     # A run with nothing new loads nothing.
     warehouse.start_warehouse_load(spark, f"{root}/lake", f"{root}/wh", f"{root}/ckpt").awaitTermination()
     assert _bag(warehouse.read_warehouse(spark, f"{root}/wh")) == _bag(facts)
+
+
+def test_stream_ingest_of_json_file_landing(spark, sf, root):
+    """The one-file-per-response landing streams to the same facts as the table landing."""
+    import os
+
+    rows = read_table(spark, sf, "responses").orderBy(F.col("landed_at").desc()).collect()
+    seen = set()
+    for r in rows:
+        key = (r.fetch_month, r.object_name)
+        if key in seen:
+            continue  # a file landing keeps the latest object per month and name
+        seen.add(key)
+        os.makedirs(f"{root}/landing/{r.fetch_month}", exist_ok=True)
+        with open(f"{root}/landing/{r.fetch_month}/{r.object_name}", "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+    dim = read_table(spark, sf, "countries_languages")
+    targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
+    ingest_stream.start_ingest_stream(
+        spark, f"{root}/landing/*/*.json", dim, targets, f"{root}/ckpt", json_files=True, max_files_per_trigger=5
+    ).awaitTermination()
+    streamed = ingest_stream.read_stream_lake(spark, targets.lake_path)
+    from kwlake.operators.documents import latest_landings
+    from kwlake.plans.ingest import facts_of, parsed_documents
+
+    latest = latest_landings(read_table(spark, sf, "responses"))
+    expected = facts_of(parsed_documents(latest), dim)
+    assert _bag(streamed) == _bag(expected)
