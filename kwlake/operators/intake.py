@@ -173,7 +173,9 @@ def plan_requests(requests: DataFrame, dim: DataFrame, ledger: DataFrame, as_of:
     """Outcome of every request: superseded, unresolved, already_searched or due.
 
     Of the requests of one key still open, only the earliest is fetched; the
-    later ones will find its data and count as already searched.
+    later ones will find its data and count as already searched
+    (``waits_on_key`` marks them, so a caller can report them as failed when
+    that fetch fails).
     """
     prep = prepared_requests(requests, dim)
     keys = month_ledger_keys(ledger, as_of)
@@ -189,6 +191,12 @@ def plan_requests(requests: DataFrame, dim: DataFrame, ledger: DataFrame, as_of:
         .when(F.coalesce("first_of_key", F.lit(False)), "due")
         .otherwise("already_searched")
     )
+    waits = (
+        F.col("kept")
+        & F.col("location_code").isNotNull()
+        & ~F.coalesce("in_month", F.lit(False))
+        & ~F.coalesce("first_of_key", F.lit(False))
+    )
     return planned.select(
         "request_id",
         "keyword",
@@ -197,6 +205,7 @@ def plan_requests(requests: DataFrame, dim: DataFrame, ledger: DataFrame, as_of:
         outcome.alias("outcome"),
         "username",
         "login_datetime",
+        waits.alias("waits_on_key"),
     )
 
 

@@ -118,14 +118,20 @@ def acquire(
         "username",
         F.col("login_datetime").alias("insertDatetime"),
     ).write.mode("append").parquet(targets.ledger)
-    results = fetched.select(
-        "request_id", F.when((F.col("status") == 200) & F.col("body").isNotNull(), "fetched").otherwise("failed").alias("result")
+    succeeded = (F.col("status") == 200) & F.col("body").isNotNull()
+    results = fetched.select("request_id", F.when(succeeded, "fetched").otherwise("failed").alias("result"))
+    # Later requests of a key wait on its one fetch: if that fetch failed, so did they.
+    failed_keys = fetched.filter(~succeeded).select(
+        F.lower("keyword").alias("key_keyword"), "language_code", "location_code", F.lit(True).alias("key_failed")
+    ).distinct()
+    out = (
+        plan.withColumn("key_keyword", F.lower("keyword"))
+        .join(results, on="request_id", how="left")
+        .join(failed_keys, on=["key_keyword", "language_code", "location_code"], how="left")
     )
-    out = plan.join(results, on="request_id", how="left")
-    return out.select(
-        "request_id",
-        "keyword",
-        "location_code",
-        "language_code",
-        F.coalesce(F.col("result"), F.col("outcome")).alias("outcome"),
+    outcome = (
+        F.when(F.col("result").isNotNull(), F.col("result"))
+        .when(F.col("waits_on_key") & F.coalesce("key_failed", F.lit(False)), F.lit("failed"))
+        .otherwise(F.col("outcome"))
     )
+    return out.select("request_id", "keyword", "location_code", "language_code", outcome.alias("outcome"))
