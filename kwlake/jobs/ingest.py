@@ -78,6 +78,13 @@ def quarantine_bad_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("file_name", "landed_at", "reason")
 
 
+def scan_response_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed row's document name, landing time and parse status:
+    ``ok``, ``malformed`` (not a complete JSON object) or ``out_of_range``."""
+    docs = documents(_responses(spark, base_dir))
+    return docs.select("file_name", "landed_at", "status", (F.col("status") != "ok").alias("corrupt"))
+
+
 def response_document_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items, facts, null volumes and parse status of each landed document."""
     return document_stats(documents(_responses(spark, base_dir)))

@@ -79,3 +79,14 @@ def test_notification_triggered_ingest_matches_reference(spark, data_root, scale
             latest[k] = r
     expected = fact_rows(list(latest.values()), _dimension(base))
     assert _rows(notifications.notification_triggered_ingest(spark, base)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_statuses_match_reference(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    expected = sorted(
+        (f"{r['fetch_month']}/{r['object_name']}", r["landed_at"].to_pydatetime().replace(tzinfo=None), document_status(r["body"]))
+        for r in _responses(base)
+    )
+    got = sorted((r.file_name, r.landed_at, r.status) for r in ingest.scan_response_documents(spark, base).collect())
+    assert got == expected
