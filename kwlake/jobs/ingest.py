@@ -23,6 +23,7 @@ from kwlake.sinks.lake import append_to_lake, partition_counts, read_lake, regis
 from kwlake.sinks.topic import fact_messages, publish
 from kwlake.sources.responses import documents
 from kwlake.sources.tables import read_table
+from kwlake.jobs import job
 
 DEFAULT_BUCKET = "kw-landing-zone"
 LAKE_TABLE = "searchresult"
@@ -40,6 +41,7 @@ def _facts(spark, base_dir):
     return read_table(spark, base_dir, "search_facts")
 
 
+@job
 def ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed documents -> lake (one folder per country), topic and rejects; returns the lake."""
     out = fresh_folder(spark, "ingest")
@@ -48,28 +50,33 @@ def ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lake(spark, targets.lake_path)
 
 
+@job
 def flatten_response_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (document, item of the first result, monthly element)."""
     return flatten_documents(documents(_responses(spark, base_dir)))
 
 
+@job
 def enrich_facts_with_locale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flat facts left-joined to the complete dimension rows."""
     flat = flatten_documents(documents(_responses(spark, base_dir)))
     return enrich_with_locale(flat, _dimension(spark, base_dir))
 
 
+@job
 def clean_locale_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension rows without any null."""
     return clean_dimension(_dimension(spark, base_dir))
 
 
+@job
 def composite_key_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """CK and its 32-bit hash for every flat fact."""
     flat = flatten_documents(documents(_responses(spark, base_dir)))
     return flat.select("file_name", composite_key().alias("CK")).withColumn("hashed_key", hashed_key("CK"))
 
 
+@job
 def quarantine_bad_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected documents (malformed or out of range), also written with their raw body."""
     out = fresh_folder(spark, "quarantine")
@@ -78,6 +85,7 @@ def quarantine_bad_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("file_name", "landed_at", "reason")
 
 
+@job
 def scan_response_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed row's document name, landing time and parse status:
     ``ok``, ``malformed`` (not a complete JSON object) or ``out_of_range``."""
@@ -85,11 +93,13 @@ def scan_response_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("file_name", "landed_at", "status", (F.col("status") != "ok").alias("corrupt"))
 
 
+@job
 def response_document_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items, facts, null volumes and parse status of each landed document."""
     return document_stats(documents(_responses(spark, base_dir)))
 
 
+@job
 def land_raw_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing table: latest landing per (fetch_month, object_name), one folder per month."""
     out = fresh_folder(spark, "landing")
@@ -97,11 +107,13 @@ def land_raw_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("fetch_month", "object_name", "landed_at", "body")
 
 
+@job
 def archive_processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Move plan of each landed object into the processed folder."""
     return archive_plan(_responses(spark, base_dir), DEFAULT_BUCKET)
 
 
+@job
 def append_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the facts into an empty lake, append them again (a rerun), read the lake back."""
     lake = fresh_folder(spark, "lake")
@@ -111,6 +123,7 @@ def append_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     return register_lake(spark, LAKE_TABLE, lake)
 
 
+@job
 def register_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lay the facts out as the lake, declare the external table, count rows per partition."""
     lake = fresh_folder(spark, "lake")
@@ -118,6 +131,7 @@ def register_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     return partition_counts(register_lake(spark, LAKE_TABLE, lake))
 
 
+@job
 def publish_fact_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every lake fact as a keyed message, written to the topic and read back."""
     out = fresh_folder(spark, "topic")
@@ -125,11 +139,13 @@ def publish_fact_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("key", "value")
 
 
+@job
 def written_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lake partitions a batch of facts writes to, with the fact count of each."""
     return _facts(spark, base_dir).groupBy("location_name").agg(F.count(F.lit(1)).alias("n_facts"))
 
 
+@job
 def processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source documents behind the facts, with fact and distinct-key counts."""
     facts = _facts(spark, base_dir)
@@ -138,6 +154,7 @@ def processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("file_name", base_name("file_name").alias("base_name"), "n_facts", "n_keys")
 
 
+@job
 def lake_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten facts by CK (byte order), file_name, volume (nulls first), with their message value."""
     facts = _facts(spark, base_dir)
@@ -145,6 +162,7 @@ def lake_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select("CK", "file_name", "search_volume", "location_name", fact_json().alias("value"))
 
 
+@job
 def adhoc_lake_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Free-form SQL over the registered lake; here the question of the month:
     which related keywords carry the most volume in each country."""

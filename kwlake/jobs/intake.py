@@ -14,6 +14,7 @@ from kwlake.operators import intake as op
 from kwlake.operators.joins import bounded_broadcast
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
+from kwlake.jobs import job
 
 
 def _requests(spark, base_dir):
@@ -28,6 +29,7 @@ def _ledger(spark, base_dir):
     return read_table(spark, base_dir, "keyword_ledger")
 
 
+@job
 def plan_fetch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every request at the default as_of."""
     plan = op.plan_requests(_requests(spark, base_dir), _dimension(spark, base_dir), _ledger(spark, base_dir))
@@ -39,55 +41,65 @@ def _due(spark, base_dir):
     return plan.filter(F.col("outcome") == "due")
 
 
+@job
 def normalize_request_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed keyword and country capitalised as the request form stores them."""
     return op.normalize_requests(_requests(spark, base_dir))
 
 
+@job
 def dedupe_session_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each session's last entry per capitalised keyword (the form's keyword map)."""
     return op.dedupe_session_requests(_requests(spark, base_dir))
 
 
+@job
 def resolve_request_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """The location code of each request's typed country, or null when unknown."""
     reqs = _requests(spark, base_dir).select("request_id", "country")
     return op.resolve_locations(reqs, _dimension(spark, base_dir)).select("request_id", "location_code")
 
 
+@job
 def distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (location name, location code) pairs of the dimension."""
     return op.distinct_locations(_dimension(spark, base_dir))
 
 
+@job
 def top_language_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each location's request language: the one with the most keywords."""
     return op.top_language_per_location(_dimension(spark, base_dir))
 
 
+@job
 def last_searched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest fetch time and fetch count per ledger key."""
     return op.last_searched(_ledger(spark, base_dir))
 
 
+@job
 def due_requests(spark: SparkSession, base_dir: str, as_of=op.DEFAULT_AS_OF, ignore_year: bool = False) -> DataFrame:
     """Kept, resolved requests whose key has no fetch in as_of's month."""
     gated = op.gate_requests(_requests(spark, base_dir), _dimension(spark, base_dir), _ledger(spark, base_dir), as_of, ignore_year)
     return gated.filter(~F.col("searched")).select("request_id", "keyword", "language_code", "location_code")
 
 
+@job
 def already_searched_requests(spark: SparkSession, base_dir: str, as_of=op.DEFAULT_AS_OF, ignore_year: bool = False) -> DataFrame:
     """Kept, resolved requests whose key already has data this month."""
     gated = op.gate_requests(_requests(spark, base_dir), _dimension(spark, base_dir), _ledger(spark, base_dir), as_of, ignore_year)
     return gated.filter(F.col("searched")).select("request_id", "keyword", "language_code", "location_code", "last_search")
 
 
+@job
 def request_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON body sent to the keyword service for each due request."""
     due = _due(spark, base_dir)
     return due.select("request_id", request_payload(F.col("keyword"), F.col("location_code"), F.col("language_code")).alias("payload"))
 
 
+@job
 def landing_object_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Object name, dated local name and landing month of each due request."""
     due = _due(spark, base_dir)
@@ -110,6 +122,7 @@ def ledger_rows(due: DataFrame) -> DataFrame:
     )
 
 
+@job
 def record_ledger_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows appended for the due requests (all taken as landed); returns the appended rows."""
     out = fresh_folder(spark, "ledger")
@@ -117,16 +130,19 @@ def record_ledger_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@job
 def fetch_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole calendar months since each key's last fetch, and whether it is due."""
     return op.fetch_freshness(_ledger(spark, base_dir))
 
 
+@job
 def refetch_gate_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys fetched more than once within one calendar month."""
     return op.refetch_gate_violations(_ledger(spark, base_dir))
 
 
+@job
 def user_request_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests, sessions, distinct keywords and unresolved countries per user and month."""
     reqs = _requests(spark, base_dir).select("request_id", "session_id", "username", "login_datetime", "keyword", "country")
@@ -139,6 +155,7 @@ def user_request_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def country_resolution_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per capitalised country text: request count and whether it resolves."""
     counts = _requests(spark, base_dir).groupBy(capitalize("country").alias("country")).agg(F.count(F.lit(1)).alias("n_requests"))
@@ -147,6 +164,7 @@ def country_resolution_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("country", "n_requests", F.col("location_code").isNotNull().alias("resolved"), "location_code")
 
 
+@job
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, kept entries, superseded entries and unresolved kept requests per session."""
     prep = op.prepared_requests(_requests(spark, base_dir), _dimension(spark, base_dir))

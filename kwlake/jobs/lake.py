@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kwlake.operators import audits, lake_analysis as la, sketches
 from kwlake.sources.tables import read_table
+from kwlake.jobs import job
 
 
 def _facts(spark, base_dir):
@@ -17,11 +18,13 @@ def _current(spark, base_dir):
     return la.current_facts(_facts(spark, base_dir))
 
 
+@job
 def current_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current volume per (location, language, related keyword, year, month)."""
     return _current(spark, base_dir)
 
 
+@job
 def top_related_keywords_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three related keywords with the most volume in each country."""
     return la.top_keywords_per_country(_current(spark, base_dir)).select(
@@ -29,86 +32,103 @@ def top_related_keywords_per_country(spark: SparkSession, base_dir: str) -> Data
     )
 
 
+@job
 def monthly_volume_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total monthly volume, keyword count and null volumes per country."""
     return la.monthly_volume_by_country(_current(spark, base_dir))
 
 
+@job
 def yearly_volume_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly volume per locale keyword and its change against the previous year."""
     return la.yearly_volume_change(_current(spark, base_dir))
 
 
+@job
 def month_over_month_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's volume next to the previous calendar month's."""
     return la.month_over_month_change(_current(spark, base_dir))
 
 
+@job
 def rolling_three_month_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing three-calendar-month volume per locale keyword."""
     return la.rolling_three_month_volume(_current(spark, base_dir))
 
 
+@job
 def seasonal_peak_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The calendar month in which each locale keyword peaks on average."""
     return la.seasonal_peak_month(_current(spark, base_dir))
 
 
+@job
 def keyword_share_of_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each related keyword's share of its country's monthly volume."""
     return la.keyword_share_of_country(_current(spark, base_dir))
 
 
+@job
 def new_related_keywords_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Related keywords seen for the first time, per locale and fetch month."""
     return la.new_keywords_per_month(_facts(spark, base_dir))
 
 
+@job
 def keyword_trend_slope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares volume trend per locale keyword."""
     return la.keyword_trend_slope(_current(spark, base_dir))
 
 
+@job
 def volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly volumes more than three standard deviations from their key's mean."""
     return la.volume_anomalies(_current(spark, base_dir))
 
 
+@job
 def hashed_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed keys shared by distinct composite keys."""
     return audits.hashed_key_collisions(_facts(spark, base_dir))
 
 
+@job
 def composite_key_ambiguity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Composite keys produced by more than one tuple of key parts."""
     return audits.composite_key_ambiguity(_facts(spark, base_dir))
 
 
+@job
 def lake_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact repeated lake rows per source document."""
     return audits.lake_duplicate_audit(_facts(spark, base_dir))
 
 
+@job
 def unmatched_locale_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes of lake facts without a complete dimension row."""
     return audits.unmatched_locale_facts(_facts(spark, base_dir), read_table(spark, base_dir, "countries_languages"))
 
 
+@job
 def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension keys held by several rows."""
     return audits.dimension_key_conflicts(read_table(spark, base_dir, "countries_languages"))
 
 
+@job
 def approx_distinct_keywords_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct related keywords per country (HyperLogLog++)."""
     return sketches.approx_distinct_keywords(_facts(spark, base_dir))
 
 
+@job
 def approx_volume_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of volume per country."""
     return sketches.approx_volume_quantiles(_facts(spark, base_dir))
 
 
+@job
 def heavy_hitter_related_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Related keywords in at least 0.1% of the rows that have one, with their counts."""
     facts = _facts(spark, base_dir)
@@ -116,16 +136,19 @@ def heavy_hitter_related_keywords(spark: SparkSession, base_dir: str) -> DataFra
     return sketches.heavy_hitters(facts, total)
 
 
+@job
 def stratified_fact_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of lake facts (every country at the same rate)."""
     return sketches.stratified_sample(_facts(spark, base_dir))
 
 
+@job
 def seed_keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each requested keyword's newest fetch holds, per locale."""
     return la.seed_keyword_summary(_facts(spark, base_dir))
 
 
+@job
 def refresh_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys due for a refetch, ordered by the volume their newest data carries."""
     from kwlake.operators.intake import DEFAULT_AS_OF

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from kwlake.operators import logs as op
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
+from kwlake.jobs import job
 
 LOG_DOC_SCHEMA = T.StructType(
     [
@@ -32,6 +33,7 @@ def write_log_documents(docs: DataFrame, path: str) -> None:
     docs.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").json(path)
 
 
+@job
 def export_log_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log records as index documents, written as JSON lines in daily folders and read back."""
     out = fresh_folder(spark, "logdocs")
@@ -39,11 +41,13 @@ def export_log_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(LOG_DOC_SCHEMA).json(out).select("timestamp", "level", "message", "log_date")
 
 
+@job
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log records per UTC day and level (the dashboard's table)."""
     return op.log_level_counts(_events(spark, base_dir))
 
 
+@job
 def log_errors_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily error and warning counts and error rate per module file."""
     return op.log_errors_by_file(_events(spark, base_dir))

@@ -9,6 +9,7 @@ from kwlake.operators import notifications as op
 from kwlake.plans.ingest import facts_of, parsed_documents
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
+from kwlake.jobs import job
 
 
 def _notifications(spark, base_dir):
@@ -19,21 +20,25 @@ def _responses(spark, base_dir):
     return read_table(spark, base_dir, "responses")
 
 
+@job
 def read_notification_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded object keys of every arrival-notice record, once per notice."""
     return op.notice_keys(_notifications(spark, base_dir))
 
 
+@job
 def orphan_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Notice records naming objects that never landed."""
     return op.orphan_notices(_notifications(spark, base_dir), _responses(spark, base_dir))
 
 
+@job
 def unnotified_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed documents no notice names."""
     return op.unnotified_documents(_responses(spark, base_dir), _notifications(spark, base_dir))
 
 
+@job
 def notification_triggered_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts of exactly the notified documents, each processed once; keys that
     name nothing landed are written to a skip log."""
