@@ -90,3 +90,72 @@ def test_scan_statuses_match_reference(spark, data_root, scale):
     )
     got = sorted((r.file_name, r.landed_at, r.status) for r in ingest.scan_response_documents(spark, base).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_enrich_and_keys_match_reference(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    facts = fact_rows(_responses(base), _dimension(base))
+    enriched = [f[:14] + f[16:] for f in facts]
+    assert _rows(ingest.enrich_facts_with_locale(spark, base)) == sorted(enriched, key=repr)
+    keys = sorted({(f[8], f[14], f[15]) for f in facts}, key=repr)
+    got = sorted(set(map(tuple, ingest.composite_key_hash(spark, base).collect())), key=repr)
+    assert got == keys
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_stats_match_reference(spark, data_root, scale):
+    import json as _json
+
+    base = f"{data_root}/{scale}"
+    expected = {}
+    for r in _responses(base):
+        status = document_status(r["body"])
+        try:
+            doc = _json.loads(r["body"])
+        except ValueError:
+            doc = None
+        tasks = doc.get("tasks") if isinstance(doc, dict) else None
+        rows = flat_rows("x", r["body"])
+        task = tasks[0] if isinstance(tasks, list) and tasks else None
+        result = (task or {}).get("result") if isinstance(task, dict) else None
+        first = result[0] if isinstance(result, list) and result else None
+        items = first.get("items") if isinstance(first, dict) else None
+        expected[(r["fetch_month"], r["object_name"], r["landed_at"].to_pydatetime().replace(tzinfo=None))] = (
+            len(tasks) if isinstance(tasks, list) and status != "malformed" else None,
+            len(items) if isinstance(items, list) and status != "malformed" else 0,
+            len(rows),
+            sum(1 for x in rows if x[7] is None),
+            status != "ok",
+        )
+    got = {(r.fetch_month, r.object_name, r.landed_at): (r.n_tasks, r.n_items, r.n_facts, r.n_null_volume, r.corrupt)
+           for r in ingest.response_document_stats(spark, base).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_messages_round_trip(spark, data_root, scale):
+    import json as _json
+
+    base = f"{data_root}/{scale}"
+    facts = pd.read_parquet(f"{base}/search_facts.parquet").astype(object)
+    facts = facts.where(facts.notna(), None).to_dict("records")
+    want = sorted(
+        (r["CK"].encode("utf-8"), [(k, v) for k, v in r.items() if v is not None]) for r in facts
+    )
+    got = sorted(
+        (bytes(m.key), list(_json.loads(bytes(m.value).decode("utf-8")).items())) for m in ingest.publish_fact_messages(spark, base).collect()
+    )
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lake_sample_is_first_ten_by_key(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    facts = pd.read_parquet(f"{base}/search_facts.parquet").astype(object)
+    facts = facts.where(facts.notna(), None).to_dict("records")
+    ordered = sorted(
+        facts, key=lambda r: (r["CK"].encode("utf-8"), r["file_name"].encode("utf-8"), r["search_volume"] is not None, r["search_volume"] or 0)
+    )[:10]
+    got = [(r.CK, r.file_name, r.search_volume, r.location_name) for r in ingest.lake_sample(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(((r["CK"], r["file_name"], r["search_volume"], r["location_name"]) for r in ordered), key=repr)
