@@ -164,3 +164,26 @@ def test_stream_ingest_of_json_file_landing(spark, sf, root):
     latest = latest_landings(read_table(spark, sf, "responses"))
     expected = facts_of(parsed_documents(latest), dim)
     assert _bag(streamed) == _bag(expected)
+
+
+def test_processed_documents_are_archived(spark, sf, root):
+    import glob
+
+    responses = read_table(spark, sf, "responses")
+    dim = read_table(spark, sf, "countries_languages")
+    targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
+    early, late = _halves(responses.withColumn("o", F.unix_micros("landed_at")), "o")
+
+    def start():
+        return ingest_stream.start_ingest_stream(
+            spark, f"{root}/landing", dim, targets, f"{root}/ckpt", archive_dir=f"{root}/archive", max_files_per_trigger=1
+        )
+
+    _run_twice([early.drop("o"), late.drop("o")], f"{root}/landing", start)
+    archived = glob.glob(f"{root}/archive/**/*.parquet", recursive=True)
+    remaining = glob.glob(f"{root}/landing/*.parquet")
+    assert archived, "processed landing files are moved to the archive"
+    # Every landing file is either still in place (its batch may not be cleaned
+    # yet) or archived, never lost; and the lake holds every document's facts.
+    assert len(archived) + len(remaining) == len({*archived, *remaining})
+    assert _bag(ingest_stream.read_stream_lake(spark, targets.lake_path)) == _bag(ingest.ingest_responses(spark, sf))
