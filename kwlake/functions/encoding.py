@@ -56,6 +56,8 @@ def typed_item(columns: list[str] | None = None) -> Column:
 
 def request_payload(keyword: Column, location_code: Column, language_code: Column) -> Column:
     """Body of one related-keywords request: a one-element JSON array."""
+    # Fixed request parameters of the keyword service: search depth 3, no seed
+    # keyword and no SERP data in the answer, at most 100 items from offset 0.
     task = F.struct(
         keyword.alias("keyword"),
         location_code.alias("location_code"),

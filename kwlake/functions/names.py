@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Top-level folders of the object store: where responses land, and where
+# processed ones are moved.
 LANDING_PREFIX = "landing"
 PROCESSED_PREFIX = "processed_files"
 

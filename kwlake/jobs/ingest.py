@@ -25,6 +25,7 @@ from kwlake.sources.responses import documents
 from kwlake.sources.tables import read_table
 from kwlake.jobs import job
 
+# Default object-store bucket of the landing zone, and the lake's table name.
 DEFAULT_BUCKET = "kw-landing-zone"
 LAKE_TABLE = "searchresult"
 
