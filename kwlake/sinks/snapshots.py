@@ -49,7 +49,10 @@ class BucketedSnapshot:
     def bucket_paths(self, below: int | None = None, buckets: set[int] | None = None) -> list[str]:
         """Per bucket, the folder of the newest complete version holding it."""
         chosen: dict[int, str] = {}
+        wanted = len(buckets) if buckets is not None else self.n_buckets
         for v in self.versions(below):
+            if len(chosen) >= wanted:
+                break
             for name in child_names(self.spark, self.version_path(v)):
                 if not name.startswith(f"{BUCKET}="):
                     continue
@@ -74,6 +77,13 @@ class BucketedSnapshot:
         """
         df.repartition(self.n_buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(version))
 
+    def compact(self, columns: list[str], version: int) -> None:
+        """Write every bucket's current rows as ``version``: readers then stop
+        looking at older versions, which a retention job may remove."""
+        current = self.read(columns, below=version)
+        if current is not None:
+            self.write_version(current, version)
+
     def upsert(self, batch: DataFrame, merge, columns: list[str], version: int) -> None:
         """Apply ``merge(current_rows_of_touched_buckets | None, batch)`` to the touched buckets.
 

@@ -33,11 +33,15 @@ MESSAGE_TABLE_SCHEMA = (
 
 
 class KvBatchWriter:
-    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str, n_buckets: int = 64):
+    """Per micro-batch: stage, reject, upsert touched buckets; every
+    ``compact_every`` batches a full version bounds how far readers look back."""
+
+    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str, n_buckets: int = 64, compact_every: int = 32):
         self.spark = spark
         self.kv_root = kv_root
         self.rejects_path = rejects_path
         self.snapshot = BucketedSnapshot(spark, kv_root, "CK", n_buckets)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.kv_root}/_stage/batch={batch_id}"
@@ -47,7 +51,12 @@ class KvBatchWriter:
         write_batch(rejects, self.rejects_path, batch_id)
         latest_per_key(checked).write.mode("overwrite").parquet(f"{stage}/winners")
         winners = self.spark.read.parquet(f"{stage}/winners")
-        self.snapshot.upsert(winners, merge_ordered_snapshot, ORDERED_KV_COLUMNS, version=batch_id + 1)
+        # Batch n writes version 2n + 2; a compaction after it writes 2n + 3,
+        # so versions keep the order of the batches that made them.
+        version = 2 * batch_id + 2
+        self.snapshot.upsert(winners, merge_ordered_snapshot, ORDERED_KV_COLUMNS, version=version)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.snapshot.compact(ORDERED_KV_COLUMNS, version=version + 1)
         remove_own_folder(self.spark, stage)
 
 

@@ -187,3 +187,15 @@ def test_processed_documents_are_archived(spark, sf, root):
     # yet) or archived, never lost; and the lake holds every document's facts.
     assert len(archived) + len(remaining) == len({*archived, *remaining})
     assert _bag(ingest_stream.read_stream_lake(spark, targets.lake_path)) == _bag(ingest.ingest_responses(spark, sf))
+
+
+def test_kv_writer_compaction_keeps_the_table(spark, sf, root):
+    messages = read_table(spark, sf, "fact_messages")
+    parts = messages.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
+    writer = kv_stream.KvBatchWriter(spark, f"{root}/kv", f"{root}/rejects", n_buckets=8, compact_every=2)
+    for batch_id, part in enumerate(parts):
+        writer(part, batch_id)
+    writer(parts[3], 3)  # a retried batch changes nothing
+    got = kv_stream.current_items(spark, f"{root}/kv")
+    batch = serving.latest_fact_per_key(spark, sf).select(*KV_COLUMNS)
+    assert _bag(got) == _bag(batch)
