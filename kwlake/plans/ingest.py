@@ -69,7 +69,11 @@ def staged_rows(docs: DataFrame, dim: DataFrame) -> DataFrame:
         & ~F.col(f"r.{REJECT_FLAG}")
     )
     joined = rows.alias("r").join(d, cond, "left")
-    cols = [F.col(f"d.{c}").alias(c) if c in DIMENSION_ATTRIBUTES else F.col(f"r.{c}").alias(c) for c in FACT_COLUMNS if c not in ("CK", "hashed_key")]
+    cols = [
+        F.col(f"d.{c}" if c in DIMENSION_ATTRIBUTES else f"r.{c}").alias(c)
+        for c in FACT_COLUMNS
+        if c not in ("CK", "hashed_key")
+    ]
     out = joined.select(
         *cols,
         F.col("r.landed_at").alias("landed_at"),

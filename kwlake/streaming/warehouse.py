@@ -16,7 +16,9 @@ from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA
 from kwlake.streaming.batches import write_batch
 
 
-def start_warehouse_load(spark: SparkSession, lake_path: str, warehouse_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_warehouse_load(
+    spark: SparkSession, lake_path: str, warehouse_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
     """Start the incremental load of new lake files into the warehouse table."""
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
