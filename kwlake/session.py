@@ -24,6 +24,21 @@ JOB_CONF = {
 }
 
 
+# Suggested settings for a large cluster reading tens of TB: many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, skew
+# splitting for hot keys, scan splits of 256 MB, and a broadcast limit that
+# keeps broadcast sides small on every executor.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "kwlake", shuffle_partitions: int = 8, **extra) -> SparkSession:
     """A session with the job settings; the web UI stays off."""
     builder = SparkSession.builder.master(master).appName(app_name)
