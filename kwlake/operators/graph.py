@@ -1,8 +1,10 @@
 """The related-keyword link graph: connected components and PageRank.
 
-Both are iterative DataFrame jobs: each round is a join of the edge table
-with the current node values plus a grouped min/sum, so work per round is
-linear in edges and spread over all tasks. Each round is persisted, and
+Components are an iterative DataFrame job: each round is a join of the edge
+table with the current labels plus a grouped min, so work per round is
+linear in edges and spread over all tasks. PageRank is solved per component
+(small components inside one task each, large ones by the same kind of
+distributed rounds). Each round is persisted, and
 every few rounds lineage is cut with ``checkpoint()`` into the session's
 checkpoint folder, so a lost executor costs only the rounds since the last
 cut and plans stay small. The edge table is hash-partitioned by source once,
@@ -11,6 +13,8 @@ so each round shuffles only the (smaller) node values.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,60 +66,127 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.repartition("src").checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    previous = None
     for round_no in range(1, max_rounds + 1):
-        offered = und.join(labels.withColumnRenamed("node", "src"), on="src").select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = und.join(labels.withColumnRenamed("node", "src"), on="src").select(
+            F.col("dst").alias("node"), "label", F.lit(False).alias("own")
+        )
+        own = labels.select("node", "label", F.lit(True).alias("own"))
+        merged = own.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
+        )
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         jumped = merged.join(hop, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"), "old"
         )
         jumped = _materialize(jumped, round_no)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = jumped
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on="label").select(F.col("node").alias("keyword"), F.col("label").alias("component"), "size")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-8, max_rounds: int = 300) -> DataFrame:
+# A component with at most this many nodes plus links is solved inside one
+# task; larger ones are solved by distributed rounds.
+SMALL_COMPONENT_ROWS = 200_000
+
+
+def _component_solver(damping: float, tol: float):
+    """x = 1 + damping * P x over whole components, by sparse numpy rounds to
+    full precision. The rows given hold complete components (nodes and their
+    links), so they can be solved together: components do not interact.
+
+    Built as a closure so it travels to the Python workers by value.
+    """
+
+    def solve_partition(batches):
+        frames = list(batches)
+        if frames:
+            yield solve(pd.concat(frames, ignore_index=True))
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        is_node = pdf["dst"].isna()
+        nodes = pdf.loc[is_node, "src"].to_numpy()
+        index = {name: i for i, name in enumerate(nodes)}
+        links = pdf.loc[~is_node]
+        src = np.fromiter((index[v] for v in links["src"]), dtype=np.int64, count=len(links))
+        dst = np.fromiter((index[v] for v in links["dst"]), dtype=np.int64, count=len(links))
+        w = links["w"].to_numpy(dtype=np.float64)
+        x = np.ones(len(nodes))
+        for _ in range(100_000):
+            new = 1.0 + damping * np.bincount(dst, weights=w * x[src], minlength=len(nodes))
+            done = np.abs(new - x).sum() <= tol * new.sum()
+            x = new
+            if done:
+                break
+        return pd.DataFrame({"node": nodes, "x": x})
+
+    return solve_partition
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
     """PageRank with damping 0.85; rank mass of nodes without out-links is spread evenly.
 
     rank(v) = 0.15/N + 0.85 * (sum of rank(u)/outdeg(u) over links u->v + D/N).
-    Iterates until the L1 change of the rank vector falls below ``tol``; the
-    remaining L1 error is then below ``tol * 0.85 / 0.15``.
+
+    Writing c = 0.15/N + 0.85 D/N, the ranks are r = c x with
+    x = 1 + 0.85 P x (P: link weights 1/outdeg), and c = 1 / sum(x) because
+    the ranks sum to one. x splits over connected components, so each
+    component is solved on its own: small ones inside the task that holds
+    them (components hash-partitioned, ``mapInPandas``), large ones by
+    distributed rounds. A final sum
+    normalises. Nothing couples components except that one scalar.
     """
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("keyword"), F.lit(0.0).alias("rank"))
+    comps = connected_components(nodes, edges).select(F.col("keyword").alias("node"), "component")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = edges.join(out_deg, on="src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    links = links.repartition("src").checkpoint()
-    has_out = out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, on="node", how="left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    links = (
+        edges.join(out_deg, on="src")
+        .join(comps.withColumnRenamed("node", "src"), on="src")
+        .select("component", "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    )
+    rows = comps.select("component", F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("w"))
+    work = rows.unionByName(links)
+    sizes = work.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
+    work = work.join(sizes, on="component")
+    small = work.filter(F.col("rows") <= SMALL_COMPONENT_ROWS).drop("rows")
+    # Whole components per task: hash-partition by component, then each task
+    # solves all of its components together in one numpy loop.
+    x_small = small.repartition("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
+    big = work.filter(F.col("rows") > SMALL_COMPONENT_ROWS).drop("rows").checkpoint()
+    x_big = _distributed_solve(big, tol, max_rounds)
+    x = x_small.unionByName(x_big).checkpoint()
+    total = x.agg(F.sum("x")).first()[0] or 1.0
+    return x.select(F.col("node").alias("keyword"), (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _distributed_solve(work: DataFrame, tol: float, max_rounds: int) -> DataFrame:
+    """x = 1 + 0.85 P x over the given (large) components, by distributed rounds.
+
+    Links are hash-partitioned by source once; each round shuffles only the
+    node values. Stops when the L1 change falls below ``tol`` times sum(x).
+    """
+    is_node = F.col("dst").isNull()
+    xs = work.filter(is_node).select(F.col("src").alias("node"), F.lit(1.0).alias("x"))
+    links = work.filter(~is_node).select("src", "dst", "w").repartition("src").checkpoint()
     previous = None
     for round_no in range(1, max_rounds + 1):
-        base = (1.0 - DAMPING) / n + DAMPING * dangling / n
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), on="src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
+        contrib = links.join(xs.select(F.col("node").alias("src"), "x"), on="src").groupBy("dst").agg(
+            F.sum(F.col("x") * F.col("w")).alias("c")
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "node"), on="node", how="left").select(
-            "node", "has_out", F.col("rank").alias("old"), (F.lit(base) + F.lit(DAMPING) * F.coalesce("c", F.lit(0.0))).alias("rank")
+        new = xs.join(contrib.withColumnRenamed("dst", "node"), on="node", how="left").select(
+            "node", F.col("x").alias("old"), (F.lit(1.0) + F.lit(DAMPING) * F.coalesce("c", F.lit(0.0))).alias("x")
         )
         new = _materialize(new, round_no)
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
-        ).first()
+        stats = new.agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("total")).first()
         if previous is not None:
             previous.unpersist()
         previous = new
-        ranks = new.select("node", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if (stats["delta"] or 0.0) < tol:
+        xs = new.select("node", "x")
+        if (stats["delta"] or 0.0) <= tol * (stats["total"] or 0.0):
             break
-    return ranks.select(F.col("node").alias("keyword"), "rank")
+    return xs
