@@ -97,7 +97,13 @@ def test_components_match_union_find(spark, data_root):
     assert got == want
 
 
-def test_pagerank_matches_power_iteration(spark, data_root):
+@pytest.mark.parametrize("small_rows", [200_000, 10])
+def test_pagerank_matches_power_iteration(spark, data_root, monkeypatch, small_rows):
+    """Both solve paths: components solved inside tasks, and (with a tiny
+    limit) components above the limit solved by distributed rounds."""
+    from kwlake.operators import graph as graph_ops
+
+    monkeypatch.setattr(graph_ops, "SMALL_COMPONENT_ROWS", small_rows)
     base = f"{data_root}/odd"
     nodes, edges = _graph(base)
     order = sorted(nodes)
