@@ -148,6 +148,14 @@ def seed_keyword_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return la.seed_keyword_summary(_facts(spark, base_dir))
 
 
+@job
+def locale_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dimension locale: newest fetch month in the lake and the share of stale related keywords."""
+    from kwlake.operators.intake import DEFAULT_AS_OF
+
+    return la.locale_freshness(_facts(spark, base_dir), read_table(spark, base_dir, "countries_languages"), DEFAULT_AS_OF)
+
+
 @job
 def refresh_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys due for a refetch, ordered by the volume their newest data carries."""
@@ -409,3 +417,26 @@ SELECT k.keyword, k.language, k.location, k.last_search,
        seeds.last_fetch_month, seeds.n_related, seeds.total_volume
 FROM k LEFT JOIN seeds USING (keyword, language, location)
 """
+
+# Per complete dimension locale at 2026-12, newest lake fetch month and stale keywords (3+ months).
+LOCALE_FRESHNESS_SQL = """
+WITH d AS (
+  SELECT location_code, language_code, max(location_name) AS location_name FROM countries_languages
+  WHERE location_code IS NOT NULL AND location_name IS NOT NULL AND country_iso_code IS NOT NULL
+    AND location_type IS NOT NULL AND language_name IS NOT NULL AND language_code IS NOT NULL
+    AND keywords IS NOT NULL AND serps IS NOT NULL
+  GROUP BY ALL
+), k AS (
+  SELECT location_code, language_code, secondary_keyword,
+         max(CASE WHEN instr(file_name, '/') > 0 THEN regexp_extract(file_name, '([^/]*)/[^/]*$', 1) ELSE '' END) AS newest
+  FROM search_facts WHERE secondary_keyword IS NOT NULL GROUP BY ALL
+), l AS (
+  SELECT location_code, language_code, max(newest) AS last_fetch_month, count(*) AS n_keywords,
+         count(*) FILTER (WHERE 2026 * 12 + 12 - (TRY_CAST(substr(newest, 1, 4) AS INTEGER) * 12 + TRY_CAST(substr(newest, 6, 2) AS INTEGER)) >= 3) AS n_stale
+  FROM k GROUP BY ALL
+)
+SELECT d.location_code, d.language_code, d.location_name, l.last_fetch_month,
+       coalesce(l.n_keywords, 0) AS n_keywords, coalesce(l.n_stale, 0) AS n_stale,
+       CASE WHEN l.n_keywords > 0 THEN l.n_stale / l.n_keywords END AS stale_share
+FROM d LEFT JOIN l ON d.location_code = l.location_code AND d.language_code = l.language_code
+"""

@@ -269,3 +269,39 @@ def refresh_priority(ledger: DataFrame, facts: DataFrame, as_of) -> DataFrame:
         F.col("w.n_related").alias("n_related"),
         F.col("w.total_volume").alias("total_volume"),
     ).orderBy(F.col("total_volume").desc_nulls_last(), "keyword", "language", "location")
+
+
+def locale_freshness(facts: DataFrame, dim: DataFrame, as_of, stale_months: int = 3) -> DataFrame:
+    """Per dimension locale: the lake's newest fetch month, its related keywords,
+    and how many of them have newest data at least ``stale_months`` months old.
+
+    Locales of the (complete) dimension without any lake data appear with
+    zero keywords, so neglected locales stand out. The dimension side is
+    small; the keyword-level aggregate is combined map-side.
+    """
+    from kwlake.operators.enrich import clean_dimension
+
+    fm = fetch_month_of("file_name")
+    per_kw = (
+        facts.filter(F.col("secondary_keyword").isNotNull())
+        .groupBy("location_code", "language_code", "secondary_keyword")
+        .agg(F.max(fm).alias("newest"))
+    )
+    newest_index = F.substring("newest", 1, 4).try_cast("int") * 12 + F.substring("newest", 6, 2).try_cast("int")
+    age = F.lit(as_of.year * 12 + as_of.month) - newest_index
+    per_locale = per_kw.groupBy("location_code", "language_code").agg(
+        F.max("newest").alias("last_fetch_month"),
+        F.count(F.lit(1)).alias("n_keywords"),
+        F.count_if(age >= stale_months).alias("n_stale"),
+    )
+    locales = clean_dimension(dim).groupBy("location_code", "language_code").agg(F.max("location_name").alias("location_name"))
+    joined = locales.join(per_locale, on=["location_code", "language_code"], how="left")
+    return joined.select(
+        "location_code",
+        "language_code",
+        "location_name",
+        "last_fetch_month",
+        F.coalesce("n_keywords", F.lit(0)).cast("bigint").alias("n_keywords"),
+        F.coalesce("n_stale", F.lit(0)).cast("bigint").alias("n_stale"),
+        F.when(F.col("n_keywords") > 0, F.col("n_stale") / F.col("n_keywords")).alias("stale_share"),
+    )

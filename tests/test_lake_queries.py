@@ -26,6 +26,7 @@ CASES = [
     (graph.cross_country_keyword_overlap, lake.CROSS_COUNTRY_KEYWORD_OVERLAP_SQL, 12),
     (lake.seed_keyword_summary, lake.SEED_KEYWORD_SUMMARY_SQL, 9),
     (lake.refresh_priority, lake.REFRESH_PRIORITY_SQL, 9),
+    (lake.locale_freshness, lake.LOCALE_FRESHNESS_SQL, 12),
 ]
 
 
