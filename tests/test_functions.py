@@ -91,3 +91,27 @@ def test_typed_item(spark):
     df = spark.createDataFrame([row], ", ".join(f"{c} {'int' if c in ('hashed_key','location_code','year','month','search_volume') else 'string'}" for c in cols))
     item = json.loads(df.select(typed_item()).first()[0])
     assert item["hashed_key"] == {"N": "-5"} and item["CK"] == {"S": "1~en~a~b~2020~1"} and len(item) == 13
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=4_102_444_800_000_000), min_size=1, max_size=25))
+def test_iso_time_matches_python(spark, micros):
+    df = spark.createDataFrame([(m,) for m in micros], "us long").select(iso_time(F.timestamp_micros("us")).alias("iso"))
+    got = [r.iso for r in df.collect()]
+    want = []
+    for m in micros:
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m)
+        whole = t.strftime("%Y-%m-%dT%H:%M:%S")
+        want.append(whole if t.microsecond == 0 else f"{whole}.{t.microsecond:06d}")
+    assert got == want
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=0x2FFF, exclude_categories=("Cs",)), max_size=20), min_size=1, max_size=20))
+def test_object_key_decoding_inverts_url_encoding(spark, texts):
+    from urllib.parse import quote_plus
+
+    from kwlake.functions.text import url_decode_key
+
+    df = spark.createDataFrame([(quote_plus(t, safe="/"),) for t in texts], "k string")
+    assert [r[0] for r in df.select(url_decode_key("k")).collect()] == texts
