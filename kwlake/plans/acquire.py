@@ -70,6 +70,8 @@ def _fetcher(make_transport: Callable[[], Transport]):
 
 @dataclass(frozen=True)
 class AcquireTargets:
+    """Where one acquisition writes: its fetch log (a new folder per run), the landing table and the ledger."""
+
     fetch_log: str
     landing: str
     ledger: str

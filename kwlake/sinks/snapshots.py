@@ -20,6 +20,8 @@ BUCKET = "bucket"
 
 
 class BucketedSnapshot:
+    """A keyed table stored as versions of hash buckets under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str, key: str = "CK", n_buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")

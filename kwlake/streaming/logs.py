@@ -43,6 +43,8 @@ def _latest_version(spark: SparkSession, root: str, below: int | None = None) ->
 
 
 class LogCountWriter:
+    """Per micro-batch: add the batch's hourly counts into a new version of the count table."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

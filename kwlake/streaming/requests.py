@@ -37,6 +37,8 @@ def session_last_entries(requests: DataFrame, lateness: str = SESSION_LATENESS)
 
 
 class GateBatchWriter:
+    """Per micro-batch: resolve updated session entries and append them as candidates."""
+
     def __init__(self, dim: DataFrame, out_path: str):
         self.lookup = location_lookup(dim)
         self.languages = top_language_per_location(dim).select("location_code", "language_code")
