@@ -199,3 +199,18 @@ def test_kv_writer_compaction_keeps_the_table(spark, sf, root):
     got = kv_stream.current_items(spark, f"{root}/kv")
     batch = serving.latest_fact_per_key(spark, sf).select(*KV_COLUMNS)
     assert _bag(got) == _bag(batch)
+
+
+def test_log_count_writer_retry_and_late_records(spark, sf, root):
+    events = read_table(spark, sf, "log_events")
+    early, late = _halves(events.withColumn("o", F.unix_micros("created")), "o")
+    writer = log_stream.LogCountWriter(spark, f"{root}/counts")
+    # The later half first, then the earlier half: every record is months late.
+    writer(late.drop("o"), 0)
+    writer(early.drop("o"), 1)
+    writer(early.drop("o"), 1)  # a retried batch counts once
+    got = log_stream.read_log_counts(spark, f"{root}/counts")
+    want = events.groupBy(F.date_trunc("hour", "created").alias("window_start"), F.col("levelname").alias("level")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    assert _bag(got) == _bag(want)
