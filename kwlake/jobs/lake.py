@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwlake.operators import audits, lake_analysis as la, sketches
+from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
 from kwlake.jobs import job
 
@@ -131,9 +132,13 @@ def approx_volume_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def heavy_hitter_related_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Related keywords in at least 0.1% of the rows that have one, with their counts."""
-    facts = _facts(spark, base_dir)
-    total = facts.filter(F.col("secondary_keyword").isNotNull()).count()
-    return sketches.heavy_hitters(facts, total)
+    # One pass over the lake: per-keyword counts and their total, staged in the
+    # work folder; the total row then sets the threshold.
+    stage = fresh_folder(spark, "keyword-counts")
+    sketches.keyword_counts_with_total(_facts(spark, base_dir)).write.parquet(stage)
+    counts = spark.read.parquet(stage)
+    total = counts.filter(F.col("is_total")).select("est_count").first()
+    return sketches.heavy_hitters(counts, total[0] if total else 0)
 
 
 @job

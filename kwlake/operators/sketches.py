@@ -38,17 +38,27 @@ def approx_volume_quantiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(facts: DataFrame, total: int, support: float = 0.001) -> DataFrame:
-    """Related keywords occurring in at least ``support`` of the rows with a keyword.
+def keyword_counts_with_total(facts: DataFrame) -> DataFrame:
+    """Rows per related keyword plus the grand total, in one pass over the facts.
 
-    Counting is a distributed hash aggregation with map-side combining, so no
-    task holds more than its share of distinct keywords; the counts are exact.
+    A rollup on the keyword yields every keyword's count (``is_total`` false)
+    and one total row (``is_total`` true) from the same scan; counting is a
+    distributed hash aggregation combined map-side, so no task holds more
+    than its share of distinct keywords and the counts are exact.
     """
-    threshold = support * total
-    counts = facts.filter(F.col("secondary_keyword").isNotNull()).groupBy("secondary_keyword").agg(
-        F.count(F.lit(1)).alias("est_count")
+    return (
+        facts.filter(F.col("secondary_keyword").isNotNull())
+        .rollup("secondary_keyword")
+        .agg(F.count(F.lit(1)).alias("est_count"), (F.grouping_id() == 1).alias("is_total"))
+    )
+
+
+def heavy_hitters(counts: DataFrame, total: int, support: float = 0.001) -> DataFrame:
+    """Related keywords occurring in at least ``support`` of the rows with a keyword,
+    from ``keyword_counts_with_total`` and its total."""
+    return counts.filter(~F.col("is_total") & (F.col("est_count") >= F.lit(support * total))).select(
+        "secondary_keyword", "est_count"
     )
-    return counts.filter(F.col("est_count") >= F.lit(threshold))
 
 
 def stratified_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
