@@ -56,7 +56,7 @@ def keyword_nodes(facts: DataFrame) -> DataFrame:
     return own.unionByName(listed).filter(F.col("node").isNotNull() & (F.col("node") != "")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, with_sizes: bool = True) -> DataFrame:
     """Each node's component, named by its smallest node text (byte order).
 
     Min-label propagation over undirected edges, with a pointer-jumping step
@@ -87,6 +87,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped.select("node", "label")
         if changed == 0:
             break
+    if not with_sizes:
+        return labels.select(F.col("node").alias("keyword"), F.col("label").alias("component"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on="label").select(F.col("node").alias("keyword"), F.col("label").alias("component"), "size")
 
@@ -142,7 +144,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13, max_rounds:
     distributed rounds. A final sum
     normalises. Nothing couples components except that one scalar.
     """
-    comps = connected_components(nodes, edges).select(F.col("keyword").alias("node"), "component")
+    comps = connected_components(nodes, edges, with_sizes=False).select(F.col("keyword").alias("node"), "component")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = (
         edges.join(out_deg, on="src")
