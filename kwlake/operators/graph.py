@@ -13,6 +13,8 @@ so each round shuffles only the (smaller) node values.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,7 +58,7 @@ def keyword_nodes(facts: DataFrame) -> DataFrame:
     return own.unionByName(listed).filter(F.col("node").isNotNull() & (F.col("node") != "")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, with_sizes: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool = True) -> DataFrame:
     """Each node's component, named by its smallest node text (byte order).
 
     Min-label propagation over undirected edges, with a pointer-jumping step
@@ -67,7 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     und = und.repartition("src").checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = und.join(labels.withColumnRenamed("node", "src"), on="src").select(
             F.col("dst").alias("node"), "label", F.lit(False).alias("own")
         )
