@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwlake.jobs import job
-from kwlake.llm import decontamination, quality_classifier, quality_rules, simhash, source_mixing
+from kwlake.llm import decontamination, page_text, personal_data, quality_classifier, quality_rules, simhash, source_mixing, url_filter, warc
 from kwlake.llm.storage import stored
+from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
 
 # Texts that a Python worker gets at a time; long texts would make larger batches heavy.
@@ -21,6 +22,12 @@ TEXTS_AT_A_TIME = "1000"
 # Of the texts with this remainder, labels are never learned.
 HELD_OUT_REMAINDER = 2
 PREDICT_GOOD_FROM = 0.7
+URL_RULES = (
+    url_filter.UrlRule("net", "/", "block"),
+    url_filter.UrlRule("example.net", "/en/", "allow"),
+    url_filter.UrlRule("example.com", "/de/", "block"),
+    url_filter.UrlRule("org", "/fr/", "allow"),
+)
 
 
 def text_job(fn):
@@ -81,3 +88,37 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that a mix of the sources by weight 5, 2, 1 takes of each document."""
     documents = read_table(spark, base_dir, "documents")
     return source_mixing.mix_sources(stored(documents.select("doc_id", "source", source_mixing.word_count("text").alias("size")), "document-sizes"))
+
+
+@text_job
+def extract_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page's main text."""
+    return page_text.main_text(read_table(spark, base_dir, "pages"))
+
+
+@text_job
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the captures read back, in order of URL and time.
+
+    Pages carry no capture time; their ids, which follow the crawl, stand for seconds.
+    """
+    path = fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), path, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+    return warc.capture_history(spark, path).select(*columns)
+
+
+@text_job
+def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by the character models."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    judged = F.col("judged")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", *[judged[n].alias(n) for n in ("host", "path", "rule", "verdict", "score")])
+
+
+@text_job
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document has e-mail and IP addresses, card and phone numbers."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal_data.personal_spans("text", personal_data.train_tagger(documents))
+    return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
