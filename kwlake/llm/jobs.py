@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwlake.jobs import job
-from kwlake.llm import decontamination, page_text, personal_data, quality_classifier, quality_rules, simhash, source_mixing, url_filter, warc
+from kwlake.llm import decontamination, page_text, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, source_mixing, url_filter, warc
 from kwlake.llm.storage import stored
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
@@ -34,9 +34,9 @@ def text_job(fn):
     """A job whose Python workers get small batches."""
 
     @functools.wraps(fn)
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+    def run(spark: SparkSession, *args) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
-        return job(fn)(spark, base_dir)
+        return job(fn)(spark, *args)
 
     return run
 
@@ -122,3 +122,9 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = personal_data.personal_spans("text", personal_data.train_tagger(documents))
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+@text_job
+def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where documents share passages of 50 words or more."""
+    return repeated_passages.repeated_passages(read_table(spark, base_dir, "documents"))
