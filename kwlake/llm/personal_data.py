@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kwlake.llm.sampling import sample_rows
 from kwlake.llm.sequence_tagger import SequenceTagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -152,7 +153,7 @@ def labelled_windows(contexts: list[str], examples: int = EXAMPLES, seed: int =
 
 def train_tagger(documents: DataFrame, text: str = "text") -> SequenceTagger:
     """Train on made-up values among words of up to ``CONTEXT_TEXTS`` texts, chosen by hash."""
-    chosen = documents.select(F.substring(text, 1, 2000).alias("t"), F.xxhash64(text).alias("h")).filter("t is not null").orderBy("h").limit(CONTEXT_TEXTS)
+    chosen = sample_rows(documents.filter(F.col(text).isNotNull()), CONTEXT_TEXTS).select(F.substring(text, 1, 2000).alias("t"))
     tagger = SequenceTagger(SYMBOLS, 2 * len(KINDS) + 1)
     tagger.fit(*labelled_windows([row.t for row in chosen.collect()]))
     return tagger

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kwlake.llm.sampling import sample_rows
 from kwlake.llm.text_stats import shape_features, text_counts
 
 # Labelled texts that the rules are learned from, at most.
@@ -119,12 +120,8 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray) -> list[Rule]:
 
 def labelled_features(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Features and low-quality marks of up to ``rows`` labelled texts, chosen by a hash of their id."""
-    chosen = (
-        labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(rows)
-    )
+    known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+    chosen = sample_rows(known.select("doc_id", F.col("quality").cast("int").alias("quality")), rows)
     counted = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", text_counts("text").alias("counts"))
     features = {name: column.cast("double").alias(name) for name, column in shape_features(F.col("counts")).items()}
     found = counted.select("doc_id", "quality", *features.values()).toPandas().sort_values(["doc_id", "quality"])

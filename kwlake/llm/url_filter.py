@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kwlake.llm.sampling import sample_rows
+from kwlake.llm.storage import stored
 from kwlake.llm.words import mix, pieces
 
 ORDER = 5
@@ -158,10 +160,10 @@ def learn_judge(labelled: DataFrame, sample: int = SAMPLE_URLS) -> UrlJudge | No
 
     None if either kind is missing.
     """
-    distinct = labelled.filter("spelling is not null").distinct()
+    distinct = stored(labelled.filter("spelling is not null").distinct(), "labelled-urls")
     kinds = []
     for accepted in (True, False):
-        part = distinct.filter(F.col("accepted") == accepted).select("spelling").orderBy(F.xxhash64("spelling"), "spelling").limit(sample)
+        part = sample_rows(distinct.filter(F.col("accepted") == accepted).select("spelling"), sample)
         urls = part.toPandas()["spelling"].to_numpy()
         if len(urls) < 2:
             return None

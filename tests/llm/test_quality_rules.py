@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kwlake.llm.quality_rules import judge_texts, labelled_features, learn_rules
+from kwlake.llm.sampling import sample_rows
 from kwlake.llm.text_stats import text_counts
 
 
@@ -69,3 +70,10 @@ def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_texts(none, learn_rules(*labelled_features(none, labels))).count() == 0
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    table = spark.range(20_000).withColumn("even", F.col("id") % 2)
+    chosen = [{row.id for row in sample_rows(table.repartition(n), 300).collect()} for n in (2, 5)]
+    assert chosen[0] == chosen[1] and len(chosen[0]) == 300
+    assert sample_rows(table.limit(40), 300).count() == 40
