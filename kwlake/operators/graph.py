@@ -4,11 +4,10 @@ Components are an iterative DataFrame job: each round is a join of the edge
 table with the current labels plus a grouped min, so work per round is
 linear in edges and spread over all tasks. PageRank is solved per component
 (small components inside one task each, large ones by the same kind of
-distributed rounds). Each round is persisted, and
-every few rounds lineage is cut with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor costs only the rounds since the last
-cut and plans stay small. The edge table is hash-partitioned by source once,
-so each round shuffles only the (smaller) node values.
+distributed rounds). All rounds go on until nothing changes. Their results are
+written with ``checkpoint()`` into the session's checkpoint folder, component
+labels every round and ranks every few, so a lost executor costs few rounds
+and plans stay small.
 """
 
 from __future__ import annotations
@@ -66,10 +65,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool =
     when a round changes no label.
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.repartition("src").checkpoint()
+    und = und.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    previous = None
-    for round_no in count(1):
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "src"), on="src").select(
             F.col("dst").alias("node"), "label", F.lit(False).alias("own")
         )
@@ -81,11 +79,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool =
         jumped = merged.join(hop, on="label", how="left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"), "old"
         )
-        jumped = _materialize(jumped, round_no)
+        # Stored every round: a plan over several rounds would double with each.
+        jumped = jumped.checkpoint()
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = jumped
         labels = jumped.select("node", "label")
         if changed == 0:
             break
@@ -122,7 +118,7 @@ def _component_solver(damping: float, tol: float):
         dst = np.fromiter((index[v] for v in links["dst"]), dtype=np.int64, count=len(links))
         w = links["w"].to_numpy(dtype=np.float64)
         x = np.ones(len(nodes))
-        for _ in range(100_000):
+        while True:
             new = 1.0 + damping * np.bincount(dst, weights=w * x[src], minlength=len(nodes))
             done = np.abs(new - x).sum() <= tol * new.sum()
             x = new
@@ -133,7 +129,7 @@ def _component_solver(damping: float, tol: float):
     return solve_partition
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13) -> DataFrame:
     """PageRank with damping 0.85; rank mass of nodes without out-links is spread evenly.
 
     rank(v) = 0.15/N + 0.85 * (sum of rank(u)/outdeg(u) over links u->v + D/N).
@@ -162,13 +158,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13, max_rounds:
     # solves all of its components together in one numpy loop.
     x_small = small.repartition("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
     big = work.filter(F.col("rows") > SMALL_COMPONENT_ROWS).drop("rows").checkpoint()
-    x_big = _distributed_solve(big, tol, max_rounds)
+    x_big = _distributed_solve(big, tol)
     x = x_small.unionByName(x_big).checkpoint()
     total = x.agg(F.sum("x")).first()[0] or 1.0
     return x.select(F.col("node").alias("keyword"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def _distributed_solve(work: DataFrame, tol: float, max_rounds: int) -> DataFrame:
+def _distributed_solve(work: DataFrame, tol: float) -> DataFrame:
     """x = 1 + 0.85 P x over the given (large) components, by distributed rounds.
 
     Links are hash-partitioned by source once; each round shuffles only the
@@ -178,7 +174,7 @@ def _distributed_solve(work: DataFrame, tol: float, max_rounds: int) -> DataFram
     xs = work.filter(is_node).select(F.col("src").alias("node"), F.lit(1.0).alias("x"))
     links = work.filter(~is_node).select("src", "dst", "w").repartition("src").checkpoint()
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         contrib = links.join(xs.select(F.col("node").alias("src"), "x"), on="src").groupBy("dst").agg(
             F.sum(F.col("x") * F.col("w")).alias("c")
         )
