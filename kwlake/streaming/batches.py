@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from kwlake.session import apply_job_conf
 
 BATCH_COLUMN = "batch_id"
 
@@ -28,6 +31,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     )
 
 
+def file_source(spark: SparkSession, schema, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of arriving files, whatever their age: by default Spark skips
+    files dated a week before the newest one. Applies the job settings first."""
+    apply_job_conf(spark)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -22,7 +22,7 @@ from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA, RE
 from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import PARTITION_COLUMN
 from kwlake.sinks.topic import FACT_TOPIC, fact_messages
-from kwlake.streaming.batches import BATCH_COLUMN, remove_own_folder, write_batch
+from kwlake.streaming.batches import BATCH_COLUMN, file_source, remove_own_folder, write_batch
 
 
 class IngestBatchWriter:
@@ -84,12 +84,9 @@ def start_ingest_stream(
     goes, in order, to the console (first ``console_rows`` facts, if any),
     the lake and the topic.
     """
+    reader = file_source(spark, RESPONSE_SCHEMA if json_files else LANDED_RESPONSE_SCHEMA, max_files_per_trigger)
     if json_files:
-        reader = spark.readStream.schema(RESPONSE_SCHEMA).options(**JSON_FILE_OPTIONS)
-    else:
-        reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = reader.options(**JSON_FILE_OPTIONS)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     source = reader.json(landing_path).select("*", "_metadata") if json_files else reader.parquet(landing_path)

@@ -24,8 +24,9 @@ from kwlake.operators.serving import (
     validate_messages,
 )
 from kwlake.schemas import KV_COLUMNS
+from kwlake.session import apply_job_conf
 from kwlake.sinks.snapshots import BucketedSnapshot
-from kwlake.streaming.batches import remove_own_folder, write_batch
+from kwlake.streaming.batches import file_source, remove_own_folder, write_batch
 
 MESSAGE_TABLE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
@@ -70,12 +71,12 @@ def start_kv_stream(
 ) -> StreamingQuery:
     """Stream the topic (a message table folder, or Kafka options) into the item snapshots."""
     if isinstance(topic_path, dict):
-        source = spark.readStream.format("kafka").options(**topic_path).load()
+        apply_job_conf(spark)
+        source = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **topic_path}).load()
     else:
-        reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        source = reader.parquet(topic_path)
+        table = file_source(spark, MESSAGE_TABLE_SCHEMA, max_files_per_trigger).parquet(topic_path)
+        # A message written without a time arrived with its file.
+        source = table.withColumn("timestamp", F.coalesce("timestamp", "_metadata.file_modification_time"))
     writer = source.writeStream.foreachBatch(KvBatchWriter(spark, kv_root, rejects_path))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.schemas import LOG_EVENT_SCHEMA
-from kwlake.streaming.batches import child_names, path_exists
+from kwlake.streaming.batches import child_names, file_source, path_exists
 
 
 def hourly_level_counts(events: DataFrame) -> DataFrame:
@@ -62,9 +62,7 @@ def start_log_count_stream(
     spark: SparkSession, source_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start the log-count stream over a folder of log-record tables."""
-    reader = spark.readStream.schema(LOG_EVENT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_source(spark, LOG_EVENT_SCHEMA, max_files_per_trigger)
     events = reader.parquet(source_path).select("created", "levelname")
     writer = events.writeStream.foreachBatch(LogCountWriter(spark, out_root))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

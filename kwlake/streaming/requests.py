@@ -21,7 +21,7 @@ from kwlake.functions.timefmt import year_month
 from kwlake.operators.intake import country_key, location_lookup, top_language_per_location
 from kwlake.operators.joins import bounded_broadcast
 from kwlake.schemas import REQUEST_SCHEMA
-from kwlake.streaming.batches import write_batch
+from kwlake.streaming.batches import file_source, write_batch
 
 SESSION_LATENESS = "32 days"
 
@@ -65,9 +65,7 @@ def start_request_gate_stream(
     spark: SparkSession, source_path: str, dim: DataFrame, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start the request gate over a folder of request tables."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_source(spark, REQUEST_SCHEMA, max_files_per_trigger)
     entries = session_last_entries(reader.parquet(source_path))
     writer = entries.writeStream.outputMode("update").foreachBatch(GateBatchWriter(dim, out_path))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA
-from kwlake.streaming.batches import write_batch
+from kwlake.streaming.batches import file_source, write_batch
 
 
 def start_warehouse_load(
     spark: SparkSession, lake_path: str, warehouse_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start the incremental load of new lake files into the warehouse table."""
-    reader = spark.readStream.schema(FACT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_source(spark, FACT_SCHEMA, max_files_per_trigger)
     lake = reader.parquet(lake_path)
     writer = lake.writeStream.foreachBatch(lambda df, bid: write_batch(df.select(*FACT_COLUMNS), warehouse_path, bid))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
