@@ -40,8 +40,19 @@ def decode_message(value: Column | str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object, with nothing after it."""
+    return is_json_value(text) & F.json_object_keys(text).isNotNull()
+
+
+def is_json_value(text: Column) -> Column:
+    """True when the text is one complete JSON value, with nothing after it.
+
+    The JSON functions stop at the end of the first value, so the text is put
+    inside an array and inside an object: text after the value breaks one of them.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def typed_item(columns: list[str] | None = None) -> Column:

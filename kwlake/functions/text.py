@@ -42,7 +42,8 @@ def capitalize(col: Column | str) -> Column:
     )
     special = F.create_map(*[F.lit(x) for pair in _title_exceptions() for x in pair])
     title_first = F.coalesce(F.try_element_at(special, first), simple)
-    rest = F.lower(F.substring(c, 2, 1 << 30))
+    # Lowered as a whole, since a final sigma depends on the letters before it.
+    rest = F.substr(F.lower(c), F.char_length(F.lower(first)) + 1)
     return F.when(c.isNull(), F.lit(None)).otherwise(F.concat(title_first, rest))
 
 

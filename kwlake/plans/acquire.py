@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -70,7 +71,7 @@ def _fetcher(make_transport: Callable[[], Transport]):
 
 @dataclass(frozen=True)
 class AcquireTargets:
-    """Where one acquisition writes: its fetch log (a new folder per run), the landing table and the ledger."""
+    """Where one acquisition writes: its fetch log (each run adds a folder), the landing table and the ledger."""
 
     fetch_log: str
     landing: str
@@ -107,8 +108,10 @@ def acquire(
         landing_object_name(F.col("keyword"), F.col("location_code")).alias("object_name"),
         year_month("login_datetime").alias("fetch_month"),
     )
-    fetch_responses(due, make_transport, partitions).write.mode("append").parquet(targets.fetch_log)
-    fetched = spark.read.parquet(targets.fetch_log)
+    # This run's own part of the log: earlier runs' fetches are landed and recorded already.
+    run_log = f"{targets.fetch_log}/run={uuid.uuid4().hex}"
+    fetch_responses(due, make_transport, partitions).write.parquet(run_log)
+    fetched = spark.read.parquet(run_log)
     ok = fetched.filter((F.col("status") == 200) & F.col("body").isNotNull())
     ok.select("object_name", "fetch_month", F.col("login_datetime").alias("landed_at"), "body").write.mode(
         "append"

@@ -31,12 +31,12 @@ def parse_body(body: Column) -> Column:
 
 
 def document_status(doc: Column, body: Column) -> Column:
-    """Classify a parsed document. The JSON validity check runs only for the
-    (rare) documents the typed parse flagged, so clean documents are parsed once."""
+    """Classify a parsed document. The typed parse ignores text after the
+    document, so every body is also checked to be complete."""
     flagged = doc.isNull() | doc[CORRUPT_COLUMN].isNotNull()
     return (
-        F.when(~flagged, F.lit("ok"))
-        .when(body.isNull() | ~is_json_object(body), F.lit("malformed"))
+        F.when(body.isNull() | ~is_json_object(body), F.lit("malformed"))
+        .when(~flagged, F.lit("ok"))
         .otherwise(F.lit("out_of_range"))
     )
 
