@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from kwlake.functions.text import base_name
 from kwlake.operators.documents import archive_plan, document_stats, latest_landings
 from kwlake.operators.enrich import clean_dimension, enrich_with_locale
 from kwlake.operators.flatten import flatten_documents
+from kwlake.operators.lake_analysis import current_facts
 from kwlake.plans.ingest import IngestTargets, ingest_batch, parsed_documents, rejects_of
 from kwlake.session import fresh_folder
 from kwlake.sinks.lake import append_to_lake, partition_counts, read_lake, register_lake
@@ -25,9 +28,13 @@ from kwlake.sources.responses import documents
 from kwlake.sources.tables import read_table
 from kwlake.jobs import job
 
-# Default object-store bucket of the landing zone, and the lake's table name.
+# Default object-store bucket of the landing zone.
 DEFAULT_BUCKET = "kw-landing-zone"
-LAKE_TABLE = "searchresult"
+
+
+def _new_table() -> str:
+    """A table name of this run alone, so that results of earlier runs stay as they are."""
+    return f"searchresult_{uuid.uuid4().hex[:12]}"
 
 
 def _responses(spark, base_dir):
@@ -121,7 +128,7 @@ def append_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = _facts(spark, base_dir)
     append_to_lake(facts, lake)
     append_to_lake(facts, lake)
-    return register_lake(spark, LAKE_TABLE, lake)
+    return register_lake(spark, _new_table(), lake)
 
 
 @job
@@ -129,7 +136,7 @@ def register_fact_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lay the facts out as the lake, declare the external table, count rows per partition."""
     lake = fresh_folder(spark, "lake")
     append_to_lake(_facts(spark, base_dir), lake)
-    return partition_counts(register_lake(spark, LAKE_TABLE, lake))
+    return partition_counts(register_lake(spark, _new_table(), lake))
 
 
 @job
@@ -169,8 +176,9 @@ def adhoc_lake_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     which related keywords carry the most volume in each country."""
     lake = fresh_folder(spark, "lake")
     append_to_lake(_facts(spark, base_dir), lake)
-    register_lake(spark, LAKE_TABLE, lake)
-    return spark.sql(TOP_KEYWORDS_SQL.format(table=LAKE_TABLE))
+    current = f"{_new_table()}_current"
+    current_facts(register_lake(spark, _new_table(), lake)).createTempView(current)
+    return spark.sql(TOP_KEYWORDS_SQL.format(table=current))
 
 
 # Example analyst query over the registered lake: per country, the three

@@ -257,7 +257,7 @@ SELECT *, CASE WHEN n_months > 0 THEN volume_3m::DOUBLE / n_months END AS avg_3m
 SEASONAL_PEAK_MONTH_SQL = _CF + """
 , pm AS (
   SELECT location_code, language_code, secondary_keyword, month, sum(search_volume)::DOUBLE AS s, count(*) AS n
-  FROM cf WHERE search_volume IS NOT NULL GROUP BY ALL
+  FROM cf WHERE search_volume IS NOT NULL AND month IS NOT NULL GROUP BY ALL
 ), k AS (
   SELECT location_code, language_code, secondary_keyword, sum(s) / sum(n) AS overall_mean FROM pm GROUP BY ALL
 ), p AS (
@@ -279,7 +279,7 @@ kw AS (SELECT location_name, year, month, secondary_keyword, CAST(sum(search_vol
 tot AS (SELECT location_name, year, month, CAST(sum(search_volume) AS BIGINT) AS total FROM b GROUP BY ALL)
 SELECT kw.location_name, kw.year, kw.month, kw.secondary_keyword, kw.volume,
        CASE WHEN tot.total <> 0 THEN kw.volume / tot.total END AS share
-FROM kw JOIN tot USING (location_name, year, month)
+FROM kw JOIN tot ON kw.location_name = tot.location_name AND kw.year IS NOT DISTINCT FROM tot.year AND kw.month IS NOT DISTINCT FROM tot.month
 """
 
 # Related keywords seen for the first time, per locale and fetch month.
@@ -294,7 +294,7 @@ SELECT location_code, language_code, fetch_month, count(*) AS n_new FROM first G
 
 # Least-squares trend per locale keyword (compared with a tolerance).
 KEYWORD_TREND_SLOPE_SQL = _CF + """
-, pts AS (SELECT *, (year * 12 + month)::DOUBLE AS x, search_volume::DOUBLE AS y FROM cf WHERE search_volume IS NOT NULL),
+, pts AS (SELECT *, (year * 12 + month)::DOUBLE AS x, search_volume::DOUBLE AS y FROM cf WHERE search_volume IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL),
 agg AS (
   SELECT location_code, language_code, secondary_keyword, CAST(count(*) AS INTEGER) AS n_points,
          regr_slope(y, x) AS slope, avg(y) AS mean_volume

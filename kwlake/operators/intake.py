@@ -24,8 +24,8 @@ DEFAULT_AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
 
 def month_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     """First instant of as_of's month and of the next month (UTC)."""
-    start = dt.datetime(as_of.year, as_of.month, 1)
-    nxt = dt.datetime(as_of.year + (as_of.month == 12), as_of.month % 12 + 1, 1)
+    start = dt.datetime(as_of.year, as_of.month, 1, tzinfo=dt.timezone.utc)
+    nxt = dt.datetime(as_of.year + (as_of.month == 12), as_of.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
     return start, nxt
 
 

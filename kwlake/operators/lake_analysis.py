@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kwlake.functions.text import fetch_month_of
+from kwlake.operators.intake import month_bounds
 
 LOCALE_KEY = ["location_code", "language_code", "secondary_keyword"]
 MONTH_KEY = LOCALE_KEY + ["year", "month"]
@@ -113,9 +114,9 @@ def rolling_three_month_volume(current: DataFrame) -> DataFrame:
 
 
 def seasonal_peak_month(current: DataFrame) -> DataFrame:
-    """Calendar month with the largest mean volume across years (ties to the smaller month)."""
+    """Calendar month with the largest mean volume across years (ties to the smaller month); rows without a month are left out."""
     per_month = (
-        current.filter(F.col("search_volume").isNotNull())
+        current.filter(F.col("search_volume").isNotNull() & F.col("month").isNotNull())
         .groupBy(*LOCALE_KEY, "month")
         .agg(F.sum("search_volume").cast("double").alias("s"), F.count(F.lit(1)).alias("n"))
     )
@@ -146,7 +147,9 @@ def keyword_share_of_country(current: DataFrame) -> DataFrame:
         F.sum("search_volume").cast("bigint").alias("volume")
     )
     totals = base.groupBy("location_name", "year", "month").agg(F.sum("search_volume").cast("bigint").alias("total"))
-    joined = per_kw.join(totals, on=["location_name", "year", "month"], how="inner")
+    named = totals.withColumnsRenamed({c: f"total_{c}" for c in ("location_name", "year", "month")})
+    same = [F.col(c).eqNullSafe(F.col(f"total_{c}")) for c in ("location_name", "year", "month")]
+    joined = per_kw.join(named, on=same, how="inner")
     share = F.when(F.col("total") != 0, F.col("volume") / F.col("total"))
     return joined.select("location_name", "year", "month", "secondary_keyword", "volume", share.alias("share"))
 
@@ -162,8 +165,8 @@ def new_keywords_per_month(facts: DataFrame) -> DataFrame:
 
 
 def keyword_trend_slope(current: DataFrame) -> DataFrame:
-    """Least-squares slope of volume on month index per locale keyword (>= 3 points)."""
-    pts = current.filter(F.col("search_volume").isNotNull())
+    """Least-squares slope of volume on month index per locale keyword (>= 3 points); undated rows are no points."""
+    pts = current.filter(F.col("search_volume").isNotNull() & month_index().isNotNull())
     x = month_index().cast("double")
     y = F.col("search_volume").cast("double")
     agg = pts.groupBy(*LOCALE_KEY).agg(
@@ -239,7 +242,7 @@ def refresh_priority(ledger: DataFrame, facts: DataFrame, as_of) -> DataFrame:
     location. The result is sorted with a distributed range sort; no global
     window is used.
     """
-    start = F.lit(as_of.replace(day=1, hour=0, minute=0, second=0, microsecond=0))
+    start = F.lit(month_bounds(as_of)[0])
     keys = (
         ledger.filter(F.col("language").isNotNull())
         .groupBy(F.lower("keyword").alias("keyword"), "language", "location")

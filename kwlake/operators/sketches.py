@@ -20,12 +20,12 @@ def approx_distinct_keywords(facts: DataFrame) -> DataFrame:
 
 
 def approx_volume_quantiles(facts: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of volume per country."""
+    """Approximate median, 90th and 99th percentile of volume per country; null where a country has no volume."""
     agg = (
-        facts.filter(F.col("location_name").isNotNull() & F.col("search_volume").isNotNull())
+        facts.filter(F.col("location_name").isNotNull())
         .groupBy("location_name")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count("search_volume").alias("n"),
             F.percentile_approx("search_volume", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
         )
     )
@@ -63,5 +63,12 @@ def heavy_hitters(counts: DataFrame, total: int, support: float = 0.001) -> Data
 
 def stratified_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability ``fraction``,
-    so every country is sampled at the same rate; the seed makes it repeatable."""
-    return facts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    so every country is sampled at the same rate.
+
+    The choice is a seeded hash of the row's place in its file, so it does not
+    depend on how the files are split among tasks. ``facts`` must come straight
+    from files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    chosen = F.pmod(place, F.lit(1 << 31)) < F.lit(int(fraction * (1 << 31)))
+    return facts.filter(chosen)
