@@ -112,10 +112,11 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS)
         raise ValueError(f"passages must have at least {SPACING + SELECTING_WORDS - 1} words")
     texts = documents.filter("text is not null").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("owner"))
     suffixes = stored(texts.select("owner", "text").mapInArrow(_sparse_suffixes(depth), "beginning long, owner long, place int"), "suffixes")
-    found = suffixes.join(shared_beginnings(suffixes).select("beginning"), "beginning").groupBy("owner").agg(F.collect_set("place").alias("places"))
+    # What is shared is stored, so that joins can split a beginning that very many documents have.
+    found = suffixes.join(stored(shared_beginnings(suffixes).select("beginning"), "shared-suffixes"), "beginning").groupBy("owner").agg(F.collect_set("place").alias("places"))
     near = texts.select("owner", "text").join(stored(found, "places"), "owner")
     passages = stored(near.mapInArrow(_nearby_passages(passage_words, depth), "beginning long, owner long, place int"), "passages")
-    shared = passages.join(shared_beginnings(passages), "beginning")
+    shared = passages.join(stored(shared_beginnings(passages), "shared-passages"), "beginning")
     other = F.when(F.col("owner") == F.col("least"), F.col("most")).otherwise(F.col("least"))
     stretches = (
         shared.groupBy("owner").agg(F.collect_set("place").alias("places"), F.min(other).alias("other"))

@@ -183,5 +183,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     members = values.join(linked, "value")
     groups = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = members.join(groups, "component").select("value", "component_id")
-    by_value = values.join(named, "value", "left").select("value", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored, so that the join with the documents can split a value that very many share.
+    by_value = stored(values.join(named, "value", "left").select("value", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
     return marked.join(by_value, "value").select("doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
