@@ -1,7 +1,7 @@
 """Splitting a column of texts into hashed words, many texts at a time.
 
 Tasks get texts as Arrow arrays, whose characters lie in one buffer. Words
-are found and hashed with numpy over that buffer, in pieces of a few MB, so
+are found and hashed with numpy over that buffer, in pieces of half a MB, so
 the cost per text is small and memory stays bounded by the longest text.
 Word hashes are 64-bit; runs of words are hashed from the word hashes.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _BYTE_STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -48,7 +48,7 @@ def _power_tables(step: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
         downs = np.full(len(ups), inverse, dtype=np.uint64)
         ups[0] = downs[0] = 1
         known = np.cumprod(ups), np.cumprod(downs)
-        if size <= 2 * PIECE_BYTES:
+        if size <= 4 * PIECE_BYTES:
             _powers[int(step)] = known
     return known
 
@@ -134,7 +134,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bytes and offsets of consecutive texts, a few MB at a time; null counts as empty."""
+    """The bytes and offsets of consecutive texts, half a MB at a time; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
