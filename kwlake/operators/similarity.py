@@ -6,10 +6,11 @@ Each task multiplies its share of the keyword x country incidence matrix
 (numpy, in chunks) and emits its partial matrix; partial matrices are summed
 by a grouped aggregation. No per-keyword pair list is ever produced.
 
-Similar requested keywords: MinHash signatures with banded locality-sensitive
-hashing propose candidate pairs; each candidate's Jaccard similarity is then
-computed exactly from the sets, so false positives are removed and the
-reported value carries no estimation error.
+Similar requested keywords: an exact join on the rarest members of each set.
+Two sets can only be similar if they share one of their rarest keywords, so
+common keywords never bring pairs together. Each candidate's Jaccard
+similarity is then computed from the whole sets: no pair is missed and none
+is estimated.
 """
 
 from __future__ import annotations
@@ -20,12 +21,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-# Banding for MinHash LSH: a pair with Jaccard similarity s becomes a
-# candidate with probability 1 - (1 - s^ROWS)^BANDS; for s = 0.6 that is
-# above 0.9999.
-BANDS = 40
-ROWS = 3
 MIN_JACCARD = 0.5
 CHUNK = 4096
 
@@ -98,38 +95,41 @@ def country_overlap(facts: DataFrame) -> DataFrame:
 
 
 def similar_owners(facts: DataFrame, owner: str = "main_keyword", min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """Pairs (a < b) of owners whose keyword sets have Jaccard similarity >= ``min_jaccard``."""
+    """Pairs (a < b) of owners whose keyword sets have Jaccard similarity >= ``min_jaccard``.
+
+    With keywords ordered by rarity, similar sets share a keyword among the
+    first ``size - min_jaccard * size + 1`` of each. At their first shared
+    keyword, enough of both sets must be left to reach the similarity.
+    """
     sets = keyword_sets(facts, owner)
-    n_hashes = BANDS * ROWS
-    hashed = sets.select("owner", F.xxhash64("kw").alias("h"))
-    # One min-hash per hash function i: min over the set of hash(i, h).
-    sig = hashed.groupBy("owner").agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(n_hashes)]
-    )
-    bands = sig.select(
+    rarity = sets.groupBy("kw").agg(F.count(F.lit(1)).alias("n_owners"))
+    members = Window.partitionBy("owner")
+    placed = sets.join(rarity, on="kw").select(
         "owner",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]).alias("bucket"))
-                    for b in range(BANDS)
-                ]
-            )
-        ).alias("bb"),
-    ).select("owner", F.col("bb.band").alias("band"), F.col("bb.bucket").alias("bucket"))
-    left = bands.select(F.col("owner").alias("a"), "band", "bucket")
-    right = bands.select(F.col("owner").alias("b"), "band", "bucket")
-    candidates = left.join(right, on=["band", "bucket"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sizes = sets.groupBy("owner").agg(F.count(F.lit(1)).alias("size"))
-    # Exact intersection sizes of candidate pairs only.
-    sa = sets.select(F.col("owner").alias("a"), "kw")
-    sb = sets.select(F.col("owner").alias("b"), "kw")
-    inter = candidates.join(sa, on="a").join(sb, on=["b", "kw"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
-    scored = (
-        inter.join(sizes.select(F.col("owner").alias("a"), F.col("size").alias("size_a")), on="a")
-        .join(sizes.select(F.col("owner").alias("b"), F.col("size").alias("size_b")), on="b")
-        .withColumn("est_jaccard", F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common")))
+        "kw",
+        F.row_number().over(members.orderBy("n_owners", "kw")).alias("place"),
+        F.count(F.lit(1)).over(members).alias("size"),
+    )
+    # The small margin keeps pairs that reach the limit exactly.
+    needed = F.ceil(F.col("size") * F.lit(min_jaccard) - 1e-9)
+    rarest = placed.filter(F.col("place") <= F.col("size") - needed + 1)
+    left, right = (rarest.select("kw", *[F.col(c).alias(f"{c}_{side}") for c in ("owner", "place", "size")]) for side in "ab")
+    reachable = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    least_common = (F.col("size_a") + F.col("size_b")) * F.lit(min_jaccard / (1 + min_jaccard)) - 1e-9
+    candidates = (
+        left.join(right, on="kw")
+        .filter((F.col("owner_a") < F.col("owner_b")) & (reachable >= least_common))
+        .select("owner_a", "owner_b", "size_a", "size_b")
+        .distinct()
+    )
+    sets_a, sets_b = (sets.select(F.col("owner").alias(f"owner_{side}"), "kw") for side in "ab")
+    common = (
+        candidates.join(sets_a, on="owner_a")
+        .join(sets_b, on=["owner_b", "kw"])
+        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        .agg(F.count(F.lit(1)).alias("n_common"))
     )
-    return scored.filter(F.col("est_jaccard") >= min_jaccard).select(
-        F.col("a").alias("keyword_a"), F.col("b").alias("keyword_b"), "est_jaccard"
+    jaccard = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
+    return common.select(F.col("owner_a").alias("keyword_a"), F.col("owner_b").alias("keyword_b"), jaccard.alias("est_jaccard")).filter(
+        F.col("est_jaccard") >= min_jaccard
     )

@@ -140,6 +140,10 @@ def test_similar_owners_find_all_close_pairs(spark):
             rows += [(f"seed{fam}_{member}", k) for k in keep]
     for lone in range(20):
         rows += [(f"lone{lone}", f"x{lone}_{i}") for i in range(10)]
+    # One keyword that all share, sets of one, exact copies, and a pair exactly at the limit (2 of 4).
+    rows += [(owner, "everywhere") for owner in sorted({a for a, _ in rows})]
+    rows += [("single1", "everywhere"), ("single2", "everywhere"), ("single2", "everywhere")]
+    rows += [("edge1", k) for k in "pqr"] + [("edge2", k) for k in "qrs"]
     df = spark.createDataFrame(rows, "main_keyword string, secondary_keyword string")
     sets = defaultdict(set)
     for a, k in rows:
@@ -150,11 +154,7 @@ def test_similar_owners_find_all_close_pairs(spark):
         for b in names[i + 1:]:
             exact[(a, b)] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
     got = {(r.keyword_a, r.keyword_b): r.est_jaccard for r in similarity.similar_owners(df).collect()}
-    for pair, j in exact.items():
-        if j >= 0.6:
-            assert pair in got
-        if pair in got:
-            assert j >= 0.4 and abs(got[pair] - j) <= 0.1
+    assert got == {pair: j for pair, j in exact.items() if j >= similarity.MIN_JACCARD}
 
 
 def test_forecast_beats_naive_on_held_out_month(spark, data_root):
