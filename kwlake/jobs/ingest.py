@@ -96,7 +96,7 @@ def quarantine_bad_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def scan_response_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed row's document name, landing time and parse status:
-    ``ok``, ``malformed`` (not a complete JSON object) or ``out_of_range``."""
+    ``ok``, ``malformed`` (not one complete JSON value) or ``out_of_range``."""
     docs = documents(_responses(spark, base_dir))
     return docs.select("file_name", "landed_at", "status", (F.col("status") != "ok").alias("corrupt"))
 

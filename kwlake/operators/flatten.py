@@ -58,7 +58,8 @@ def document_rows(docs: DataFrame) -> DataFrame:
             F.lit(True).alias("is_reject"),
         )
     )
-    rows = F.when(F.col("status") != "ok", F.concat(facts, marker)).otherwise(facts)
+    # Text after a document makes it malformed, though its beginning can be read.
+    rows = F.when(F.col("status") == "malformed", marker).when(F.col("status") != "ok", F.concat(facts, marker)).otherwise(facts)
     exploded = docs.select(
         "file_name",
         "landed_at",

@@ -9,8 +9,10 @@ Two landing forms yield the same document frame:
 
 The document frame has ``file_name`` (``<fetch_month>/<object_name>``),
 ``landed_at``, the parsed ``doc`` and its ``status``: ``ok``, ``malformed``
-(not one complete JSON object) or ``out_of_range`` (a layout field holding a
-value that is not a 32-bit JSON integer; that field alone becomes null).
+(not one complete JSON value) or ``out_of_range`` (an integer field of the
+layout holding something else than a 32-bit JSON integer; that field alone
+becomes null). Values that do not fit the layout elsewhere, such as a text in
+place of a list, are read as null and the document stays ``ok``.
 """
 
 from __future__ import annotations
@@ -18,12 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwlake.functions.encoding import is_json_object
+from kwlake.functions.encoding import is_json_value
 from kwlake.functions.names import document_path
 from kwlake.schemas import CORRUPT_COLUMN, RESPONSE_SCHEMA
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
+# The layout's integer fields alone: a document that fits these has none out of range.
+INTEGER_FIELDS = (
+    "tasks array<struct<data: struct<location_code: int>, result: array<struct<items: array<struct<keyword_data: struct<keyword_info: "
+    f"struct<monthly_searches: array<struct<year: int, month: int, search_volume: int>>>>>>>>>>, {CORRUPT_COLUMN} string"
+)
+
 
 def parse_body(body: Column) -> Column:
     """Parse a body with the fixed response layout (partial results kept)."""
@@ -32,11 +40,13 @@ def parse_body(body: Column) -> Column:
 
 def document_status(doc: Column, body: Column) -> Column:
     """Classify a parsed document. The typed parse ignores text after the
-    document, so every body is also checked to be complete."""
-    flagged = doc.isNull() | doc[CORRUPT_COLUMN].isNotNull()
+    document, so every body is also checked to be complete. Only documents
+    that do not fit the layout are parsed again, for their integer fields."""
+    fits = doc.isNotNull() & doc[CORRUPT_COLUMN].isNull()
+    integers = F.from_json(body, INTEGER_FIELDS, PARSE_OPTIONS)
     return (
-        F.when(body.isNull() | ~is_json_object(body), F.lit("malformed"))
-        .when(~flagged, F.lit("ok"))
+        F.when(body.isNull() | ~is_json_value(body), F.lit("malformed"))
+        .when(fits | doc["tasks"].isNull() | integers[CORRUPT_COLUMN].isNull(), F.lit("ok"))
         .otherwise(F.lit("out_of_range"))
     )
 
@@ -75,10 +85,10 @@ def documents_from_json_files(raw: DataFrame) -> DataFrame:
         F.concat(fetch_month, F.lit("/"), object_name).alias("file_name"),
         doc.alias("doc"),
     )
-    flagged = F.col(f"doc.{CORRUPT_COLUMN}").isNotNull()
-    status = F.when(~flagged, "ok").when(F.col("doc.tasks").isNull(), "malformed").otherwise("out_of_range")
-    # A flagged file's whole text is in the corrupt-record field: keep it as the raw body.
-    return out.withColumn("status", status).withColumn("body", F.col(f"doc.{CORRUPT_COLUMN}"))
+    # The whole text of a file that does not fit is in the corrupt-record field: keep it as the raw body.
+    body = F.col(f"doc.{CORRUPT_COLUMN}")
+    status = F.when(body.isNull(), "ok").otherwise(document_status(F.col("doc"), body))
+    return out.withColumn("status", status).withColumn("body", body)
 
 
 def read_response_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

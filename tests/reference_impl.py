@@ -128,8 +128,9 @@ def fact_rows(responses: list[dict], dimension: list[dict]) -> list[tuple]:
 
 def document_status(body: str) -> str:
     """ok, malformed or out_of_range, by the fixed-layout rules."""
-    doc = parse(body)
-    if doc is None:
+    try:
+        doc = json.loads(body)
+    except (ValueError, TypeError):
         return "malformed"
 
     def bad(v):

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from kwlake.functions.encoding import is_json_object
 from kwlake.functions.text import capitalize
 from kwlake.operators import lake_analysis, sketches
+from kwlake.operators.flatten import flatten_documents
 from kwlake.operators.intake import month_bounds
 from kwlake.plans.ingest import IngestTargets
 from kwlake.schemas import FACT_SCHEMA, REQUIRED_ITEM_FIELDS
 from kwlake.sinks.lake import append_to_lake
 from kwlake.sinks.topic import fact_messages, publish
+from kwlake.sources.responses import documents
 from kwlake.sources.tables import read_table
 from kwlake.streaming.ingest import start_ingest_stream
 from kwlake.streaming.kv import current_items, start_kv_stream
@@ -83,6 +85,29 @@ def test_text_after_a_document_is_not_part_of_it(spark, text, complete):
     assert spark.range(1).select(is_json_object(F.lit(text))).first()[0] is complete
 
 
+def test_only_integer_fields_can_be_out_of_range(spark):
+    # Made-up documents, some broken on purpose.
+    item = '{"keyword_data": {"keyword": "k", "keyword_info": {"monthly_searches": [{"year": %s, "month": 1, "search_volume": 2}]}}, "related_keywords": %s}'
+    document = '{"tasks": [{"data": {"keyword": "m", "location_code": %s}, "result": [{"items": [' + item + "]}]}]}"
+    bodies = {
+        document % (1, 2025, '["a"]'): "ok",
+        document % (1, 2025, '"a text"'): "ok",
+        document % (1, 2025, '["a"]') + " x": "malformed",
+        document % (1, 2025, '"a text"') + "{}": "malformed",
+        document % ('"1"', 2025, "null"): "out_of_range",
+        document % (1, 99999999999, '"a text"'): "out_of_range",
+        "[1, 2]": "ok",
+        "17": "ok",
+        '{"tasks": null}': "ok",
+        "": "malformed",
+    }
+    landed = spark.createDataFrame([("o", "2025-01", body) for body in bodies], "object_name string, fetch_month string, body string")
+    docs = documents(landed.withColumn("landed_at", F.current_timestamp()))
+    assert {r.body: r.status for r in docs.select("body", "status").collect()} == bodies
+    facts = flatten_documents(docs).filter("related_keywords = '' AND search_volume = 2").count()
+    assert facts == 3
+
+
 def test_rows_with_nulls_have_a_defined_place(spark):
     schema = "location_code int, language_code string, secondary_keyword string, location_name string, year int, month int, search_volume int"
     key = (1, "en", "a", "X")
