@@ -1,11 +1,19 @@
-"""The fact lake: Parquet, one folder per ``location_name``, append-only."""
+"""The fact lake: Parquet, one folder per ``location_name``, append-only.
+
+Inside a country's folder every load has a folder of its own, whether it came
+from a batch append or from a stream's micro-batch. So a retried micro-batch
+can replace its own rows, and all of them are read as one table.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA
+from kwlake.streaming.batches import BATCH_COLUMN
 
 PARTITION_COLUMN = "location_name"
 
@@ -19,9 +27,10 @@ def append_to_lake(facts: DataFrame, lake_path: str) -> None:
     """
     (
         facts.select(*FACT_COLUMNS)
+        .withColumn(BATCH_COLUMN, F.lit(f"load-{uuid.uuid4().hex[:12]}"))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("append")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(PARTITION_COLUMN, BATCH_COLUMN)
         .parquet(lake_path)
     )
 
@@ -32,14 +41,15 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
 
 
 def register_lake(spark: SparkSession, table: str, lake_path: str) -> DataFrame:
-    """Declare the lake as an external partitioned table and discover its partitions."""
+    """Declare the lake as an external partitioned table, discover its partitions and return its facts."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{lake_path}'"
+        f"CREATE TABLE {table} ({cols}, {BATCH_COLUMN} string) USING parquet "
+        f"PARTITIONED BY ({PARTITION_COLUMN}, {BATCH_COLUMN}) LOCATION '{lake_path}'"
     )
     spark.catalog.recoverPartitions(table)
-    return spark.table(table)
+    return spark.table(table).select(*FACT_COLUMNS)
 
 
 def partition_counts(lake: DataFrame) -> DataFrame:

@@ -12,17 +12,16 @@ committed (``cleanSource=archive``), i.e. only after its facts are written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.operators.enrich import clean_dimension
 from kwlake.plans.ingest import IngestTargets, parsed_documents, staged_facts, staged_rejects, write_stage
 from kwlake.sources.responses import JSON_FILE_OPTIONS, documents_from_json_files
-from kwlake.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDED_RESPONSE_SCHEMA, RESPONSE_SCHEMA
+from kwlake.schemas import LANDED_RESPONSE_SCHEMA, RESPONSE_SCHEMA
 from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import PARTITION_COLUMN
 from kwlake.sinks.topic import FACT_TOPIC, fact_messages
-from kwlake.streaming.batches import BATCH_COLUMN, file_source, remove_own_folder, write_batch
+from kwlake.streaming.batches import file_source, path_exists, remove_own_folder, write_batch
 
 
 class IngestBatchWriter:
@@ -30,6 +29,8 @@ class IngestBatchWriter:
 
     The batch is parsed once into ``<stage_root>/batch=<id>``; every output is
     written from there under the batch's own id, replacing an earlier attempt.
+    The stage stays until the next batch starts: a retry writes the same rows
+    into the same country folders, even if the dimension has changed since.
     """
 
     def __init__(
@@ -49,11 +50,15 @@ class IngestBatchWriter:
         self.stage_root = stage_root
         self.topic = topic
         self.console_rows = console_rows
+        self.finished: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.stage_root}/batch={batch_id}"
-        docs = documents_from_json_files(batch) if self.json_files else parsed_documents(batch)
-        write_stage(docs, self.dim, stage)
+        if self.finished not in (None, stage):
+            remove_own_folder(self.spark, self.finished)
+        if not path_exists(self.spark, f"{stage}/_SUCCESS"):
+            docs = documents_from_json_files(batch) if self.json_files else parsed_documents(batch)
+            write_stage(docs, self.dim, stage)
         facts = staged_facts(self.spark, stage)
         if self.console_rows:
             print_facts(facts, self.console_rows)
@@ -61,7 +66,7 @@ class IngestBatchWriter:
         messages = fact_messages(facts)
         write_batch(messages.selectExpr("key", "value", f"'{self.topic}' AS topic"), self.targets.topic, batch_id)
         write_batch(staged_rejects(self.spark, stage), self.targets.rejects_path, batch_id)
-        remove_own_folder(self.spark, stage)
+        self.finished = stage
 
 
 def start_ingest_stream(
@@ -96,11 +101,3 @@ def start_ingest_stream(
     writer = source.writeStream.foreachBatch(batch_writer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-STREAM_LAKE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-
-
-def read_stream_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The stream's lake (``location_name=<x>/batch_id=<n>``) with the 17 fact columns."""
-    return spark.read.schema(STREAM_LAKE_SCHEMA).parquet(lake_path).select(*FACT_COLUMNS)

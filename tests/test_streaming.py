@@ -11,6 +11,7 @@ from kwlake.jobs import ingest, serving
 from kwlake.operators.logs import log_level_counts
 from kwlake.plans.ingest import IngestTargets
 from kwlake.schemas import FACT_COLUMNS, KV_COLUMNS
+from kwlake.sinks.lake import append_to_lake, read_lake, register_lake
 from kwlake.sources.tables import read_table
 from kwlake.streaming import ingest as ingest_stream
 from kwlake.streaming import kv as kv_stream
@@ -50,7 +51,7 @@ def test_stream_ingest_equals_batch_across_restart(spark, sf, root):
         f"{root}/landing",
         lambda: ingest_stream.start_ingest_stream(spark, f"{root}/landing", dim, targets, f"{root}/ckpt", max_files_per_trigger=1),
     )
-    streamed = ingest_stream.read_stream_lake(spark, targets.lake_path)
+    streamed = read_lake(spark, targets.lake_path)
     batch = ingest.ingest_responses(spark, sf)
     assert _bag(streamed) == _bag(batch)
     topic = spark.read.parquet(targets.topic)
@@ -63,14 +64,38 @@ def test_retried_ingest_batch_changes_nothing(spark, sf, root):
     targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
     writer = ingest_stream.IngestBatchWriter(spark, dim, targets, f"{root}/stage")
     writer(responses, 0)
-    first = _bag(ingest_stream.read_stream_lake(spark, targets.lake_path))
+    first = _bag(read_lake(spark, targets.lake_path))
     writer(responses, 0)
-    assert _bag(ingest_stream.read_stream_lake(spark, targets.lake_path)) == first
+    assert _bag(read_lake(spark, targets.lake_path)) == first
     writer(responses, 1)
-    doubled = _bag(ingest_stream.read_stream_lake(spark, targets.lake_path))
+    doubled = _bag(read_lake(spark, targets.lake_path))
     assert doubled == first + first
 
 
+def test_retry_after_a_country_was_renamed_doubles_nothing(spark, sf, root):
+    responses = read_table(spark, sf, "responses").limit(20)
+    dim = read_table(spark, sf, "countries_languages")
+    targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
+    ingest_stream.IngestBatchWriter(spark, dim, targets, f"{root}/stage")(responses, 0)
+    first = _bag(read_lake(spark, targets.lake_path))
+    renamed = dim.withColumn("location_name", F.concat("location_name", F.lit(" (new)")))
+    ingest_stream.IngestBatchWriter(spark, renamed, targets, f"{root}/stage")(responses, 0)
+    assert _bag(read_lake(spark, targets.lake_path)) == first
+
+
+def test_appended_and_streamed_loads_are_one_lake(spark, sf, root):
+    responses = read_table(spark, sf, "responses").limit(20)
+    facts = read_table(spark, sf, "search_facts").limit(500)
+    targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
+    ingest_stream.IngestBatchWriter(spark, read_table(spark, sf, "countries_languages"), targets, f"{root}/stage")(responses, 0)
+    streamed = _bag(read_lake(spark, targets.lake_path))
+    append_to_lake(facts, targets.lake_path)
+    both = streamed + _bag(facts.select(*FACT_COLUMNS))
+    assert _bag(register_lake(spark, "one_lake", targets.lake_path)) == both
+    warehouse.start_warehouse_load(spark, targets.lake_path, f"{root}/warehouse", f"{root}/loaded").awaitTermination()
+    assert _bag(warehouse.read_warehouse(spark, f"{root}/warehouse")) == both
+
+
 def test_kv_stream_equals_latest_per_key(spark, sf, root):
     messages = read_table(spark, sf, "fact_messages")
     early, late = _halves(messages.withColumn("o", F.col("offset")), "o")
@@ -157,7 +182,7 @@ def test_stream_ingest_of_json_file_landing(spark, sf, root):
     ingest_stream.start_ingest_stream(
         spark, f"{root}/landing/*/*.json", dim, targets, f"{root}/ckpt", json_files=True, max_files_per_trigger=5
     ).awaitTermination()
-    streamed = ingest_stream.read_stream_lake(spark, targets.lake_path)
+    streamed = read_lake(spark, targets.lake_path)
     from kwlake.operators.documents import latest_landings
     from kwlake.plans.ingest import facts_of, parsed_documents
 
@@ -186,7 +211,7 @@ def test_processed_documents_are_archived(spark, sf, root):
     # Every landing file is either still in place (its batch may not be cleaned
     # yet) or archived, never lost; and the lake holds every document's facts.
     assert len(archived) + len(remaining) == len({*archived, *remaining})
-    assert _bag(ingest_stream.read_stream_lake(spark, targets.lake_path)) == _bag(ingest.ingest_responses(spark, sf))
+    assert _bag(read_lake(spark, targets.lake_path)) == _bag(ingest.ingest_responses(spark, sf))
 
 
 def test_kv_writer_compaction_keeps_the_table(spark, sf, root):
