@@ -98,16 +98,29 @@ SMALL_COMPONENT_ROWS = 200_000
 
 def _component_solver(damping: float, tol: float):
     """x = 1 + damping * P x over whole components, by sparse numpy rounds to
-    full precision. The rows given hold complete components (nodes and their
-    links), so they can be solved together: components do not interact.
+    full precision. Rows come in order of component, and those of a batch are
+    solved together, as components do not interact; only the last one, which
+    may go on in the next batch, waits. So a task holds a batch and one small
+    component at a time.
 
     Built as a closure so it travels to the Python workers by value.
     """
 
     def solve_partition(batches):
-        frames = list(batches)
-        if frames:
-            yield solve(pd.concat(frames, ignore_index=True))
+        waiting = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            if waiting and batch["component"].iloc[-1] == waiting[0]["component"].iloc[0]:
+                waiting.append(batch)
+                continue
+            rows = pd.concat([*waiting, batch], ignore_index=True)
+            last = rows["component"] == rows["component"].iloc[-1]
+            if not last.all():
+                yield solve(rows[~last])
+            waiting = [rows[last]]
+        if waiting:
+            yield solve(pd.concat(waiting, ignore_index=True))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         is_node = pdf["dst"].isna()
@@ -155,8 +168,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13) -> DataFram
     work = work.join(sizes, on="component")
     small = work.filter(F.col("rows") <= SMALL_COMPONENT_ROWS).drop("rows")
     # Whole components per task: hash-partition by component, then each task
-    # solves all of its components together in one numpy loop.
-    x_small = small.repartition("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
+    # solves its components in turn, a batch of them at a time.
+    x_small = small.repartition("component").sortWithinPartitions("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
     big = work.filter(F.col("rows") > SMALL_COMPONENT_ROWS).drop("rows").checkpoint()
     x_big = _distributed_solve(big, tol)
     x = x_small.unionByName(x_big).checkpoint()

@@ -129,6 +129,18 @@ def test_pagerank_matches_power_iteration(spark, data_root, monkeypatch, small_r
     assert max(abs(got[k] - r[idx[k]]) for k in order) < 1e-7
 
 
+def test_components_may_spread_over_batches(spark, data_root):
+    base = f"{data_root}/odd"
+    whole = {r.keyword: r.rank for r in graph.related_keyword_rank(spark, base).collect()}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        cut = {r.keyword: r.rank for r in graph.related_keyword_rank(spark, base).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert cut == pytest.approx(whole, rel=1e-9)
+
+
 def test_similar_owners_find_all_close_pairs(spark):
     # Made-up keyword sets: families of near-identical sets plus unrelated ones.
     rows = []
