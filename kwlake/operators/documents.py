@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwlake.functions.names import landing_key, processed_key
+from kwlake.operators.joins import bounded_broadcast
 
 
 def document_stats(docs: DataFrame) -> DataFrame:
@@ -40,12 +41,19 @@ def document_stats(docs: DataFrame) -> DataFrame:
 
 def latest_landings(responses: DataFrame) -> DataFrame:
     """One landing per (fetch_month, object_name): the latest ``landed_at`` wins,
-    as an object-store overwrite would. Bodies are carried through a
-    max-by aggregate so each object is reduced map-side before the shuffle."""
-    agg = responses.groupBy("fetch_month", "object_name").agg(
+    as an object-store overwrite would.
+
+    Names landed more than once are found from the narrow columns; only their
+    bodies are shuffled, reduced map-side first. All others pass through.
+    """
+    landed = responses.select("fetch_month", "object_name", "landed_at", "body")
+    names = landed.groupBy("fetch_month", "object_name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = bounded_broadcast(names.select(F.col("fetch_month").alias("month"), F.col("object_name").alias("name")))
+    again = F.col("fetch_month").eqNullSafe(F.col("month")) & F.col("object_name").eqNullSafe(F.col("name"))
+    latest = landed.join(repeated, again, "left_semi").groupBy("fetch_month", "object_name").agg(
         F.max_by(F.struct("landed_at", "body"), F.struct("landed_at", F.xxhash64("body"))).alias("w")
     )
-    return agg.select("fetch_month", "object_name", F.col("w.landed_at").alias("landed_at"), F.col("w.body").alias("body"))
+    return landed.join(repeated, again, "left_anti").unionByName(latest.select("fetch_month", "object_name", "w.landed_at", "w.body"))
 
 
 def archive_plan(responses: DataFrame, bucket: str) -> DataFrame:
