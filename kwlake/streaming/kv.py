@@ -2,11 +2,9 @@
 
 Each micro-batch decodes and validates its messages once into a staging
 table, appends the rejects (with their position) to the reject table, and
-upserts the newest accepted message per key into the bucketed, versioned item
-table: only the buckets its keys fall in are rewritten, as a new version.
-Versions are never overwritten while being read; a rerun batch rebuilds its
-own version from the same previous ones, so restarts and retries give the
-same final table.
+appends the newest accepted message per key to the item table. However large
+that table is, a batch writes only its own items. A rerun batch replaces its
+own rows alone, so restarts and retries give the same final table.
 """
 
 from __future__ import annotations
@@ -20,12 +18,11 @@ from kwlake.operators.serving import (
     POSITION,
     decode_messages,
     latest_per_key,
-    merge_ordered_snapshot,
     validate_messages,
 )
 from kwlake.schemas import KV_COLUMNS
 from kwlake.session import apply_job_conf
-from kwlake.sinks.snapshots import BucketedSnapshot
+from kwlake.sinks.item_log import ItemLog
 from kwlake.streaming.batches import file_source, remove_own_folder, write_batch
 
 MESSAGE_TABLE_SCHEMA = (
@@ -34,30 +31,25 @@ MESSAGE_TABLE_SCHEMA = (
 
 
 class KvBatchWriter:
-    """Per micro-batch: stage, reject, upsert touched buckets; every
-    ``compact_every`` batches a full version bounds how far readers look back."""
+    """Per micro-batch: stage, reject, append the newest items; every
+    ``compact_every`` batches a compaction bounds how much readers reduce."""
 
-    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str, n_buckets: int = 64, compact_every: int = 32):
+    def __init__(self, spark: SparkSession, kv_root: str, rejects_path: str, compact_every: int = 32):
         self.spark = spark
         self.kv_root = kv_root
         self.rejects_path = rejects_path
-        self.snapshot = BucketedSnapshot(spark, kv_root, "CK", n_buckets)
+        self.items = ItemLog(spark, kv_root)
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.kv_root}/_stage/batch={batch_id}"
-        validate_messages(decode_messages(batch)).write.mode("overwrite").parquet(f"{stage}/checked")
-        checked = self.spark.read.parquet(f"{stage}/checked")
+        validate_messages(decode_messages(batch)).write.mode("overwrite").parquet(stage)
+        checked = self.spark.read.parquet(stage)
         rejects = checked.filter(F.col("status") != "ok").select(*POSITION, "timestamp", "status", "missing")
         write_batch(rejects, self.rejects_path, batch_id)
-        latest_per_key(checked).write.mode("overwrite").parquet(f"{stage}/winners")
-        winners = self.spark.read.parquet(f"{stage}/winners")
-        # Batch n writes version 2n + 2; a compaction after it writes 2n + 3,
-        # so versions keep the order of the batches that made them.
-        version = 2 * batch_id + 2
-        self.snapshot.upsert(winners, merge_ordered_snapshot, ORDERED_KV_COLUMNS, version=version)
+        self.items.append(latest_per_key(checked).select(*ORDERED_KV_COLUMNS), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            self.snapshot.compact(ORDERED_KV_COLUMNS, version=version + 1)
+            self.items.compact(batch_id)
         remove_own_folder(self.spark, stage)
 
 
@@ -69,7 +61,7 @@ def start_kv_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream the topic (a message table folder, or Kafka options) into the item snapshots."""
+    """Stream the topic (a message table folder, or Kafka options) into the item table."""
     if isinstance(topic_path, dict):
         apply_job_conf(spark)
         source = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **topic_path}).load()
@@ -82,8 +74,8 @@ def start_kv_stream(
 
 
 def current_items(spark: SparkSession, kv_root: str) -> DataFrame:
-    """The item table: per bucket, the newest complete snapshot version."""
-    items = BucketedSnapshot(spark, kv_root).read(KV_COLUMNS)
+    """The item table: one row per key."""
+    items = ItemLog(spark, kv_root).read()
     if items is None:
-        raise FileNotFoundError(f"no snapshot under {kv_root}")
+        raise FileNotFoundError(f"no items under {kv_root}")
     return items.select(*KV_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwlake.schemas import LOG_EVENT_SCHEMA
-from kwlake.streaming.batches import child_names, file_source, path_exists
+from kwlake.streaming.batches import child_names, file_source, path_exists, remove_own_folder
 
 
 def hourly_level_counts(events: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ class LogCountWriter:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = hourly_level_counts(batch)
@@ -55,7 +56,13 @@ class LogCountWriter:
         if previous is not None:
             counts = counts.unionByName(self.spark.read.parquet(previous))
             counts = counts.groupBy("window_start", "level").agg(F.sum("n").alias("n"))
-        counts.write.mode("overwrite").parquet(_version(self.root, batch_id))
+        path = _version(self.root, batch_id)
+        counts.write.mode("overwrite").parquet(path)
+        # Of this run's versions two stay: the newest, and the one before for its readers.
+        self.written = [*(p for p in self.written if p != path), path]
+        for old in self.written[:-2]:
+            remove_own_folder(self.spark, old)
+        self.written = self.written[-2:]
 
 
 def start_log_count_stream(

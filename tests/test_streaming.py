@@ -1,6 +1,7 @@
 """Streaming jobs: stream equals batch across a stop and restart, and a
 retried micro-batch leaves its output unchanged."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -165,8 +166,6 @@ def test_warehouse_load_mirrors_lake_once(spark, sf, root):
 
 def test_stream_ingest_of_json_file_landing(spark, sf, root):
     """The one-file-per-response landing streams to the same facts as the table landing."""
-    import os
-
     rows = read_table(spark, sf, "responses").orderBy(F.col("landed_at").desc()).collect()
     seen = set()
     for r in rows:
@@ -217,13 +216,26 @@ def test_processed_documents_are_archived(spark, sf, root):
 def test_kv_writer_compaction_keeps_the_table(spark, sf, root):
     messages = read_table(spark, sf, "fact_messages")
     parts = messages.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
-    writer = kv_stream.KvBatchWriter(spark, f"{root}/kv", f"{root}/rejects", n_buckets=8, compact_every=2)
+    writer = kv_stream.KvBatchWriter(spark, f"{root}/kv", f"{root}/rejects", compact_every=2)
     for batch_id, part in enumerate(parts):
         writer(part, batch_id)
     writer(parts[3], 3)  # a retried batch changes nothing
     got = kv_stream.current_items(spark, f"{root}/kv")
     batch = serving.latest_fact_per_key(spark, sf).select(*KV_COLUMNS)
     assert _bag(got) == _bag(batch)
+    # What the first compaction replaced is gone; what the second did stays for its readers.
+    assert sorted(os.listdir(f"{root}/kv/changes")) == ["batch=2", "batch=3"]
+    assert sorted(os.listdir(f"{root}/kv/compacted")) == ["upto=1", "upto=3"]
+
+
+def test_a_small_batch_writes_only_its_own_items(spark, sf, root):
+    messages = read_table(spark, sf, "fact_messages")
+    writer = kv_stream.KvBatchWriter(spark, f"{root}/kv", f"{root}/rejects")
+    writer(messages, 0)
+    few = messages.orderBy(F.col("timestamp").desc()).limit(5)
+    writer(few, 1)
+    assert spark.read.parquet(f"{root}/kv/changes/batch=1").count() <= 5
+    assert _bag(kv_stream.current_items(spark, f"{root}/kv")) == _bag(serving.latest_fact_per_key(spark, sf).select(*KV_COLUMNS))
 
 
 def test_log_count_writer_retry_and_late_records(spark, sf, root):
