@@ -22,6 +22,7 @@ from kwlake.operators.flatten import flatten_documents
 from kwlake.operators.lake_analysis import current_facts
 from kwlake.plans.ingest import IngestTargets, ingest_batch, parsed_documents, rejects_of
 from kwlake.session import fresh_folder
+from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import append_to_lake, partition_counts, read_lake, register_lake
 from kwlake.sinks.topic import fact_messages, publish
 from kwlake.sources.responses import documents
@@ -170,6 +171,15 @@ def lake_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select("CK", "file_name", "search_volume", "location_name", fact_json().alias("value"))
 
 
+@job
+def print_first_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Print the first twenty facts, in order of their columns from CK on, and return them."""
+    columns = ["CK", "file_name", "secondary_keyword", "year", "month", "search_volume", "location_name"]
+    first = _facts(spark, base_dir).select(*columns).orderBy(*columns).limit(20)
+    print_facts(first)
+    return first
+
+
 @job
 def adhoc_lake_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Free-form SQL over the registered lake; here the question of the month:
@@ -214,6 +224,11 @@ SELECT file_name, regexp_extract(file_name, '[^/]*$') AS base_name, count(*) AS
 FROM search_facts GROUP BY file_name
 """
 
+PRINT_FIRST_FACTS_SQL = """
+SELECT CK, file_name, secondary_keyword, year, month, search_volume, location_name
+FROM search_facts ORDER BY ALL ASC NULLS FIRST LIMIT 20
+"""
+
 PARTITION_COUNTS_SQL = """
 SELECT location_name, count(*) AS n_rows, CAST(sum(search_volume) AS BIGINT) AS total_volume
 FROM search_facts GROUP BY ALL

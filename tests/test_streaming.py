@@ -164,6 +164,14 @@ def test_warehouse_load_mirrors_lake_once(spark, sf, root):
     assert _bag(warehouse.read_warehouse(spark, f"{root}/wh")) == _bag(facts)
 
 
+def test_relational_rows_of_failed_and_repeated_attempts_count_once(spark, sf):
+    facts = read_table(spark, sf, "search_facts").select(*FACT_COLUMNS).limit(30).cache()
+    attempt = lambda rows, batch_id, name: rows.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(name))
+    stored = attempt(facts.limit(7), 0, "a").union(attempt(facts, 0, "b")).union(attempt(facts, 0, "c")).union(attempt(facts, 1, "d"))
+    loads = spark.createDataFrame([(0, "b"), (0, "c"), (1, "d")], "batch_id int, attempt string")
+    assert _bag(warehouse.loaded_once(stored, loads)) == _bag(facts) + _bag(facts)
+
+
 def test_stream_ingest_of_json_file_landing(spark, sf, root):
     """The one-file-per-response landing streams to the same facts as the table landing."""
     rows = read_table(spark, sf, "responses").orderBy(F.col("landed_at").desc()).collect()

@@ -1,5 +1,8 @@
 """Ingestion, message, log and notice jobs against reference SQL on DuckDB."""
 
+import subprocess
+import sys
+
 import pytest
 
 from kwlake.jobs import ingest, logs, notifications, serving
@@ -9,6 +12,7 @@ CASES = [
     (ingest.clean_locale_dimension, ingest.CLEAN_LOCALE_DIMENSION_SQL),
     (ingest.written_partitions, ingest.WRITTEN_PARTITIONS_SQL),
     (ingest.processed_files, ingest.PROCESSED_FILES_SQL),
+    (ingest.print_first_facts, ingest.PRINT_FIRST_FACTS_SQL),
     (ingest.register_fact_lake, ingest.PARTITION_COUNTS_SQL),
     (ingest.archive_processed_files, ingest.ARCHIVE_PROCESSED_FILES_SQL),
     (ingest.land_raw_responses, ingest.LAND_RAW_RESPONSES_SQL),
@@ -30,3 +34,15 @@ CASES = [
 def test_table_query_matches_sql(spark, data_root, job, sql, scale):
     base = f"{data_root}/{scale}"
     assert_matches(job(spark, base), sql, base)
+
+
+def test_facts_are_printed_on_the_console(data_root):
+    # Spark's JVM prints to the output that it was started with: a process of its own shows it.
+    script = f"""
+from kwlake.jobs.ingest import print_first_facts
+from kwlake.session import build_session
+print("returned", print_first_facts(build_session("local[2]"), "{data_root}/sf0.001").first().CK)
+"""
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True).stdout
+    printed, key = out.split("returned ")
+    assert key.strip() in printed
