@@ -26,6 +26,8 @@ DAMPING = 0.85
 # plan refers to the previous round twice, so plans double per uncut round:
 # cutting often keeps planning cheap.
 CHECKPOINT_EVERY = 4
+# Parts into which the rows of one component label are dealt.
+LABEL_PARTS = 16
 
 
 def _materialize(df: DataFrame, round_no: int) -> DataFrame:
@@ -75,9 +77,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool =
         merged = own.unionByName(offered).groupBy("node").agg(
             F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
         )
+        # A large component's label stands in very many rows. Labels that move on
+        # are found once each, and rows meet them in LABEL_PARTS parts per label.
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = merged.join(hop, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"), "old"
+        moves = merged.select("label").distinct().join(hop, on="label").filter("label2 < label")
+        moves = moves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))))
+        part = F.pmod(F.xxhash64("node"), F.lit(LABEL_PARTS)).cast("int")
+        jumped = merged.withColumn("part", part).join(moves, on=["label", "part"], how="left").select(
+            "node", F.coalesce("label2", "label").alias("label"), "old"
         )
         # Stored every round: a plan over several rounds would double with each.
         jumped = jumped.checkpoint()
