@@ -51,9 +51,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 @text_job
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The words the training mix takes of each document, sources weighed 5, 2, 1."""
-    sizes = docs.select("doc_id", "source", source_mixing.word_count("text").alias("size"))
-    return source_mixing.mix_sources(stored(sizes, "document-sizes"))
+    """The documents of the training mix, sources weighed 5, 2, 1, and how many words it takes of each.
+
+    Documents of which it takes none are left out. ``taken`` is above ``size``
+    for documents that the mix repeats, and below it where a source's budget ends.
+    """
+    sized = docs.select("doc_id", "source", source_mixing.word_count("text").alias("size"), F.struct(*docs.columns).alias("document"))
+    mixed = source_mixing.mix_sources(stored(sized, "sized-documents")).filter("taken > 0")
+    return mixed.select("document.*", *[F.col(name).alias(unused_name(docs, name)) for name in ("size", "source_size", "target", "taken")])
 
 
 STAGES = [

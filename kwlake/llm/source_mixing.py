@@ -56,12 +56,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
 
     ``documents`` has doc_id, source and size (words). Sources are ordered by
     name, null last, and get ``weights`` in turn. Returns doc_id, source,
-    size, source_size, target and taken. A source gives its whole documents
+    size, source_size, target and taken, then ``document`` if there is such a
+    column: it may hold whatever else belongs to the row. A source gives its whole documents
     as often as its target allows, then documents in random order up to the
     exact budget, so one document per source may be taken in part. Equal rows
     are interchangeable; the result depends on the rows and the seed alone.
     """
-    keyed = documents.select("doc_id", "source", "size").withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
+    carried = [name for name in documents.columns if name == "document"]
+    keyed = documents.select("doc_id", "source", "size", *carried).withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
     keyed = keyed.withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, most_repeats)
@@ -81,8 +83,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     rows = keyed.join(cut, F.col("source").eqNullSafe(F.col("budget_source")))
     at_end = F.col("range").eqNullSafe(F.col("end_range"))
     inside = F.when(F.col("end_range").isNull() | (F.col("range") < F.col("end_range")), F.col("size")).otherwise(0)
-    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *map(F.xxhash64, carried)).rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("left") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
     partly = F.greatest(F.lit(0), F.least(F.col("size"), room))
-    result = lambda extra: ("doc_id", "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken"))
+    result = lambda extra: ("doc_id", "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken"), *carried)
     return rows.filter(~at_end).select(*result(inside)).unionByName(rows.filter(at_end).select(*result(partly)))

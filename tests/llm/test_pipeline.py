@@ -14,7 +14,7 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     rows = [(i, prose(120), "en", f"s{i % 4}", i) for i in range(60)]
     rows += [(100, rows[3][1], "en", "s0", 0), (101, "too short", "en", "s1", 0), (102, f"{prose(60)} {leak} {prose(20)}", "en", None, 0)]
     # A made-up address.
-    rows += [(103, f"{prose(80)} write to jo.doe@mail.example.com {prose(30)}", "en", "s2", 0), (104, None, None, None, None), (None, prose(90), "en", "s3", 0)]
+    rows += [(103, f"{prose(80)} write to jo.doe@mail.example.com {prose(30)}", "en", "s0", 0), (104, None, None, None, None), (None, prose(90), "en", "s3", 0)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).withColumn("judged", F.lit(7)).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -36,5 +36,21 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     assert docs.filter("judged != 7").count() == 0
 
     mixed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {row.doc_id for row in mixed.collect()} == kept["personal data"]
-    assert mixed.agg(F.sum("taken")).first()[0] > 0
+    assert mixed.columns == [*start.columns, "size", "source_size", "target", "taken"]
+    texts = {(row.doc_id, row.text, row.lang) for row in docs.collect()}
+    taken = {(row.doc_id, row.text, row.lang) for row in mixed.collect()}
+    assert taken <= texts and (103, masked.text, "en") in taken
+    assert mixed.filter("taken = 0").count() == 0
+
+
+def test_mix_keeps_the_documents_it_takes(spark):
+    # The sources' targets are below, at and above their sizes; ids are missing and repeated.
+    rows = [(i if i % 7 else None, f"a{i} b c d", "en", "s0" if i < 20 else "s1", i) for i in range(400)]
+    rows += [(1, "another text with this id", "de", "s0", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long")
+    found = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert 0 < len(found) < len(rows)
+    assert {tuple(row[:5]) for row in found} <= set(rows) and len({row.text for row in found}) == len(found)
+    assert all(row.taken > 0 and row.size_ == len(row.text.split()) for row in found)
+    targets = {row.source: row.target for row in found}
+    assert {source: sum(row.taken for row in found if row.source == source) for source in targets} == {s: round(t) for s, t in targets.items()}
