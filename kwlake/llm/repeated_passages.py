@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwlake.llm.storage import stored
@@ -85,7 +85,7 @@ def _nearby_passages(length: int, depth: int):
 
 
 def _join_places(length: int):
-    """Overlapping passages of a document, given by their sorted starts, as longer ones."""
+    """Overlapping passages of a document, given by their starts, as longer ones."""
 
     def join(starts: pa.Array) -> pa.Array:
         joined = []
@@ -102,10 +102,12 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS)
     """Every stretch of a document that other documents also have, in passages of at least ``passage_words`` words.
 
     ``documents`` has doc_id and text. Returns doc_id, start_word and end_word
-    (words between white space, from 0, end excluded), n_words and also_in,
-    the id of another document that shares a passage with this one. Rows
-    equal in id and text count as one document; documents without an id take
-    part, and stand in also_in only as null. Null and short texts have none.
+    (words between white space, from 0, end excluded), n_words, also_in, the
+    id of another document that has a passage of this stretch, and partners,
+    the ids of such documents: for every passage one, which is the same for
+    all others that have it. Rows equal in id and text count as one document;
+    documents without an id take part, and stand in also_in and partners only
+    as null. Null and short texts have none.
     """
     depth = passage_words - SPACING + 1
     if depth < SELECTING_WORDS:
@@ -118,10 +120,22 @@ def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS)
     passages = stored(near.mapInArrow(_nearby_passages(passage_words, depth), "beginning long, owner long, place int"), "passages")
     shared = passages.join(stored(shared_beginnings(passages), "shared-passages"), "beginning")
     other = F.when(F.col("owner") == F.col("least"), F.col("most")).otherwise(F.col("least"))
-    stretches = (
-        shared.groupBy("owner").agg(F.collect_set("place").alias("places"), F.min(other).alias("other"))
-        .select("owner", "other", F.explode(_join_places(passage_words)("places")).alias("stretch"))
+    # Passages are joined for each pair of documents first, then over all partners of a document.
+    pairs = (
+        shared.groupBy("owner", other.alias("other")).agg(F.collect_set("place").alias("places"))
+        .select("owner", "other", F.explode(_join_places(passage_words)("places")).alias("part")).select("owner", "other", "part.*")
     )
+    in_order = Window.partitionBy("owner").orderBy("start_word", "end_word", "other")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = pairs.withColumn("begins", F.when(F.col("start_word") <= reached, 0).otherwise(1))
+    parts = begins.withColumn("stretch", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     names = texts.select("owner", "doc_id").distinct()
-    named = stretches.join(names, "owner").join(names.select(F.col("owner").alias("other"), F.col("doc_id").alias("also_in")), "other")
-    return named.select("doc_id", "stretch.start_word", "stretch.end_word", (F.col("stretch.end_word") - F.col("stretch.start_word")).alias("n_words"), "also_in")
+    stretches = (
+        parts.join(names.select(F.col("owner").alias("other"), F.struct("doc_id").alias("partner")), "other")
+        .groupBy("owner", "stretch")
+        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min(F.struct("other", "partner")).alias("first"), F.collect_set("partner").alias("partners"))
+    )
+    n_words = (F.col("end_word") - F.col("start_word")).alias("n_words")
+    return stretches.join(names, "owner").select(
+        "doc_id", "start_word", "end_word", n_words, F.col("first.partner.doc_id").alias("also_in"), F.col("partners.doc_id").alias("partners")
+    )

@@ -44,6 +44,23 @@ def test_passages_match_brute_force(spark):
     assert sorted((row.doc_id, row.start_word, row.end_word) for row in found) == plain_passages(texts)
     assert all(row.also_in != row.doc_id and row.n_words == row.end_word - row.start_word >= 50 for row in found)
 
+    # Each shared passage of a stretch is in one of its partners, and every partner has one of its passages.
+    windows = {name: {tuple(words[at : at + 50]) for at in range(len(words) - 49)} for name, words in ((name, text.split(" ")) for name, text in texts.items())}
+    for row in found:
+        words = texts[row.doc_id].split(" ")[row.start_word : row.end_word]
+        inside = {tuple(words[at : at + 50]) for at in range(len(words) - 49)}
+        elsewhere = set().union(*(held for name, held in windows.items() if name != row.doc_id))
+        assert row.also_in in row.partners and row.doc_id not in row.partners
+        assert inside & elsewhere <= set().union(*(windows[partner] for partner in row.partners))
+        assert all(inside & windows[partner] for partner in row.partners)
+
+
+def test_each_stretch_names_its_own_partner(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, f"{first} between {second}"), (2, f"{first} x"), (3, f"y {second}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.start_word, row.also_in, row.partners) for row in found) == [(1, 0, 2, [2]), (1, 61, 3, [3]), (2, 0, 1, [1]), (3, 1, 1, [1])]
+
 
 def test_documents_without_ids_and_empty_tables(spark, documents):
     text = " ".join(f"x{i}" for i in range(60))
