@@ -8,23 +8,19 @@ models have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kwlake.llm.sampling import sample_rows
 from kwlake.llm.storage import stored
 from kwlake.llm.words import mix, pieces
 
 ORDER = 5
-# Slots of a model's tables; contexts that share a slot share their counts.
-TABLE_BITS = 18
-# Labelled URLs of each kind that the models learn from, at most.
-SAMPLE_URLS = 20_000
 # One in this many labelled URLs sets the limit instead.
 CALIBRATION_SHARE = 4
 
@@ -91,42 +87,61 @@ def _contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[
     return size, owner, chars, contexts
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 def _with_next(context: np.ndarray, chars: np.ndarray) -> np.ndarray:
     return mix(context ^ (chars + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each character follows each context, per kind of URL; characters are given by a hash with their context."""
+    for batch in batches:
+        accepted = batch.column("accepted")
+        for kind in (True, False):
+            _, _, chars, contexts = _contexts(batch.column("spelling").filter(pc.equal(accepted, kind)))
+            for context in contexts:
+                context = mix(context)
+                pair, first, count = np.unique(_with_next(context, chars), return_index=True, return_counts=True)
+                columns = [pa.array(np.full(len(pair), kind)), pa.array(context[first].view(np.int64)), pa.array(pair.view(np.int64)), pa.array(count.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["accepted", "context", "pair", "n"])
+
+
+class CountTable:
+    """Numbers by 64-bit hash; 0 for hashes that are not in it."""
+
+    def __init__(self, hashes: pa.ChunkedArray, *columns: pa.ChunkedArray):
+        hashes = hashes.to_numpy()
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.columns = [column.to_numpy()[order] for column in columns]
+
+    def __call__(self, hashes: np.ndarray) -> list[np.ndarray]:
+        wanted = hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return [np.where(self.hashes[at] == wanted, column[at], 0) for column in self.columns]
+
+
 class CharacterModel:
     """Counts of characters after contexts of up to ``ORDER`` characters.
 
     Each order's estimate is smoothed with the next shorter one, the more so
-    the more different characters followed the context (Witten-Bell).
+    the more different characters followed the context (Witten-Bell). The
+    tables have a row for every context, and for every character after it, of
+    all URLs counted; tasks get them whole.
     """
 
-    def __init__(self, urls: pa.Array):
-        _, _, chars, contexts = _contexts(urls)
-        size = 1 << TABLE_BITS
-        self.seen, self.kinds, self.next = (np.zeros(size, dtype=np.float32) for _ in range(3))
-        for context in contexts:
-            context = mix(context)
-            pair = _with_next(context, chars)
-            self.seen += np.bincount(_slots(context), minlength=size)
-            self.next += np.bincount(_slots(pair), minlength=size)
-            _, first = np.unique(pair, return_index=True)
-            self.kinds += np.bincount(_slots(context[first]), minlength=size)
+    def __init__(self, counts: DataFrame):
+        contexts = counts.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds")).toArrow()
+        pairs = counts.select("pair", "n").toArrow()
+        self.contexts = CountTable(contexts["context"], contexts["seen"], contexts["kinds"])
+        self.next = CountTable(pairs["pair"], pairs["n"])
 
     def likelihood(self, chars: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
         """Natural logarithm of each character's probability."""
         chance = np.full(len(chars), 1 / 256)
         for context in contexts:
             context = mix(context)
-            slot = _slots(context)
-            kinds = self.kinds[slot]
-            total = self.seen[slot] + kinds
-            follows = np.minimum(self.next[_slots(_with_next(context, chars))], self.seen[slot])
+            seen, kinds = self.contexts(context)
+            (follows,) = self.next(_with_next(context, chars))
+            total = seen + kinds
             chance = np.where(total > 0, (follows + kinds * chance) / np.maximum(total, 1), chance)
         return np.log(chance)
 
@@ -146,32 +161,36 @@ class UrlJudge:
         return np.bincount(owner, weights=each, minlength=len(size)) / (size + 1)
 
 
-def best_limit(accepted: np.ndarray, rejected: np.ndarray) -> float:
-    """The limit with the fewest errors, each kind weighed by its share; the middle of the gap it lies in."""
-    scores = np.sort(np.concatenate([accepted, rejected]))
-    limits = np.r_[scores[0] - 1, (scores[1:] + scores[:-1]) / 2]
-    lost = np.searchsorted(np.sort(accepted), limits) / max(len(accepted), 1)
-    let_in = 1 - np.searchsorted(np.sort(rejected), limits) / max(len(rejected), 1)
-    return float(limits[np.argmin(lost + let_in)])
+def best_limit(scores: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> float:
+    """The limit with the fewest errors, each kind weighed by its share; the middle of the gap it lies in.
 
-
-def learn_judge(labelled: DataFrame, sample: int = SAMPLE_URLS) -> UrlJudge | None:
-    """Fit on (spelling, accepted) rows; at most ``sample`` distinct URLs of each kind, chosen by hash.
-
-    None if either kind is missing.
+    Given are different scores in order, and how many URLs of each kind have them.
     """
-    distinct = stored(labelled.filter("spelling is not null").distinct(), "labelled-urls")
-    kinds = []
-    for accepted in (True, False):
-        part = sample_rows(distinct.filter(F.col("accepted") == accepted).select("spelling"), sample)
-        urls = part.toPandas()["spelling"].to_numpy()
-        if len(urls) < 2:
-            return None
-        tests = np.arange(len(urls)) % CALIBRATION_SHARE == 1
-        kinds.append((pa.array(urls[~tests], pa.string()), pa.array(urls[tests], pa.string())))
-    (good, good_tests), (bad, bad_tests) = kinds
-    judge = UrlJudge(CharacterModel(good), CharacterModel(bad))
-    return UrlJudge(judge.accepted, judge.rejected, best_limit(judge.differences(good_tests), judge.differences(bad_tests)))
+    limits = np.r_[scores[0] - 1, (scores[1:] + scores[:-1]) / 2]
+    below = lambda count: np.r_[0, np.cumsum(count)[:-1]] / max(count.sum(), 1)
+    return float(limits[np.argmin(below(accepted) + 1 - below(rejected))])
+
+
+def learn_judge(labelled: DataFrame) -> UrlJudge | None:
+    """Fit on all distinct (spelling, accepted) rows. None if either kind has fewer than two."""
+    held_out = F.pmod(F.xxhash64("spelling"), F.lit(CALIBRATION_SHARE)) == 1
+    distinct = stored(labelled.filter("spelling is not null and accepted is not null").select("spelling", "accepted").distinct().withColumn("held_out", held_out), "labelled-urls")
+    sizes = {(row.accepted, row.held_out): row["count"] for row in distinct.groupBy("accepted", "held_out").count().collect()}
+    if any(sizes.get((kind, True), 0) + sizes.get((kind, False), 0) < 2 for kind in (True, False)):
+        return None
+    # Where a few URLs leave one part without a kind, all of them are in both parts.
+    learned, tests = (distinct.filter(~F.col("held_out")), distinct.filter("held_out")) if len(sizes) == 4 else (distinct, distinct)
+    counted = learned.select("spelling", "accepted").mapInArrow(_count_characters, "accepted boolean, context long, pair long, n long")
+    counts = stored(counted.groupBy("accepted", "context", "pair").agg(F.sum("n").alias("n")), "character-counts")
+    judge = UrlJudge(CharacterModel(counts.filter("accepted")), CharacterModel(counts.filter("not accepted")))
+
+    def differences(urls: pa.Array) -> pa.Array:
+        return pa.array(judge.differences(urls), pa.float64())
+
+    # Scores are rounded, so that their number does not grow with the URLs.
+    score = F.round(F.arrow_udf(differences, "double")("spelling"), 4).alias("score")
+    found = tests.select("accepted", score).groupBy("score").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).toPandas().sort_values("score")
+    return UrlJudge(judge.accepted, judge.rejected, best_limit(*(found[name].to_numpy() for name in ("score", "good", "bad"))))
 
 
 def label_by_host_terms(spelling: Column, terms: Sequence[str] = UNWANTED_HOST_TERMS) -> Column:

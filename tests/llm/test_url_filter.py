@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kwlake.llm.jobs import URL_RULES
-from kwlake.llm.url_filter import host_and_path, judge_urls
+from kwlake.llm.url_filter import host_and_path, judge_urls, learn_judge
 
 CASES = [
     ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -48,3 +48,14 @@ def test_models_tell_unseen_urls_apart(spark, seed):
 def test_host_ends_at_the_first_of_its_ends(spark):
     host, path = host_and_path(F.lit("a://b#c/d?e"))
     assert tuple(spark.range(1).select(host, path).first()) == ("b", "")
+
+
+def test_models_count_every_url_that_does_not_set_the_limit(spark):
+    spelling = F.format_string("h%05d.example.com/", F.col("id"))
+    labelled = spark.range(40_000).select(spelling.alias("spelling"), (F.col("id") % 2 == 0).alias("accepted"))
+    labelled = labelled.union(spark.range(40_000, 80_000).select(spelling, F.lit(True)))
+    judge = learn_judge(labelled.union(labelled))
+    learned = labelled.filter("pmod(xxhash64(spelling), 4) != 1").groupBy("accepted").count().collect()
+    characters = len("h00000.example.com/") + 1
+    seen = {kind: int(model.contexts.columns[0].max()) for kind, model in ((True, judge.accepted), (False, judge.rejected))}
+    assert seen == {row.accepted: row["count"] * characters for row in learned}
