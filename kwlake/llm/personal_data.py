@@ -2,9 +2,9 @@
 
 Fixed patterns find the plain forms. A character tagger, trained on labelled
 spans, adds spellings that the patterns miss, such as phone numbers without a
-country code or addresses with spaces. It reads overlapping windows around
-every digit and @ of a text (no span is without one) and each character's tag
-comes from the window that has it in its middle.
+country code or addresses with spaces or "(at)". It reads overlapping windows
+around every digit, @, (at) and [at] of a text (no span is without one) and each
+character's tag comes from the window that has it in its middle.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]")
+_SPELLED_AT = re.compile(r"\[at\]|\(at\)", re.IGNORECASE)
+_SPELLED_DOMAIN = re.compile(r"(?:\[at\]|\(at\))\s?[\w-]+(?:\.[\w-]+)+", re.IGNORECASE)
+_SPELLED_LOCAL_PART = re.compile(r"[\w.%+-]\Z")
+# Windows read on each side of a sign; no fixed pattern of the plain forms holds addresses with a spelled @, and they can be long.
+NEAR, NEAR_SPELLED_AT = 1, 4
 
 Span = tuple[str, int, int]
 
@@ -60,6 +65,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, (end := domain.end())
 
 
+def spelled_addresses(text: str) -> Iterator[Span]:
+    """Addresses with (at) or [at] for their @, with or without a space around it."""
+    end = 0
+    for domain in _SPELLED_DOMAIN.finditer(text):
+        stop = domain.start()
+        if stop > end and text[stop - 1].isspace():
+            stop -= 1
+        start = stop
+        while start > end and _SPELLED_LOCAL_PART.match(text[start - 1]):
+            start -= 1
+        if start < stop:
+            yield "email", start, (end := domain.end())
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The spans of the plain forms, by kind, then place."""
     if not _SIGNS.search(text):
@@ -75,7 +94,7 @@ def _plausible(kind: str, text: str) -> bool:
     """Whether a span that the tagger found can be what it is taken for."""
     digits = _digits(text)
     if kind == "email":
-        return re.fullmatch(r"[\w.%+-]+\s?(@|\[at\]|\(at\))\s?[\w-]+(\s?\.\s?[\w-]+)+", text) is not None
+        return re.fullmatch(r"[\w.%+-]+\s?(@|\[at\]|\(at\))\s?[\w-]+(\s?\.\s?[\w-]+)+", text, re.IGNORECASE) is not None
     if kind == "ip":
         parts = re.split(r"[^0-9]+", text)
         return len(parts) == 4 and all(part and int(part[:4]) <= 255 for part in parts)
@@ -112,7 +131,7 @@ def _example_value(random: np.random.Generator) -> tuple[str | None, str]:
     kind = pick(*KINDS, None, None)
     if kind == "email":
         name = pick(word(), f"{word()}.{word()}", f"{word()}{n(1, 99)}", f"{word()}.{n(1, 99)}")
-        return kind, f"{name}{pick('@', '@', ' @ ')}{pick('', 'mail.', n(1, 9) + '.')}{word()}.{pick('com', 'org', 'net', 'de')}"
+        return kind, f"{name}{pick('@', '@', '@', ' @ ', ' @ ', ' @ ', ' (at) ', ' [at] ', '(at)')}{pick('', 'mail.', n(1, 9) + '.')}{word()}.{pick('com', 'org', 'net', 'de')}"
     if kind == "ip":
         return kind, pick(".", ".", " . ").join(n(0, 256) for _ in range(4))
     if kind == "card":
@@ -170,14 +189,19 @@ def _tagged_spans(tags: np.ndarray, first: int) -> Iterator[Span]:
         yield KINDS[kind[start] - 1], first + int(start), first + int(stop)
 
 
+def _windows_near(signs: re.Pattern, text: str, reach: int) -> np.ndarray:
+    """Numbers of the windows with a sign in their middle, and of ``reach`` more on each side."""
+    places = np.fromiter((m.start() for m in signs.finditer(text)), np.int64)
+    return np.unique(np.unique(places // STRIDE)[:, None] + np.arange(-reach, reach + 1))
+
+
 def tagger_spans(texts: list[str], tagger: SequenceTagger) -> list[list[Span]]:
     """The spans that the tagger sees in each text, decoded for all texts together."""
     windows, places = [], []
     for row, text in enumerate(texts):
-        signs = np.fromiter((m.start() for m in _SIGNS.finditer(text)), np.int64)
-        if not len(signs):
+        near = np.union1d(_windows_near(_SIGNS, text, NEAR), _windows_near(_SPELLED_AT, text, NEAR_SPELLED_AT))
+        if not len(near):
             continue
-        near = np.unique(np.unique(signs // STRIDE)[:, None] + np.arange(-1, 2))
         near = near[(near >= 0) & (near * STRIDE < len(text))]
         margin = (WINDOW - STRIDE) // 2
         padded = np.pad(_symbols(text), (margin, WINDOW))
@@ -198,7 +222,8 @@ def tagger_spans(texts: list[str], tagger: SequenceTagger) -> list[list[Span]]:
 
 
 def all_spans(base: list[Span], text: str, tagged: Iterable[Span]) -> list[Span]:
-    """The pattern's spans and those of the tagger that are plausible and overlap none of them."""
+    """The pattern's spans, addresses with a spelled @, and those of the tagger that are plausible and overlap none of them."""
+    base = base + [span for span in spelled_addresses(text) if all(span[2] <= s or span[1] >= e for _, s, e in base)]
     spans = list(base)
     for kind, start, end in tagged:
         value = text[start:end]
