@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwlake.jobs import job
-from kwlake.llm import decontamination, page_text, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, source_mixing, url_filter, warc
+from kwlake.llm import conversation_repair, decontamination, page_text, periodic_runs, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, source_mixing, token_counts, url_filter, warc
 from kwlake.llm.storage import stored
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
@@ -22,6 +22,8 @@ TEXTS_AT_A_TIME = "1000"
 # Of the texts with this remainder, labels are never learned.
 HELD_OUT_REMAINDER = 2
 PREDICT_GOOD_FROM = 0.7
+# Texts with more tokens don't fit a model's window.
+TOKEN_LIMIT = 512
 URL_RULES = (
     url_filter.UrlRule("net", "/", "block"),
     url_filter.UrlRule("example.net", "/en/", "allow"),
@@ -128,3 +130,42 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where documents share passages of 50 words or more."""
     return repeated_passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+@text_job
+def count_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether they are more than ``TOKEN_LIMIT``."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    tokens = token_counts.token_count("text", documents, token_counts.byte_level_tokenizer())
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of them all and of the collapsed text.
+
+    Of equally long runs the first counts, then that of the smallest period.
+    ``runs_sha256`` is of one line ``start,length,period`` for each run.
+    """
+    runs, collapsed = F.col("found.runs"), F.col("found.collapsed")
+    longest = F.get(F.array_sort(F.transform(runs, lambda r: F.struct((-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period")))), 0)
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return documents.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        longest["start"].alias("start"),
+        (-longest["shortness"]).alias("length"),
+        longest["period"].alias("period"),
+        F.floor(-1000 * longest["shortness"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(collapsed, 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_summary(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and the digest of its repaired turns."""
+    repairs = stored(conversation_repair.find_repairs(turns), "conversation-repairs")
+    digests = conversation_repair.conversation_digests(conversation_repair.apply_repairs(turns, repairs))
+    digests = digests.select(F.col("conv_id").alias("digest_of"), F.col("sha256"))
+    joined = repairs.join(digests, F.col("conv_id").eqNullSafe(F.col("digest_of")), "left")
+    return joined.select(*repairs.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
