@@ -18,6 +18,7 @@ TABLES = [
     "fact_messages",
     "kv_items",
     "log_events",
+    "fetch_attempts",
 ]
 
 
