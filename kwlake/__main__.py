@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from kwlake.jobs import graph, ingest, intake, lake, logs, notifications, serving
+from kwlake.jobs import fetches, graph, ingest, intake, lake, logs, notifications, serving, upkeep
 from kwlake.session import build_session
 
-MODULES = (ingest, intake, serving, lake, logs, notifications, graph)
+MODULES = (ingest, intake, fetches, serving, lake, upkeep, logs, notifications, graph)
 
 
 def available_jobs() -> dict:

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from kwlake.jobs import job
 from kwlake.operators import upkeep as op
 from kwlake.operators.flatten import flatten_documents
+from kwlake.operators.documents import latest_landings
+from kwlake.plans.ingest import IngestTargets
+from kwlake.plans.landing import process_landing
+from kwlake.plans.refresh import refresh_items
 from kwlake.session import fresh_folder
-from kwlake.sinks.lake import append_to_lake
+from kwlake.sinks.lake import append_to_lake, read_lake
+from kwlake.sinks.landing import NAME, LandingZone
 from kwlake.sinks.lake_versions import VersionedLake
 from kwlake.sources.responses import documents
 from kwlake.sources.tables import read_table
@@ -97,6 +102,31 @@ def repair_key_value_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return repairs
 
 
+def processed_objects(zone: LandingZone, lake: DataFrame) -> DataFrame:
+    """Every document of a landing zone: where it lies, how many facts the lake has of it, and whether it was moved."""
+    counts = lake.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_facts"))
+    found = zone.found().withColumn("file_name", F.concat_ws("/", *NAME)).join(counts, "file_name", "left")
+    return found.select(*NAME, "object_key", F.coalesce("n_facts", F.lit(0)).alias("n_facts"), "moved")
+
+
+@job
+def process_landing_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all documents as files, ingest them and move the ingested ones; one row per document."""
+    root = fresh_folder(spark, "landing-zone")
+    zone = LandingZone(spark, root)
+    zone.land(latest_landings(read_table(spark, base_dir, "responses")))
+    targets = IngestTargets(f"{root}/lake", f"{root}/topic", f"{root}/rejects")
+    process_landing(zone, read_table(spark, base_dir, "countries_languages"), targets)
+    return processed_objects(zone, read_lake(spark, targets.lake_path))
+
+
+@job
+def refresh_key_value_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The key-value table filled from landed documents by way of lake and topic."""
+    root = fresh_folder(spark, "refresh")
+    return refresh_items(spark, read_table(spark, base_dir, "responses"), read_table(spark, base_dir, "countries_languages"), root, 0)
+
+
 # Reference SQL (DuckDB dialect) for the jobs that need no JSON parsing.
 
 COMPACT_FACT_LAKE_SQL = "SELECT DISTINCT * FROM search_facts"

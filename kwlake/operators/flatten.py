@@ -27,7 +27,8 @@ def document_rows(docs: DataFrame) -> DataFrame:
     ``is_reject`` marker row per document whose status is not ``ok``.
 
     Rows carry the document's ``file_name``, ``landed_at``, ``status`` and
-    ``body`` and the first task's seed, location and language.
+    ``body``, the first task's seed, location and language, and their ``place``
+    in the document.
     """
     task = F.get(F.col("doc.tasks"), 0)
     result = F.get(task["result"], 0)
@@ -68,10 +69,10 @@ def document_rows(docs: DataFrame) -> DataFrame:
         task["data"]["keyword"].alias("main_keyword"),
         task["data"]["location_code"].alias("location_code"),
         task["data"]["language_code"].alias("language_code"),
-        F.explode(rows).alias("r"),
+        F.posexplode(rows).alias("place", "r"),
     )
     return exploded.select(
-        "file_name", "landed_at", "status", "body", "main_keyword", "location_code", "language_code",
+        "file_name", "landed_at", "status", "body", "main_keyword", "location_code", "language_code", "place",
         *[F.col(f"r.{c}").alias(c) for c in _ROW_FIELDS],
     )
 

@@ -77,6 +77,7 @@ def staged_rows(docs: DataFrame, dim: DataFrame) -> DataFrame:
     out = joined.select(
         *cols,
         F.col("r.landed_at").alias("landed_at"),
+        F.col("r.place").alias("place"),
         F.col("r.status").alias("reason"),
         F.when(F.col(f"r.{REJECT_FLAG}"), F.col("r.body")).alias("body"),
         F.col(f"r.{REJECT_FLAG}").alias(REJECT_FLAG),
@@ -104,9 +105,9 @@ def _staged(spark: SparkSession, path: str, rejects: bool) -> DataFrame:
     return spark.read.parquet(path).filter(F.col(REJECT_FLAG).cast("string") == F.lit(str(rejects).lower()))
 
 
-def staged_facts(spark: SparkSession, path: str) -> DataFrame:
-    """The fact rows of a staging table."""
-    return _staged(spark, path, False).select(*FACT_COLUMNS)
+def staged_facts(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """The fact rows of a staging table, with ``more`` of its columns (landed_at, place)."""
+    return _staged(spark, path, False).select(*FACT_COLUMNS, *more)
 
 
 def staged_rejects(spark: SparkSession, path: str) -> DataFrame:

@@ -16,9 +16,9 @@ from kwlake.functions.encoding import message_key, message_value
 FACT_TOPIC = "search_facts"
 
 
-def fact_messages(facts: DataFrame) -> DataFrame:
-    """One message per fact: key = UTF-8 ``CK``, value = the fact as compact JSON."""
-    return facts.select(message_key("CK").alias("key"), message_value().alias("value"))
+def fact_messages(facts: DataFrame, *more: str) -> DataFrame:
+    """One message per fact: key = UTF-8 ``CK``, value = the fact as compact JSON; ``more`` columns stay."""
+    return facts.select(message_key("CK").alias("key"), message_value().alias("value"), *more)
 
 
 def publish(messages: DataFrame, target: str | dict, topic: str = FACT_TOPIC) -> None:
