@@ -21,6 +21,7 @@ from kwlake.operators.enrich import clean_dimension, enrich_with_locale
 from kwlake.operators.flatten import flatten_documents
 from kwlake.operators.lake_analysis import current_facts
 from kwlake.plans.ingest import IngestTargets, ingest_batch, parsed_documents, rejects_of
+from kwlake.schemas import FACT_SCHEMA
 from kwlake.session import fresh_folder
 from kwlake.sinks.console import print_facts
 from kwlake.sinks.lake import append_to_lake, partition_counts, read_lake, register_lake
@@ -180,6 +181,15 @@ def print_first_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return first
 
 
+@job
+def print_ingested_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the landed documents, print the first twenty facts of the run and return them."""
+    # Taken once: what is returned is what was printed.
+    first = spark.createDataFrame(ingest_responses(spark, base_dir).limit(20).collect(), FACT_SCHEMA)
+    print_facts(first)
+    return first
+
+
 @job
 def adhoc_lake_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Free-form SQL over the registered lake; here the question of the month:

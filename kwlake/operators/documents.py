@@ -11,9 +11,10 @@ from kwlake.operators.joins import bounded_broadcast
 
 def document_stats(docs: DataFrame) -> DataFrame:
     """Items, facts and null volumes of each document, computed from its arrays
-    without exploding them; identical repeated landings count once."""
-    task = F.get(F.col("doc.tasks"), 0)
-    items = F.get(task["result"], 0)["items"]
+    without exploding them; identical repeated landings count once, and
+    malformed documents have none of them."""
+    tasks = F.when(F.col("status") != "malformed", F.col("doc.tasks"))
+    items = F.get(F.get(tasks, 0)["result"], 0)["items"]
 
     def months_of(it):
         return F.coalesce(F.size(it["keyword_data"]["keyword_info"]["monthly_searches"]), F.lit(0))
@@ -26,7 +27,7 @@ def document_stats(docs: DataFrame) -> DataFrame:
         "fetch_month",
         "object_name",
         "landed_at",
-        F.size(F.col("doc.tasks")).alias("n_tasks"),
+        F.size(tasks).alias("n_tasks"),
         F.coalesce(F.size(items), F.lit(0)).alias("n_items"),
         F.coalesce(F.aggregate(items, F.lit(0).cast("bigint"), lambda acc, it: acc + months_of(it)), F.lit(0).cast("bigint")).alias(
             "n_facts"
@@ -35,8 +36,9 @@ def document_stats(docs: DataFrame) -> DataFrame:
             "n_null_volume"
         ),
         (F.col("status") != "ok").alias("corrupt"),
+        F.xxhash64("body").alias("body_hash"),
     )
-    return stats.dropDuplicates(["fetch_month", "object_name", "landed_at"])
+    return stats.dropDuplicates(["fetch_month", "object_name", "landed_at", "body_hash"]).drop("body_hash")
 
 
 def latest_landings(responses: DataFrame) -> DataFrame:

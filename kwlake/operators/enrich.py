@@ -1,10 +1,9 @@
-"""Locale enrichment: clean the dimension, join it to facts, add the keys."""
+"""Locale enrichment: clean the dimension and join it to facts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kwlake.functions.keys import composite_key, hashed_key
 from kwlake.operators.joins import bounded_broadcast
 from kwlake.schemas import DIMENSION_COLUMNS, FACT_COLUMNS
 
@@ -28,13 +27,3 @@ def enrich_with_locale(flat: DataFrame, dim: DataFrame, clean: bool = True) -> D
     joined = flat.join(bounded_broadcast(d), on=["location_code", "language_code"], how="left")
     cols = [c for c in FACT_COLUMNS if c not in ("CK", "hashed_key")]
     return joined.select(*cols)
-
-
-def add_keys(facts: DataFrame) -> DataFrame:
-    """Add ``CK`` and ``hashed_key`` and put the columns in lake order."""
-    return facts.withColumn("CK", composite_key()).withColumn("hashed_key", hashed_key("CK")).select(*FACT_COLUMNS)
-
-
-def facts_from_flat(flat: DataFrame, dim: DataFrame) -> DataFrame:
-    """Flat facts -> the 17 lake columns."""
-    return add_keys(enrich_with_locale(flat, dim))

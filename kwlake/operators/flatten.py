@@ -80,37 +80,3 @@ def document_rows(docs: DataFrame) -> DataFrame:
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (``file_name``, ``doc``, ``status``, ``body``) -> the nine flat fact columns."""
     return document_rows(docs).filter(~F.col("is_reject")).select(*FLAT_COLUMNS)
-
-
-def flatten_documents_by_explode(docs: DataFrame) -> DataFrame:
-    """The same facts as ``flatten_documents``, as a chain of two explodes (kept
-    for documents frames without a status column)."""
-    task = F.get(F.col("doc.tasks"), 0)
-    result = F.get(task["result"], 0)
-    items = docs.select(
-        F.col("file_name"),
-        task["data"]["keyword"].alias("main_keyword"),
-        task["data"]["location_code"].alias("location_code"),
-        task["data"]["language_code"].alias("language_code"),
-        F.explode(result["items"]).alias("item"),
-    )
-    months = items.select(
-        "file_name",
-        "main_keyword",
-        "location_code",
-        "language_code",
-        F.col("item.keyword_data.keyword").alias("secondary_keyword"),
-        join_related_keywords(F.col("item.related_keywords")).alias("related_keywords"),
-        F.explode(F.col("item.keyword_data.keyword_info.monthly_searches")).alias("m"),
-    )
-    return months.select(
-        "main_keyword",
-        "location_code",
-        "language_code",
-        "secondary_keyword",
-        "related_keywords",
-        F.col("m.year").alias("year"),
-        F.col("m.month").alias("month"),
-        F.col("m.search_volume").alias("search_volume"),
-        "file_name",
-    ).select(*FLAT_COLUMNS)

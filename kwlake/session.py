@@ -67,8 +67,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-        root = tempfile.mkdtemp(prefix="kwlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting itself can't be changed in a running session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kwlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,4 +1,4 @@
-"""The locale dimension from a relational database or a Parquet table."""
+"""The locale dimension from a relational database."""
 
 from __future__ import annotations
 
@@ -14,8 +14,3 @@ def read_dimension_jdbc(spark: SparkSession, url: str, table: str, properties: d
     check (JDBC gives the planner no size estimate).
     """
     return spark.read.jdbc(url, table, properties=properties or {}).select(*DIMENSION_COLUMNS)
-
-
-def read_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The dimension from a Parquet table."""
-    return spark.read.parquet(path).select(*DIMENSION_COLUMNS)

@@ -26,11 +26,8 @@ from kwlake.schemas import CORRUPT_COLUMN, RESPONSE_SCHEMA
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
-# The layout's integer fields alone: a document that fits these has none out of range.
-INTEGER_FIELDS = (
-    "tasks array<struct<data: struct<location_code: int>, result: array<struct<items: array<struct<keyword_data: struct<keyword_info: "
-    f"struct<monthly_searches: array<struct<year: int, month: int, search_volume: int>>>>>>>>>>, {CORRUPT_COLUMN} string"
-)
+# The same layout with its integer fields read as text, whatever they hold.
+TEXT_SCHEMA = RESPONSE_SCHEMA.simpleString().replace(":int", ":string")
 
 
 def parse_body(body: Column) -> Column:
@@ -38,16 +35,31 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, RESPONSE_SCHEMA, PARSE_OPTIONS)
 
 
+def _integers(doc: Column) -> Column:
+    """How many integer fields of the layout have a value."""
+
+    def joined(lists: Column) -> Column:
+        return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
+
+    items = joined(joined(doc["tasks"]["result"])["items"])
+    months = joined(items["keyword_data"]["keyword_info"]["monthly_searches"])
+    fields = [doc["tasks"]["data"]["location_code"], *[months[name] for name in ("year", "month", "search_volume")]]
+    counts = [F.coalesce(F.size(F.filter(field, lambda x: x.isNotNull())), F.lit(0)) for field in fields]
+    return sum(counts[1:], counts[0])
+
+
 def document_status(doc: Column, body: Column) -> Column:
     """Classify a parsed document. The typed parse ignores text after the
-    document, so every body is also checked to be complete. Only documents
-    that do not fit the layout are parsed again, for their integer fields."""
+    document, so every body is also checked to be complete. Documents that do
+    not fit the layout are parsed once more: one of their integer fields is out
+    of range if it has a value as text that the typed parse made null."""
     fits = doc.isNotNull() & doc[CORRUPT_COLUMN].isNull()
-    integers = F.from_json(body, INTEGER_FIELDS, PARSE_OPTIONS)
+    as_text = F.from_json(body, TEXT_SCHEMA, PARSE_OPTIONS)
     return (
         F.when(body.isNull() | ~is_json_value(body), F.lit("malformed"))
-        .when(fits | doc["tasks"].isNull() | integers[CORRUPT_COLUMN].isNull(), F.lit("ok"))
-        .otherwise(F.lit("out_of_range"))
+        .when(fits | doc["tasks"].isNull(), F.lit("ok"))
+        .when(_integers(as_text) > _integers(doc), F.lit("out_of_range"))
+        .otherwise(F.lit("ok"))
     )
 
 

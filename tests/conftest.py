@@ -22,6 +22,6 @@ def spark():
     session = build_session("local[4]", app_name="kwlake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kwlake-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kwlake-test-"))
     yield session
     session.stop()

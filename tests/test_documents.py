@@ -9,8 +9,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kwlake.operators.flatten import flatten_documents, flatten_documents_by_explode
+from kwlake.operators.documents import document_stats
+from kwlake.operators.flatten import flatten_documents
 from kwlake.plans.ingest import facts_of, parsed_documents, rejects_of
+from kwlake.functions.text import join_related_keywords
+from kwlake.schemas import FLAT_COLUMNS
 from kwlake.sources.responses import documents, read_response_files
 
 GOLDEN = {
@@ -105,6 +108,39 @@ def test_odd_layouts(spark):
     }
 
 
+def flatten_documents_by_explode(docs):
+    """The same facts as ``flatten_documents``, as a plain chain of two explodes."""
+    task = F.get(F.col("doc.tasks"), 0)
+    result = F.get(task["result"], 0)
+    items = docs.select(
+        F.col("file_name"),
+        task["data"]["keyword"].alias("main_keyword"),
+        task["data"]["location_code"].alias("location_code"),
+        task["data"]["language_code"].alias("language_code"),
+        F.explode(result["items"]).alias("item"),
+    )
+    months = items.select(
+        "file_name",
+        "main_keyword",
+        "location_code",
+        "language_code",
+        F.col("item.keyword_data.keyword").alias("secondary_keyword"),
+        join_related_keywords(F.col("item.related_keywords")).alias("related_keywords"),
+        F.explode(F.col("item.keyword_data.keyword_info.monthly_searches")).alias("m"),
+    )
+    return months.select(
+        "main_keyword",
+        "location_code",
+        "language_code",
+        "secondary_keyword",
+        "related_keywords",
+        F.col("m.year").alias("year"),
+        F.col("m.month").alias("month"),
+        F.col("m.search_volume").alias("search_volume"),
+        "file_name",
+    ).select(*FLAT_COLUMNS)
+
+
 def test_two_flatten_forms_agree(spark, sf):
     docs = documents(spark.read.parquet(f"{sf}/responses.parquet"))
     a = flatten_documents(docs).collect()
@@ -125,3 +161,33 @@ def test_one_file_per_response_landing(spark):
     statuses = {r.file_name: r.status for r in docs.select("file_name", "status").collect()}
     assert statuses["2024-01/s3_Bad_1001.json"] == "malformed"
     assert docs.filter(F.col("status") == "ok").count() == 1
+
+
+def test_only_integer_fields_can_be_out_of_range(spark):
+    def with_months(months):
+        return json.dumps({"tasks": [{"data": {"location_code": 1}, "result": [{"items": [{"keyword_data": {"keyword_info": {"monthly_searches": months}}}]}, None]}]})
+
+    bodies = {
+        "text for items": ('{"tasks": [{"data": {"location_code": 1}, "result": [{"items": "txt"}]}]}', "ok"),
+        "text for tasks": ('{"tasks": "txt"}', "ok"),
+        "number for keyword": ('{"tasks": [{"data": {"keyword": {"a": 1}, "location_code": 5}}]}', "ok"),
+        "list": ("[1]", "ok"),
+        "quoted code": ('{"tasks": [{"data": {"location_code": "5"}}]}', "out_of_range"),
+        "code in a second task": ('{"tasks": [{"data": null}, {"data": {"location_code": 1.5}}]}', "out_of_range"),
+        "large volume": (with_months([{"year": 2025, "month": 1, "search_volume": 3000000000}]), "out_of_range"),
+        "quoted month beside text for items": (with_months([{"month": "1"}])[:-2] + ', {"result": [{"items": "txt"}]}]}', "out_of_range"),
+        "no volume": (with_months([{"year": 2025, "month": 1, "search_volume": None}, None]), "ok"),
+        "cut off": ('{"tasks": [', "malformed"),
+    }
+    rows = [(name, "2025-01", None, body) for name, (body, _) in bodies.items()]
+    frame = spark.createDataFrame(rows, "object_name string, fetch_month string, landed_at timestamp, body string")
+    found = {row.object_name: row.status for row in documents(frame).select("object_name", "status").collect()}
+    assert found == {name: status for name, (_, status) in bodies.items()}
+
+
+def test_stats_count_each_body_of_a_document(spark):
+    golden = json.dumps(GOLDEN)
+    rows = [("a.json", "2025-01", None, body) for body in (golden, golden, golden + " trailing", '{"tasks": []}')]
+    frame = spark.createDataFrame(rows, "object_name string, fetch_month string, landed_at timestamp, body string")
+    stats = sorted(tuple(row)[3:] for row in document_stats(documents(frame)).fillna(-1).collect())
+    assert stats == [(-1, 0, 0, 0, True), (0, 0, 0, 0, False), (1, 2, 1, 0, False)]
