@@ -22,6 +22,8 @@ TEXTS_AT_A_TIME = "1000"
 # Of the texts with this remainder, labels are never learned.
 HELD_OUT_REMAINDER = 2
 PREDICT_GOOD_FROM = 0.7
+# Page ids stand for the seconds of a hundred years.
+ID_SECONDS = 100 * 365 * 24 * 3600
 # Texts with more tokens don't fit a model's window.
 TOKEN_LIMIT = 512
 URL_RULES = (
@@ -89,7 +91,8 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that a mix of the sources by weight 5, 2, 1 takes of each document."""
     documents = read_table(spark, base_dir, "documents")
-    return source_mixing.mix_sources(stored(documents.select("doc_id", "source", source_mixing.word_count("text").alias("size")), "document-sizes"))
+    mixed = source_mixing.mix_sources(stored(documents.select("doc_id", "source", source_mixing.word_count("text").alias("size")), "document-sizes"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 @text_job
@@ -102,10 +105,11 @@ def extract_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages to WARC archives and list the captures read back, in order of URL and time.
 
-    Pages carry no capture time; their ids, which follow the crawl, stand for seconds.
+    Pages carry no capture time; their ids, which follow the crawl, stand for
+    seconds, and begin anew after a hundred years of them.
     """
     path = fresh_folder(spark, "archives")
-    warc.write_archives(read_table(spark, base_dir, "pages"), path, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    warc.write_archives(read_table(spark, base_dir, "pages"), path, F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(ID_SECONDS))))
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
     return warc.capture_history(spark, path).select(*columns)
 

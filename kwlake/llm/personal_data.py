@@ -3,8 +3,9 @@
 Fixed patterns find the plain forms. A character tagger, trained on labelled
 spans, adds spellings that the patterns miss, such as phone numbers without a
 country code or addresses with spaces or "(at)". It reads overlapping windows
-around every digit, @, (at) and [at] of a text (no span is without one) and each
-character's tag comes from the window that has it in its middle.
+around every digit, @, (at) and [at] of a text and each character's tag comes
+from the window that has it in its middle. Text further away is not read, as
+``_plausible`` takes no span without one of these signs.
 """
 
 from __future__ import annotations
@@ -35,7 +36,12 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]")
 _SPELLED_AT = re.compile(r"\[at\]|\(at\)", re.IGNORECASE)
-_SPELLED_DOMAIN = re.compile(r"(?:\[at\]|\(at\))\s?[\w-]+(?:\.[\w-]+)+", re.IGNORECASE)
+# In words alone ("jane at example dot org"), only common endings tell an address from a sentence.
+_SPELLED_DOMAIN = re.compile(
+    r"(?:\[at\]|\(at\))\s?[\w-]+(?:(?:\.|\s?(?:\[dot\]|\(dot\))\s?)[\w-]+)+"
+    r"|\sat\s[\w-]+(?:\sdot\s[\w-]+)*?\sdot\s(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b",
+    re.IGNORECASE,
+)
 _SPELLED_LOCAL_PART = re.compile(r"[\w.%+-]\Z")
 # Windows read on each side of a sign; no fixed pattern of the plain forms holds addresses with a spelled @, and they can be long.
 NEAR, NEAR_SPELLED_AT = 1, 4
@@ -66,7 +72,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def spelled_addresses(text: str) -> Iterator[Span]:
-    """Addresses with (at) or [at] for their @, with or without a space around it."""
+    """Addresses with (at), [at] or "at" for their @, and dots as they are or spelled alike."""
     end = 0
     for domain in _SPELLED_DOMAIN.finditer(text):
         stop = domain.start()
@@ -171,7 +177,10 @@ def labelled_windows(contexts: list[str], examples: int = EXAMPLES, seed: int =
 
 
 def train_tagger(documents: DataFrame, text: str = "text") -> SequenceTagger:
-    """Train on made-up values among words of up to ``CONTEXT_TEXTS`` texts, chosen by hash."""
+    """Train on made-up values among words of up to ``CONTEXT_TEXTS`` texts, chosen by hash.
+
+    Of each of these texts, the first 200 words within its first 2,000 characters serve.
+    """
     chosen = sample_rows(documents.filter(F.col(text).isNotNull()), CONTEXT_TEXTS).select(F.substring(text, 1, 2000).alias("t"))
     tagger = SequenceTagger(SYMBOLS, 2 * len(KINDS) + 1)
     tagger.fit(*labelled_windows([row.t for row in chosen.collect()]))

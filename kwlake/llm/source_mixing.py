@@ -1,10 +1,10 @@
 """Mixing sources to target weights, with DataFrame functions only.
 
-Every document gets a hash-random key. Keys are cut into ranges, the ranges'
-word counts are summed per source, and running sums over them tell in which
-range a source's budget ends; only that range's documents need a running sum
-of their own. So the corpus itself is never sorted or moved, however large
-one source is.
+Every document gets a hash-random key from all it has, so that those without
+an id spread, too. Keys are cut into ranges, the ranges' word counts are summed
+per source, and running sums over them tell in which range a source's budget
+ends; only that range's documents need a running sum of their own. So the
+corpus itself is never sorted or moved, however large one source is.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     are interchangeable; the result depends on the rows and the seed alone.
     """
     carried = [name for name in documents.columns if name == "document"]
-    keyed = documents.select("doc_id", "source", "size", *carried).withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
+    keyed = documents.select("doc_id", "source", "size", *carried).withColumn("key", F.xxhash64("doc_id", "size", *carried, F.lit(seed)))
     keyed = keyed.withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, most_repeats)

@@ -56,12 +56,12 @@ def test_tagger_adds_other_spellings_and_leaves_other_numbers(tagger):
     assert mask(text, spans).startswith("please call [phone] today. On 2024-05-17 at 12:30 we sold 1,299.00 of them. Card [card]")
 
 
-@pytest.mark.parametrize("address", ["jane (at) example.org", "jane.doe [at] mail.example.org", "j-d(at)dept.physics.university.example.net", "zoë[AT]example.org"])
+@pytest.mark.parametrize("address", ["jane (at) example.org", "jane.doe [at] mail.example.org", "j-d(at)dept.physics.university.example.net", "zoë[AT]example.org", "jane at example dot org", "j.d at mail dot example dot com", "jane [at] example [dot] org"])
 def test_addresses_with_a_spelled_at_are_masked(tagger, address):
-    text = f"please write to {address}. We are (at) home and look forward to it"
+    text = f"please write to {address}. We are (at) home, look at the dot on the i and forward to it"
     ((base, spans),) = find_spans([text], tagger)
     assert base == []
-    assert mask(text, spans) == "please write to [email]. We are (at) home and look forward to it"
+    assert mask(text, spans) == "please write to [email]. We are (at) home, look at the dot on the i and forward to it"
 
 
 def test_odd_rows(spark, documents, tagger):

@@ -43,6 +43,16 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     assert mixed.filter("taken = 0").count() == 0
 
 
+def test_of_equal_texts_one_stays(spark):
+    text = "the same story of some words that was put here again and again"
+    other = "another text altogether, which nobody else wrote down before today"
+    rows = [(1, text), (1, text), (None, text), (None, text), (2, text), (2, other), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted(row.text for row in kept.collect()) == sorted(["", text, other])
+
+
 def test_mix_keeps_the_documents_it_takes(spark):
     # The sources' targets are below, at and above their sizes; ids are missing and repeated.
     rows = [(i if i % 7 else None, f"a{i} b c d", "en", "s0" if i < 20 else "s1", i) for i in range(400)]

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from kwlake.llm.jobs import archive_pages
 from kwlake.llm.warc import capture_history, merge_runs, read_records, write_archives
 
 
@@ -45,3 +46,11 @@ def test_archives_round_trip(spark, odd_texts, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"), F.current_timestamp())
     assert capture_history(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_any_page_id_gives_a_capture_time(spark, tmp_path):
+    rows = [(2**62, "http://a.example/", "x"), (-(2**63), "http://b.example/", "y"), (3 * 10**11, "http://a.example/", "z"), (None, "http://a.example/", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = archive_pages(spark, str(tmp_path)).collect()
+    assert {row.page_id for row in found} == {row[0] for row in rows}
+    assert all(len(row.captured_at) == 20 and "1970" <= row.captured_at[:4] <= "2070" for row in found)
