@@ -26,12 +26,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 @text_job
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id.
+    """One document of each near-duplicate group, whatever ids its copies have.
 
-    Documents without an id stay, as do rows that repeat a kept id.
+    Rows are told apart by a number of their own, so that repeated rows and
+    those without an id are copies like others. Of a group, the row with the
+    smallest number stays.
     """
-    copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "row_number")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = found.filter("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(stored(copies, "copies"), row, "left_anti").select(*docs.columns)
 
 
 @text_job
