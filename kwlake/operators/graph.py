@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwlake.functions.text import split_related_keywords
+from kwlake.session import fresh_folder
 
 DAMPING = 0.85
 # Rounds between lineage cuts; rounds in between are persisted. Each round's
@@ -57,6 +58,21 @@ def keyword_nodes(facts: DataFrame) -> DataFrame:
     return own.unionByName(listed).filter(F.col("node").isNotNull() & (F.col("node") != "")).distinct()
 
 
+def _moved_labels(merged: DataFrame) -> DataFrame:
+    """The labels whose own node has a smaller label by now, and that label.
+
+    Each label is looked up once, however many nodes have it. The result is
+    written, so that its size is known: a small one is sent to the nodes, whose
+    rows then stay where they are.
+    """
+    used = merged.select("label").distinct()
+    own = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+    moved = used.join(own, on="label").filter(F.col("label2") < F.col("label"))
+    path = fresh_folder(merged.sparkSession, "moved-labels")
+    moved.write.parquet(path)
+    return merged.sparkSession.read.schema(moved.schema).parquet(path)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool = True) -> DataFrame:
     """Each node's component, named by its smallest node text (byte order).
 
@@ -75,12 +91,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, with_sizes: bool =
         merged = own.unionByName(offered).groupBy("node").agg(
             F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")
         )
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = merged.join(hop, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"), "old"
-        )
         # Stored every round: a plan over several rounds would double with each.
-        jumped = jumped.checkpoint()
+        merged = merged.checkpoint()
+        jumped = merged.join(_moved_labels(merged), on="label", how="left").select(
+            "node", F.coalesce("label2", "label").alias("label"), "old"
+        )
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
