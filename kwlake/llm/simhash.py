@@ -173,7 +173,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     if radius > RADIUS:
         raise ValueError(f"links are only complete up to {RADIUS} bits")
     marked = stored(documents.select("doc_id", fingerprints("text", shingle_words).alias("value")), "fingerprints")
-    values = marked.groupBy("value").agg(F.min("doc_id").alias("first_id"))
+    values = marked.groupBy("value").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     dealt = values.select(F.explode(_shards(F.col("value"))).alias("shard"), "value")
     links = stored(
         dealt.repartition("shard").sortWithinPartitions("shard", "value").mapInArrow(_shard_links(radius), "src long, dst long").distinct(), "links"
@@ -183,6 +183,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     members = values.join(linked, "value")
     groups = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = members.join(groups, "component").select("value", "component_id")
-    # Stored, so that the join with the documents can split a value that very many share.
-    by_value = stored(values.join(named, "value", "left").select("value", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
-    return marked.join(by_value, "value").select("doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+    # Only fingerprints in groups are looked up: these are few, or else stored, so that a value that very many share can be split.
+    grouped = values.join(named, "value", "left").filter("n > 1 OR component_id IS NOT NULL")
+    by_value = stored(grouped.select("value", F.coalesce("component_id", "first_id").alias("component_id"), F.lit(True).alias("in_group")), "groups")
+    component = F.when(F.col("in_group"), F.col("component_id")).otherwise(F.col("doc_id"))
+    return marked.join(by_value, "value", "left").select("doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), component.alias("component_id"))
