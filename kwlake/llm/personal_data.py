@@ -36,10 +36,11 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]")
 _SPELLED_AT = re.compile(r"\[at\]|\(at\)", re.IGNORECASE)
-# In words alone ("jane at example dot org"), only common endings tell an address from a sentence.
-_SPELLED_DOMAIN = re.compile(
-    r"(?:\[at\]|\(at\))\s?[\w-]+(?:(?:\.|\s?(?:\[dot\]|\(dot\))\s?)[\w-]+)+"
-    r"|\sat\s[\w-]+(?:\sdot\s[\w-]+)*?\sdot\s(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b",
+_BRACKETED_DOMAIN = r"(?:\[at\]|\(at\))\s?[\w-]+(?:(?:\.|\s?(?:\[dot\]|\(dot\))\s?)[\w-]+)+"
+_SPELLED_DOMAIN = re.compile(_BRACKETED_DOMAIN, re.IGNORECASE)
+# In words alone ("jane at example dot org"), only common endings tell an address from a sentence. Searched where a text has the word "dot".
+_WORDED_DOMAIN = re.compile(
+    _BRACKETED_DOMAIN + r"|\sat\s[\w-]+(?:\sdot\s[\w-]+)*?\sdot\s(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b",
     re.IGNORECASE,
 )
 _SPELLED_LOCAL_PART = re.compile(r"[\w.%+-]\Z")
@@ -74,7 +75,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def spelled_addresses(text: str) -> Iterator[Span]:
     """Addresses with (at), [at] or "at" for their @, and dots as they are or spelled alike."""
     end = 0
-    for domain in _SPELLED_DOMAIN.finditer(text):
+    for domain in (_WORDED_DOMAIN if " dot " in text.lower() else _SPELLED_DOMAIN).finditer(text):
         stop = domain.start()
         if stop > end and text[stop - 1].isspace():
             stop -= 1
