@@ -31,8 +31,15 @@ def composite_key_ambiguity(facts: DataFrame) -> DataFrame:
 
 
 def lake_duplicate_audit(facts: DataFrame) -> DataFrame:
-    """Per source document: rows, distinct rows and the extra copies left by re-run appends."""
-    per_row = facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Per source document: rows, distinct rows and the extra copies left by re-run appends.
+
+    A first pass shuffles only names and row hashes. Equal rows have equal
+    hashes, so only the documents it finds are compared in all columns.
+    """
+    hashed = facts.groupBy("file_name", F.xxhash64(*FACT_COLUMNS)).agg(F.count(F.lit(1)).alias("n"))
+    suspects = hashed.filter("n > 1").select(F.col("file_name").alias("suspect")).distinct()
+    checked = facts.join(suspects, F.col("file_name").eqNullSafe(F.col("suspect")), "left_semi")
+    per_row = checked.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_row.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )
