@@ -65,10 +65,14 @@ def typed_item(columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def request_payload(keyword: Column, location_code: Column, language_code: Column) -> Column:
+# Items that one answer of the keyword service holds at most.
+ITEMS_PER_CALL = 100
+
+
+def request_payload(keyword: Column, location_code: Column, language_code: Column, offset: Column | None = None) -> Column:
     """Body of one related-keywords request: a one-element JSON array."""
     # Fixed request parameters of the keyword service: search depth 3, no seed
-    # keyword and no SERP data in the answer, at most 100 items from offset 0.
+    # keyword and no SERP data in the answer, and a full answer from the offset on.
     task = F.struct(
         keyword.alias("keyword"),
         location_code.alias("location_code"),
@@ -76,7 +80,7 @@ def request_payload(keyword: Column, location_code: Column, language_code: Colum
         F.lit(3).alias("depth"),
         F.lit(False).alias("include_seed_keyword"),
         F.lit(False).alias("include_serp_info"),
-        F.lit(100).alias("limit"),
-        F.lit(0).alias("offset"),
+        F.lit(ITEMS_PER_CALL).alias("limit"),
+        (F.lit(0) if offset is None else offset).alias("offset"),
     )
     return F.to_json(F.array(task))

@@ -12,6 +12,7 @@ from kwlake.functions.text import capitalize
 from kwlake.functions.timefmt import year_month
 from kwlake.operators import intake as op
 from kwlake.operators.joins import bounded_broadcast
+from kwlake.plans import erasure
 from kwlake.session import fresh_folder
 from kwlake.sources.tables import read_table
 from kwlake.jobs import job
@@ -130,6 +131,21 @@ def record_ledger_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@job
+def erase_users(spark: SparkSession, base_dir: str, usernames: tuple[str, ...] = ("refresh_bot",)) -> DataFrame:
+    """The ledger after users were erased from stored copies of the requests, the ledger and the log.
+
+    A report of deleted and changed rows per table is stored beside them.
+    """
+    root = fresh_folder(spark, "erasure")
+    stores = {name: erasure.StoredTable(spark, f"{root}/{name}") for name in erasure.STORES}
+    for name, store in stores.items():
+        store.write(read_table(spark, base_dir, name))
+    report, _ = erasure.erase_users(stores, usernames)
+    spark.createDataFrame(report, "store string, n_deleted long, n_changed long").write.parquet(f"{root}/report")
+    return stores["keyword_ledger"].read()
+
+
 @job
 def fetch_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole calendar months since each key's last fetch, and whether it is due."""
@@ -332,3 +348,7 @@ SELECT r.session_id, max(r.username) AS username, max(r.login_datetime) AS login
        count(*) FILTER (WHERE p.kept AND p.location_code IS NULL) AS n_unresolved
 FROM r JOIN p USING (request_id) GROUP BY r.session_id
 """
+
+ERASE_USERS_SQL = """
+SELECT keyword, language, location, CASE WHEN username = 'refresh_bot' THEN 'erased' ELSE username END AS username, insertDatetime FROM keyword_ledger
+"""

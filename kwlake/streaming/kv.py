@@ -53,6 +53,16 @@ class KvBatchWriter:
         remove_own_folder(self.spark, stage)
 
 
+def message_stream(spark: SparkSession, topic_path: str | dict, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic's messages as they arrive, from a message table folder or with Kafka options."""
+    if isinstance(topic_path, dict):
+        apply_job_conf(spark)
+        return spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **topic_path}).load()
+    table = file_source(spark, MESSAGE_TABLE_SCHEMA, max_files_per_trigger).parquet(topic_path)
+    # A message written without a time arrived with its file.
+    return table.withColumn("timestamp", F.coalesce("timestamp", "_metadata.file_modification_time"))
+
+
 def start_kv_stream(
     spark: SparkSession,
     topic_path: str | dict,
@@ -62,14 +72,7 @@ def start_kv_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream the topic (a message table folder, or Kafka options) into the item table."""
-    if isinstance(topic_path, dict):
-        apply_job_conf(spark)
-        source = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **topic_path}).load()
-    else:
-        table = file_source(spark, MESSAGE_TABLE_SCHEMA, max_files_per_trigger).parquet(topic_path)
-        # A message written without a time arrived with its file.
-        source = table.withColumn("timestamp", F.coalesce("timestamp", "_metadata.file_modification_time"))
-    writer = source.writeStream.foreachBatch(KvBatchWriter(spark, kv_root, rejects_path))
+    writer = message_stream(spark, topic_path, max_files_per_trigger).writeStream.foreachBatch(KvBatchWriter(spark, kv_root, rejects_path))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
