@@ -25,17 +25,12 @@ VALUES = [name for name in REQUIRED_ITEM_FIELDS if name != "CK"]
 FEED_COLUMNS = ["CK", "version", "change", "changed_at", "old_volume", "new_volume"]
 _MESSAGE_SCHEMA = "CK string, timestamp timestamp, partition int, offset bigint, topic string, " + ", ".join(
     f"{name} {FACT_SCHEMA[name].dataType.simpleString()}" for name in VALUES
-)
+) + ", status string"
 _FEED_SCHEMA = "CK string, version int, change string, changed_at timestamp, old_volume int, new_volume int"
 
 
-def accepted_messages(messages: DataFrame) -> DataFrame:
-    """The values of each message that makes an item, with its place in the order."""
-    return checked_messages(messages).filter("status = 'ok'").select("CK", *ORDER, *VALUES)
-
-
 def item_changes(accepted: DataFrame) -> DataFrame:
-    """One row per message that changed its key's item, numbered within the key.
+    """One row per accepted message that changed its key's item, numbered within the key.
 
     Messages are ordered per key and day, and the last values and the number of
     changes are carried from day to day; so no task orders all messages of a key.
@@ -87,8 +82,10 @@ def start_change_stream(spark: SparkSession, topic_path: str | dict, root: str,
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        accepted_messages(batch).write.mode("overwrite").parquet(f"{root}/messages/batch={batch_id}")
-        messages = _read(spark, f"{root}/messages", _MESSAGE_SCHEMA, before=batch_id + 1)
+        # Rejected messages are left out on reading: a filter before writing would parse every value twice.
+        checked = checked_messages(batch).select("CK", *ORDER, *VALUES, "status")
+        checked.write.mode("overwrite").parquet(f"{root}/messages/batch={batch_id}")
+        messages = _read(spark, f"{root}/messages", _MESSAGE_SCHEMA, before=batch_id + 1).filter("status = 'ok'")
         touched = messages.filter(F.col("batch") == batch_id).select("CK").distinct()
         feed = item_changes(distinct_positions(messages.join(touched, "CK", "left_semi")))
         emitted = _newest(_read(spark, f"{root}/feed", _FEED_SCHEMA, before=batch_id)).select(*[F.col(name).alias(f"e_{name}") for name in FEED_COLUMNS])

@@ -5,6 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from kwlake.operators.serving import checked_messages
 from kwlake.schemas import FACT_COLUMNS
 from kwlake.session import fresh_folder
 from kwlake.sinks import star
@@ -98,4 +99,4 @@ def test_change_feed_is_corrected_by_late_messages(spark, data_root, folder):
         changes.start_change_stream(spark, f"{root}/topic", f"{root}/out", f"{root}/checkpoint").awaitTermination()
     feed = changes.read_changes(spark, f"{root}/out")
     assert feed.columns == changes.FEED_COLUMNS
-    assert normalized(feed.collect()) == normalized(expected_changes(changes.accepted_messages(messages)))
+    assert normalized(feed.collect()) == normalized(expected_changes(checked_messages(messages).filter("status = 'ok'")))
