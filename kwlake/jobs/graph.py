@@ -15,11 +15,16 @@ def _facts(spark, base_dir):
     return read_table(spark, base_dir, "search_facts")
 
 
+def _keyword_lists(spark, base_dir):
+    """Each related keyword with its own list once, however many months and documents repeat it."""
+    return _facts(spark, base_dir).select("secondary_keyword", "related_keywords").distinct()
+
+
 @job
 def related_keyword_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters of keywords connected through related-keyword links; each named by its smallest keyword."""
     work_root(spark)
-    facts = _facts(spark, base_dir).select("secondary_keyword", "related_keywords")
+    facts = _keyword_lists(spark, base_dir)
     return graph.connected_components(graph.keyword_nodes(facts), graph.keyword_edges(facts))
 
 
@@ -27,7 +32,7 @@ def related_keyword_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def related_keyword_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every keyword in the related-keyword link graph."""
     work_root(spark)
-    facts = _facts(spark, base_dir).select("secondary_keyword", "related_keywords")
+    facts = _keyword_lists(spark, base_dir)
     return graph.pagerank(graph.keyword_nodes(facts), graph.keyword_edges(facts))
 
 

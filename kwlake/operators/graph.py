@@ -169,7 +169,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13) -> DataFram
     them (components hash-partitioned, ``mapInPandas``), large ones by
     distributed rounds. A final sum
     normalises. Nothing couples components except that one scalar.
+    Nodes and links are stored first, as every step reads them again.
     """
+    nodes, edges = nodes.checkpoint(), edges.checkpoint()
     comps = connected_components(nodes, edges, with_sizes=False).select(F.col("keyword").alias("node"), "component")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = (
@@ -178,13 +180,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-13) -> DataFram
         .select("component", "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
     )
     rows = comps.select("component", F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("w"))
-    work = rows.unionByName(links)
+    work = rows.unionByName(links).checkpoint()
     sizes = work.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
     work = work.join(sizes, on="component")
     small = work.filter(F.col("rows") <= SMALL_COMPONENT_ROWS).drop("rows")
-    # Whole components per task: hash-partition by component, then each task
-    # solves its components in turn, a batch of them at a time.
-    x_small = small.repartition("component").sortWithinPartitions("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
+    # Whole components per task: each task solves its components in turn, a batch
+    # of them at a time. Spark leaves out a repartition by the column just joined
+    # on; dealt by its hash, components stay whole however that join is run.
+    x_small = small.repartition(F.xxhash64("component")).sortWithinPartitions("component").mapInPandas(_component_solver(DAMPING, tol), "node string, x double")
     big = work.filter(F.col("rows") > SMALL_COMPONENT_ROWS).drop("rows").checkpoint()
     x_big = _distributed_solve(big, tol)
     x = x_small.unionByName(x_big).checkpoint()

@@ -1,6 +1,7 @@
 """Approximate, sampled, graph and forecast jobs against exact or brute-force answers."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kwlake.jobs import graph, lake
 from kwlake.operators import forecast, similarity
+from kwlake.operators.graph import pagerank
 from kwlake.operators.lake_analysis import current_facts
 
 
@@ -141,6 +143,15 @@ def test_components_may_spread_over_batches(spark, data_root):
     assert cut == pytest.approx(whole, rel=1e-9)
 
 
+def test_ranks_belong_to_one_reading_of_the_links(spark):
+    """Links that read differently each time, as those of a table written meanwhile, still give whole components."""
+    other = F.udf(lambda i: f"k{random.randrange(400)}").asNondeterministic()
+    nodes = spark.range(400).select(F.concat(F.lit("k"), "id").alias("node"))
+    edges = spark.range(200).select(F.concat(F.lit("k"), "id").alias("src"), other("id").alias("dst")).filter("src != dst")
+    ranks = [row.rank for row in pagerank(nodes, edges).collect()]
+    assert len(ranks) == 400 and sum(ranks) == pytest.approx(1)
+
+
 def test_similar_owners_find_all_close_pairs(spark):
     # Made-up keyword sets: families of near-identical sets plus unrelated ones.
     rows = []
