@@ -21,24 +21,25 @@ VOLUMES_PER_BLOCK = 1 << 16
 def answers_from_lake(due: DataFrame, facts: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each due request with what the lake's latest fetch month says about its keyword as a related one.
 
-    Only facts of requested keywords are aggregated, per month first, so that
-    repeats of a hot keyword are gone before its months come together.
+    Volumes and related keywords are reduced apart, before any join: a list of
+    related keywords stands on every month's fact, but is needed once.
     """
     month = as_of.strftime("%Y-%m")
     asked = due.select("request_id", "keyword", *LOCALE, F.lower("keyword").alias("low"))
     key = [*LOCALE, "low"]
     known = facts.select(*LOCALE, F.lower("secondary_keyword").alias("low"), fetch_month_of("file_name").alias("fetch_month"), "year", "month", "search_volume", "related_keywords")
-    known = known.filter(F.col("fetch_month") <= month).join(asked.select(*key).distinct(), key, "left_semi")
-    monthly = known.groupBy(*key, "fetch_month", "year", "month").agg(F.max("search_volume").alias("volume"), F.collect_set("related_keywords").alias("related"))
+    known = known.filter(F.col("fetch_month") <= month)
+    monthly = known.groupBy(*key, "fetch_month", "year", "month").agg(F.max("search_volume").alias("volume"))
     dated = F.col("year").isNotNull() & F.col("month").isNotNull()
-    fetched = monthly.groupBy(*key, "fetch_month").agg(
+    fetched = monthly.join(asked.select(*key).distinct(), key, "left_semi").groupBy(*key, "fetch_month").agg(
         F.count_if(dated).alias("n_months"),
         F.sum(F.when(dated, F.col("volume"))).cast("long").alias("total_volume"),
-        F.array_distinct(F.flatten(F.collect_list("related"))).alias("related"),
     )
-    newest = fetched.groupBy(*key).agg(F.max_by(F.struct("fetch_month", "n_months", "total_volume", "related"), "fetch_month").alias("found"))
-    parts = F.array_sort(F.array_distinct(F.flatten(F.transform("found.related", split_related_keywords))))
-    return asked.join(newest, key, "left").select(
+    newest = fetched.groupBy(*key).agg(F.max(F.struct("fetch_month", "n_months", "total_volume")).alias("found"))
+    lists = known.select(*key, "fetch_month", "related_keywords").distinct()
+    lists = lists.join(newest.select(*key, "found.fetch_month"), [*key, "fetch_month"]).groupBy(*key).agg(F.collect_list("related_keywords").alias("related"))
+    parts = F.array_sort(F.array_distinct(F.flatten(F.transform("related", split_related_keywords))))
+    return asked.join(newest, key, "left").join(lists, key, "left").select(
         "request_id",
         "keyword",
         *LOCALE,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kwlake.jobs import planning
 from kwlake.operators.forecast import backtest
 from kwlake.operators.lake_analysis import current_facts
-from kwlake.operators.suggestions import ranked_by_volume, remaining_calls
+from kwlake.operators.suggestions import answers_from_lake, ranked_by_volume, remaining_calls
 from kwlake.sources.tables import read_table
 from tests.oracle import assert_matches, normalized
 
@@ -68,3 +68,10 @@ def test_remaining_calls_of_made_up_responses(spark):
     found = remaining_calls(spark.createDataFrame(rows, "object_name string, fetch_month string, landed_at timestamp, body string")).collect()
     assert sorted((row.location_code, row.keyword, row.offset) for row in found) == [(1, "red shoes", 300), (2, "Red Shoes", 200), (7, "Red Shoes", 0)]
     assert all(json.loads(row.payload)[0]["offset"] == row.offset for row in found)
+
+
+def test_related_keywords_are_not_gathered_for_every_month(spark, sf):
+    due = spark.createDataFrame([(1, "Shoes", 1, "en")], "request_id long, keyword string, location_code int, language_code string")
+    plan = answers_from_lake(due, read_table(spark, sf, "search_facts"), dt.datetime(2026, 12, 31))._jdf.queryExecution().executedPlan().toString()
+    monthly = [line for line in plan.splitlines() if "Aggregate" in line and "year#" in line]
+    assert monthly and not any("related_keywords" in line for line in monthly)
