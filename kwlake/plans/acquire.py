@@ -49,22 +49,26 @@ def http_transport(url: str, auth_header: str, timeout: float = 60.0) -> Callabl
     return make
 
 
-def _fetcher(make_transport: Callable[[], Transport]):
+# Characters of answers that a task holds before it passes them on.
+HELD_CHARACTERS = 4_000_000
+
+
+def _fetcher(make_transport: Callable[[], Transport], held_characters: int = HELD_CHARACTERS):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = make_transport()
         for pdf in batches:
-            statuses, bodies, errors = [], [], []
-            for payload in pdf["payload"]:
+            answers, first, held = [], 0, 0
+            for end, payload in enumerate(pdf["payload"], 1):
                 try:
                     status, body = call(payload)
-                    statuses.append(int(status))
-                    bodies.append(body)
-                    errors.append(None)
+                    answers.append((int(status), body, None))
+                    held += len(body or "")
                 except Exception as exc:  # a failed call is an outcome, not a job failure
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(status=statuses, body=bodies, error=errors)
+                    answers.append((None, None, f"{type(exc).__name__}: {exc}"))
+                if held >= held_characters or end == len(pdf):
+                    statuses, bodies, errors = map(list, zip(*answers))
+                    yield pdf.iloc[first:end].assign(status=statuses, body=bodies, error=errors)
+                    answers, first, held = [], end, 0
 
     return fetch
 

@@ -5,9 +5,10 @@ import datetime as dt
 import json
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from kwlake.plans.acquire import AcquireTargets, acquire
+from kwlake.plans.acquire import AcquireTargets, _fetcher, acquire
 
 AS_OF = dt.datetime(2024, 1, 31)
 LOGIN = dt.datetime(2024, 1, 10, 9, 0)
@@ -64,3 +65,19 @@ def test_acquire_outcomes_landing_and_ledger(spark):
     assert again[2] == "already_searched" and again[4] == "already_searched"
     assert again[5] == "failed"
     assert spark.read.parquet(targets2.fetch_log).filter(F.col("status") == 200).count() == 0
+
+
+def test_long_answers_are_passed_on_before_the_batch_ends():
+    # Made-up answers: ten characters for each call, and an error for every fifth.
+    def call(payload):
+        if int(payload) % 5 == 4:
+            raise OSError("no answer")
+        return 200, payload.rjust(10)
+
+    batch = pd.DataFrame({"payload": [str(i) for i in range(12)]})
+    parts = list(_fetcher(lambda: call, held_characters=30)([batch]))
+    assert [len(part) for part in parts] == [3, 4, 4, 1]
+    rows = pd.concat(parts)
+    assert rows["payload"].tolist() == batch["payload"].tolist()
+    assert rows["body"].tolist() == [None if i % 5 == 4 else str(i).rjust(10) for i in range(12)]
+    assert rows["error"].notna().tolist() == [i % 5 == 4 for i in range(12)]
