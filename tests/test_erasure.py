@@ -4,6 +4,7 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kwlake.jobs import intake
 from kwlake.operators.intake import last_searched
@@ -41,8 +42,11 @@ def test_job_matches_sql(spark, data_root, folder):
 def test_no_file_keeps_the_names_and_a_stopped_run_starts_again(spark, sf, monkeypatch):
     root = fresh_folder(spark, "erasure")
     stores = {name: erasure.StoredTable(spark, f"{root}/{name}") for name in erasure.STORES}
+    tables = {name: read_table(spark, sf, name) for name in stores}
+    # A made-up message that names the user, whatever the given log holds.
+    tables["log_events"] = tables["log_events"].unionByName(tables["log_events"].limit(1).withColumn("message", F.lit("refresh_bot asked for shoes")))
     for name, store in stores.items():
-        store.write(read_table(spark, sf, name))
+        store.write(tables[name])
     before = {name: store.read().count() for name, store in stores.items()}
     assert [counts[1:] for counts in erasure.erase_users(stores, ["nobody of this name", ""])[0]] == [(0, 0)] * 3
 
