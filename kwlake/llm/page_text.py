@@ -1,10 +1,16 @@
 """The main text of web pages.
 
-A page is cut into blocks. Blocks inside the article are its text, and blocks
-of menus, footers, adverts and the like are not. Pages without a marked
-article also have blocks that are neither: for these, all blocks outside
-articles of a host are laid out as streams of words and their suffixes sorted.
-A long run of words that stands on several pages of the host is boilerplate.
+A page is cut into blocks: those inside the article, those of menus, footers,
+adverts and the like, which are never text, and others. What no tag or name
+tells is told by the other pages of the host, whose blocks are laid out as
+streams of words and their suffixes sorted.
+
+Inside articles, the suffixes that begin with a block are compared. A block
+that most articles of the host have is a notice of the site and left out. One
+that fewer have may be a quote or a lasting story, and stays.
+
+Pages without a marked article are judged by all suffixes outside articles. A
+long run of words that stands on several pages of the host is boilerplate.
 Blocks made of such runs alone are left out; all others are kept whole.
 """
 
@@ -26,6 +32,8 @@ from kwlake.llm.words import Words, mix, pieces, split_words
 
 # Words that must repeat in a row on another page of the host.
 RUN_WORDS = 8
+# Different articles of a host that must have a block before it can be a notice: fewer may quote each other.
+NOTICE_ARTICLES = 5
 
 # Elements whose content is not markup and never text of the page.
 RAW = ("script", "style", "textarea", "template", "noscript", "iframe", "svg", "title")
@@ -256,14 +264,116 @@ def _unique_texts(blocks: pa.Array, repeated: pa.Array) -> pa.Array:
     return pa.array([unique_text(b, r) for b, r in zip(blocks.to_pylist(), repeated.to_pylist())], pa.string())
 
 
+def _block_suffixes(words: Words, hosts: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes that begin with a block, for articles with a block a line: article, words of the block, and hashed beginning within the host.
+
+    The beginning is made of whole blocks with ``run_words`` words at least:
+    short blocks are compared together with those after them, or at the article's
+    end with those before them. Articles of fewer words have only themselves.
+    """
+    opens = words.data[np.maximum(words.start - 1, 0)] == ord("\n")
+    opens[words.first[:-1][words.counts() > 0]] = True
+    bounds = np.append(np.flatnonzero(opens), len(words.hash))
+    start = bounds[:-1]
+    article = words.text_of_word()[start]
+    first, last = words.first[article], words.first[article + 1]
+    end = np.minimum(bounds[np.minimum(np.searchsorted(bounds, start + run_words), len(start))], last)
+    begin = bounds[np.maximum(np.searchsorted(bounds, last - run_words, side="right") - 1, 0)]
+    hashes = words.hash_words(np.maximum(np.minimum(start, begin), first), end)
+    return article, np.diff(bounds), mix(hashes ^ mix(hosts[article]))
+
+
+def _article_suffixes(run_words: int):
+    """Sort the suffixes that begin with a block and give each beginning once for an article."""
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, articles, row = batch.column("host").to_numpy(), batch.column("article").to_numpy(), 0
+            for data, offsets in pieces(batch.column("stream")):
+                words = split_words(data, offsets)
+                here = slice(row, row + words.texts)
+                text, _, beginning = _block_suffixes(words, hosts[here].astype(np.uint64), run_words)
+                owner, host = articles[here][text], hosts[here][text]
+                order = np.lexsort((owner, beginning))
+                beginning, owner, host = beginning[order], owner[order], host[order]
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (beginning[1:] != beginning[:-1]) | (owner[1:] != owner[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(host[new]), pa.array(beginning[new].view(np.int64)), pa.array(owner[new])], names=["host", "beginning", "article"])
+                row += words.texts
+
+    return sort
+
+
+def _blocks_among(articles: pa.Array, hosts: pa.Array, known: pa.Array, run_words: int) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A piece of articles at a time: its first row and words, and each block's article, words, beginning and whether that is a known one."""
+    hosts, known, row = hosts.to_numpy(zero_copy_only=False).astype(np.uint64), np.unique(known.flatten().to_numpy(zero_copy_only=False)).astype(np.int64), 0
+    for data, offsets in pieces(articles):
+        words = split_words(data, offsets)
+        article, size, beginning = _block_suffixes(words, hosts[row : row + words.texts], run_words)
+        beginning = beginning.view(np.int64)
+        yield row, words, article, size, beginning, np.isin(beginning, known)
+        row += words.texts
+
+
+def _lesser_parts(run_words: int):
+    """The common blocks of each article that is mostly other text."""
+
+    def find(articles: pa.Array, hosts: pa.Array, common: pa.Array) -> pa.Array:
+        found = []
+        for _, words, article, size, beginning, known in _blocks_among(articles, hosts, common, run_words):
+            lesser = np.bincount(article, size * known, words.texts) * 2 < words.counts()
+            first = np.searchsorted(article, np.arange(words.texts + 1))
+            known &= lesser[article]
+            found += [beginning[a:b][known[a:b]] for a, b in zip(first, first[1:])]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return find
+
+
+def _without_notices(run_words: int):
+    def clean(articles: pa.Array, hosts: pa.Array, notices: pa.Array) -> pa.Array:
+        texts = articles.to_pylist()
+        for row, words, article, _, _, notice in _blocks_among(articles, hosts, notices, run_words):
+            first = np.searchsorted(article, np.arange(words.texts + 1))
+            for i in np.unique(article[notice]):
+                blocks = texts[row + i].split("\n")
+                texts[row + i] = "\n".join(block for block, left_out in zip(blocks, notice[first[i] : first[i + 1]]) if not left_out)
+        return pa.array(texts, pa.string())
+
+    return clean
+
+
+def site_notices(articles: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    """Each host's ``notices``, as hashed beginnings of blocks.
+
+    ``articles`` has host (a hash) and stream, the article with a block a line.
+    Over half of the host's different articles have a notice, and
+    ``NOTICE_ARTICLES`` at least. Most of these are mostly other text: where
+    common blocks are the greater part, articles are versions of one story.
+    """
+    articles = articles.select("host", "stream", F.xxhash64("host", "stream").alias("article"))
+    suffixes = articles.mapInArrow(_article_suffixes(run_words), "host long, beginning long, article long")
+    having = suffixes.groupBy("host", "beginning").agg(F.count_distinct("article").alias("having")).filter(F.col("having") >= NOTICE_ARTICLES)
+    hosts = articles.groupBy("host").agg(F.count_distinct("article").alias("articles"))
+    # Stored, common blocks are known to be few and go to the articles, not the articles to them.
+    common = stored(having.join(hosts, "host").filter(F.col("having") * 2 > F.col("articles")).drop("articles"), "common-blocks")
+    of_host = common.groupBy("host").agg(F.collect_list("beginning").alias("common"))
+    lesser = articles.join(of_host, "host").select("host", "article", F.arrow_udf(_lesser_parts(run_words), "array<long>")("stream", "host", "common").alias("lesser"))
+    lesser = lesser.select("host", "article", F.explode("lesser").alias("beginning")).groupBy("host", "beginning").agg(F.count_distinct("article").alias("lesser"))
+    notices = common.join(lesser, ["host", "beginning"]).filter(F.col("lesser") * 2 > F.col("having"))
+    return stored(notices.groupBy("host").agg(F.collect_list("beginning").alias("notices")), "site-notices")
+
+
 def main_text(pages: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Each page's main text: page_id, url, text and n_chars.
 
-    ``pages`` has page_id, url and html. Blocks are joined by line ends. The
-    article's blocks are taken whole; a page without an article gives its
-    unmarked blocks, less those made of runs of ``run_words`` or more words that
-    a different page of the host also has outside its article. A null or empty
-    html gives an empty text. Pages with the same unmarked blocks are no evidence
+    ``pages`` has page_id, url and html. Blocks are joined by line ends. An
+    article gives its blocks, less the notices that most articles of the host
+    have; a headline that stands in many menus is no notice, as only articles
+    count. A page without an article gives its unmarked blocks, less those made
+    of runs of ``run_words`` or more words that a different page of the host
+    also has outside its article. A null or empty html gives an empty text.
+    Pages with the same article, or the same unmarked blocks, are no evidence
     against each other, whatever menus and adverts surround them.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
@@ -279,7 +389,10 @@ def main_text(pages: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     places = unmarked.mapInArrow(_places(run_words), "beginning long, page long, place long")
     covered = places.join(repeated, "beginning").groupBy("page").agg(F.collect_set("place").alias("places"))
 
-    whole = split.filter(has_article).select("page_id", "url", F.concat_ws("\n", "blocks.article").alias("text"))
+    articles = split.filter(has_article).select("page_id", "url", "host", F.concat_ws("\n", "blocks.article").alias("stream"))
+    noticed = articles.join(site_notices(articles, run_words), "host", "left")
+    cleaned_article = F.arrow_udf(_without_notices(run_words), "string")(F.when(F.col("notices").isNotNull(), F.col("stream")), "host", "notices")
+    whole = noticed.select("page_id", "url", F.coalesce(cleaned_article, "stream").alias("text"))
     rest = outside.filter(~has_article).join(covered, "page", "left")
     cleaned = rest.select("page_id", "url", F.arrow_udf(_unique_texts, "string")("blocks.open", "places").alias("text"))
     return whole.unionByName(cleaned).withColumn("n_chars", F.length("text").cast("long"))

@@ -104,7 +104,10 @@ class Words:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
         text = self.text_of_word()
         start = np.flatnonzero(text[:n] == text[length - 1 :])
-        return start, _range_hashes(self.hash, _WORD_STEP, start, start + length)
+        return start, self.hash_words(start, start + length)
+
+    def hash_words(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _range_hashes(self.hash, _WORD_STEP, start, end)
 
     def hash_bytes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _range_hashes(self.data.astype(np.uint64) + np.uint64(1), _BYTE_STEP, start, end)

@@ -1,5 +1,6 @@
 """Main text of made-up pages with and without a marked article, and odd pages."""
 
+import random
 import time
 
 import pytest
@@ -82,3 +83,50 @@ def test_runs_repeated_on_a_host_are_boilerplate(spark):
     assert texts[61].startswith("Fish") and texts[62] == "" and texts[None] == ""
     assert all(row.n_chars == len(row.text) for row in found)
     assert main_text(pages.limit(0)).count() == 0
+
+
+def _texts(spark, articles, host="a"):
+    rows = [(i, f"http://{host}.example.com/{i}", "<nav>menu</nav><article>" + "".join(f"<p>{block}</p>" for block in blocks) + "</article>") for i, blocks in enumerate(articles)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row.text.split("\n") for row in main_text(pages).orderBy("page_id").collect()]
+
+
+def test_notices_inside_articles_go_and_quotes_stay(spark):
+    notice, quote = "sign up for our letter to get all the news every morning", "he said that nobody had told the board of this before"
+    story = lambda i: [f"story {i} begins with a block of its own about t{i}", f"it goes on with more words about t{i} and ends here or there, as stories do that have some length"]
+    articles = [[story(i)[0], notice, "Share", story(i)[1]] + [quote] * (i < 5) + [notice, "Follow us"] for i in range(12)]
+    assert _texts(spark, articles + [["In brief", notice]]) == [[story(i)[0], "Share", story(i)[1]] + [quote] * (i < 5) for i in range(12)] + [["In brief"]]
+    # Four articles are too few to tell, and copies of an article add nothing.
+    assert _texts(spark, articles[:4] * 3) == articles[:4] * 3
+
+
+def test_versions_of_one_story_stay_whole(spark):
+    story = [f"block {i} of the story that the site keeps changing a little" for i in range(6)]
+    versions = [story[: i % 6] + [f"at {i} o'clock this was new"] + story[i % 6 :] for i in range(12)]
+    assert _texts(spark, versions) == versions
+
+
+def test_notices_equal_those_of_comparing_all_blocks(spark):
+    rng = random.Random(5)
+    blocks = [" ".join(rng.choices("abc", k=rng.choice((1, 3, 8, 12)))) for _ in range(12)]
+    articles = [[rng.choice(blocks) if rng.random() < 0.7 else " ".join(rng.choices("defghijk", k=12)) for _ in range(rng.randint(1, 14))] for _ in range(40)]
+    articles += [[*article, blocks[0], "a b c a b c a b c"] for article in articles[:30]]
+
+    def runs(article):
+        for i in range(len(article)):
+            first, last = i, i + 1
+            while len(" ".join(article[first:last]).split()) < 8 and (first, last) != (0, len(article)):
+                first, last = (first, last + 1) if last < len(article) else (first - 1, last)
+            yield " ".join(article[first:last])
+
+    def lesser(article):
+        common_words = sum(len(block.split()) for block, run in zip(article, runs(article)) if run in common)
+        return 2 * common_words < len(" ".join(article).split())
+
+    different = set(map(tuple, articles))
+    having = {run: [article for article in different if run in runs(article)] for article in different for run in runs(article)}
+    common = {run for run, found in having.items() if len(found) >= 5 and 2 * len(found) > len(different)}
+    notices = {run for run in common if 2 * sum(map(lesser, having[run])) > len(having[run])}
+    expected = [[block for block, run in zip(article, runs(article)) if run not in notices] for article in articles]
+    assert expected != articles
+    assert _texts(spark, articles) == expected
