stream_item_changes: shuffle each key's messages once

Symptom: The change feed shuffled its messages again and again: for the batch's keys, for copies, for the order in each day, for the last values of each day and for the numbering.
Evidence: Over 340,000 messages it wrote 611 MB of shuffle data and read 794 MB, with 51 exchanges in the plan; whole messages went through most of them.
Fix: Messages are dealt out by key once, and copies, earlier values and versions are found there. Only keys with over 10,000 messages are still ordered day by day in several tasks. A small batch has its keys (10,000 at most) sent to all tasks, so that other messages aren't shuffled at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 492 s, shuffle 7.06 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 321 -> 285 MB; at 6 GB of input CPU 3895 -> 1878 s, shuffle 44.02 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 8.04 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 1012 -> 519 s, shuffle 7.06 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 321 -> 285 MB.

@@ -10,7 +10,7 @@ changes, so that nothing has to be taken back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -23,15 +23,44 @@ from kwlake.streaming.kv import message_stream
 ORDER = ["timestamp", "partition", "offset", "topic"]
 VALUES = [name for name in REQUIRED_ITEM_FIELDS if name != "CK"]
 FEED_COLUMNS = ["CK", "version", "change", "changed_at", "old_volume", "new_volume"]
+# The messages of a key with more than this are ordered by several tasks.
+MESSAGES_PER_KEY = 10_000
+# A batch with this many messages at most has its keys sent to all tasks: about 1 MB.
+SMALL_BATCH = 10_000
 _MESSAGE_SCHEMA = "CK string, timestamp timestamp, partition int, offset bigint, topic string, " + ", ".join(
     f"{name} {FACT_SCHEMA[name].dataType.simpleString()}" for name in VALUES
 ) + ", status string"
 _FEED_SCHEMA = "CK string, version int, change string, changed_at timestamp, old_volume int, new_volume int"
 
 
+def _feed(changed: DataFrame, version: Column) -> DataFrame:
+    """Feed rows of messages that differ from the values ``before`` them, with the ``batch`` of each message."""
+    return changed.select(
+        "CK",
+        version.cast("int").alias("version"),
+        F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("timestamp").alias("changed_at"),
+        F.col("before.search_volume").alias("old_volume"),
+        F.col("search_volume").alias("new_volume"),
+        "batch",
+    )
+
+
 def item_changes(accepted: DataFrame) -> DataFrame:
     """One row per accepted message that changed its key's item, numbered within the key.
 
+    All messages of a key are ordered in one task: if they are dealt out by key
+    already, they are not shuffled again.
+    """
+    messages = accepted.withColumn("values", F.struct(*VALUES))
+    in_key = Window.partitionBy("CK").orderBy(*ORDER)
+    changed = messages.withColumn("before", F.lag("values").over(in_key)).filter(~F.col("before").eqNullSafe(F.col("values")))
+    return _feed(changed, F.row_number().over(in_key))
+
+
+def frequent_item_changes(accepted: DataFrame) -> DataFrame:
+    """The same as ``item_changes``, for keys with very many messages.
+
     Messages are ordered per key and day, and the last values and the number of
     changes are carried from day to day; so no task orders all messages of a key.
     """
@@ -46,14 +75,14 @@ def item_changes(accepted: DataFrame) -> DataFrame:
     earlier = numbered.groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
     days = Window.partitionBy("CK").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier = earlier.withColumn("earlier", F.coalesce(F.sum("n").over(days), F.lit(0))).drop("n")
-    return numbered.join(earlier, ["CK", "day"]).select(
-        "CK",
-        (F.col("earlier") + F.col("in_day")).cast("int").alias("version"),
-        F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
-        F.col("timestamp").alias("changed_at"),
-        F.col("before.search_volume").alias("old_volume"),
-        F.col("search_volume").alias("new_volume"),
-    )
+    return _feed(numbered.join(earlier, ["CK", "day"]), F.col("earlier") + F.col("in_day"))
+
+
+def frequent_keys(messages: DataFrame) -> list[str]:
+    """Keys with over ``MESSAGES_PER_KEY`` messages, if these are a thousandth of all or more."""
+    candidates = messages.freqItems(["CK"], 0.001).first()[0]
+    counted = messages.filter(F.col("CK").isin(candidates)).groupBy("CK").count()
+    return [row.CK for row in counted.filter(F.col("count") > MESSAGES_PER_KEY).collect()]
 
 
 def _read(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -83,15 +112,24 @@ def start_change_stream(spark: SparkSession, topic_path: str | dict, root: str,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         # Rejected messages are left out on reading: a filter before writing would parse every value twice.
-        checked = checked_messages(batch).select("CK", *ORDER, *VALUES, "status")
+        # Copies are left out there too, as they can also come in different batches.
+        checked = checked_messages(batch, distinct=False).select("CK", *ORDER, *VALUES, "status")
         checked.write.mode("overwrite").parquet(f"{root}/messages/batch={batch_id}")
         messages = _read(spark, f"{root}/messages", _MESSAGE_SCHEMA, before=batch_id + 1).filter("status = 'ok'")
-        touched = messages.filter(F.col("batch") == batch_id).select("CK").distinct()
-        feed = item_changes(distinct_positions(messages.join(touched, "CK", "left_semi")))
-        emitted = _newest(_read(spark, f"{root}/feed", _FEED_SCHEMA, before=batch_id)).select(*[F.col(name).alias(f"e_{name}") for name in FEED_COLUMNS])
-        same = [F.col(name) == F.col(f"e_{name}") for name in ("CK", "version")]
-        same += [F.col(name).eqNullSafe(F.col(f"e_{name}")) for name in FEED_COLUMNS[2:]]
-        feed.join(emitted, same, "left_anti").write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
+        keys = messages.filter(F.col("batch") == batch_id).select("CK")
+        if keys.limit(SMALL_BATCH + 1).count() <= SMALL_BATCH:
+            messages = messages.join(F.broadcast(keys), "CK", "left_semi")
+        frequent = frequent_keys(messages)
+        is_frequent = F.col("CK").isin(frequent)
+        feed = item_changes(distinct_positions(messages.filter(~is_frequent).repartition("CK"), "CK"))
+        # A new message alters the feed only if it is a change itself: one like the message before it leaves all others as they are.
+        feed = feed.withColumn("newest", F.max("batch").over(Window.partitionBy("CK"))).filter(F.col("newest") == batch_id).drop("newest")
+        if frequent:
+            feed = feed.unionByName(frequent_item_changes(distinct_positions(messages.filter(is_frequent))))
+        row = F.struct(*FEED_COLUMNS[2:])
+        emitted = _newest(_read(spark, f"{root}/feed", _FEED_SCHEMA, before=batch_id)).select("CK", "version", row.alias("emitted"))
+        new = feed.join(emitted, ["CK", "version"], "left").filter(~row.eqNullSafe(F.col("emitted"))).select(*FEED_COLUMNS)
+        new.write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
 
     writer = message_stream(spark, topic_path, max_files_per_trigger).writeStream.foreachBatch(emit)
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,11 +1,13 @@
 """Volume history, star schema and change feed: whatever the batches, stops and repeats, the stored result is the same."""
 
+import datetime as dt
+import json
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from kwlake.operators.serving import checked_messages
+from kwlake.operators.serving import checked_messages, distinct_positions
 from kwlake.schemas import FACT_COLUMNS
 from kwlake.session import fresh_folder
 from kwlake.sinks import star
@@ -13,6 +15,7 @@ from kwlake.sinks.star import DIMENSIONS, StarWarehouse
 from kwlake.sinks.volume_history import VOLUME_HISTORY_SQL, VolumeHistory
 from kwlake.sources.tables import read_table
 from kwlake.streaming import changes
+from kwlake.streaming.kv import MESSAGE_TABLE_SCHEMA
 from tests.oracle import assert_matches, normalized
 
 
@@ -91,7 +94,10 @@ def expected_changes(accepted):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_change_feed_is_corrected_by_late_messages(spark, data_root, folder):
+@pytest.mark.parametrize(("small_batch", "messages_per_key"), [(10_000, 10_000), (0, 10_000), (0, 1)], ids=["small batches", "large batches", "frequent keys"])
+def test_change_feed_is_corrected_by_late_messages(spark, data_root, monkeypatch, folder, small_batch, messages_per_key):
+    monkeypatch.setattr(changes, "SMALL_BATCH", small_batch)
+    monkeypatch.setattr(changes, "MESSAGES_PER_KEY", messages_per_key)
     messages = read_table(spark, f"{data_root}/{folder}", "fact_messages")
     root = fresh_folder(spark, "changes")
     for part in parts(messages, 3, "partition", "offset"):
@@ -100,3 +106,28 @@ def test_change_feed_is_corrected_by_late_messages(spark, data_root, folder):
     feed = changes.read_changes(spark, f"{root}/out")
     assert feed.columns == changes.FEED_COLUMNS
     assert normalized(feed.collect()) == normalized(expected_changes(checked_messages(messages).filter("status = 'ok'")))
+
+
+def made_up_messages(*rows):
+    """Made-up messages: offset, key, second of arrival and volume."""
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    values = dict.fromkeys(changes.VALUES, "x") | {"location_code": 1, "year": 2026, "month": 1, "hashed_key": 1}
+    facts = [(offset, start + dt.timedelta(seconds=second), json.dumps(values | {"CK": key, "search_volume": volume})) for offset, key, second, volume in rows]
+    return [(None, text.encode(), "topic", 0, offset, time, 0) for offset, time, text in facts]
+
+
+def test_change_feed_of_rejected_and_redelivered_messages(spark):
+    root = fresh_folder(spark, "changes")
+    first, second = made_up_messages((1, "a", 0, 5), (2, "a", 9, 5))
+    late, rejected = made_up_messages((3, "a", 5, 7), (4, None, 6, 1))
+    for batch in ([rejected], [first, second, first], [late, first]):
+        spark.createDataFrame(batch, MESSAGE_TABLE_SCHEMA).write.mode("append").parquet(f"{root}/topic")
+        changes.start_change_stream(spark, f"{root}/topic", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    feed = changes.read_changes(spark, f"{root}/out").orderBy("version").collect()
+    assert [(row.version, row.change, row.old_volume, row.new_volume) for row in feed] == [(1, "insert", None, 5), (2, "update", 5, 7), (3, "update", 7, 5)]
+
+
+def test_messages_are_shuffled_once_to_order_them(spark, sf):
+    accepted = checked_messages(read_table(spark, sf, "fact_messages"), distinct=False).withColumn("batch", F.lit(0))
+    ordered = changes.item_changes(distinct_positions(accepted.repartition("CK"), "CK"))
+    assert ordered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
