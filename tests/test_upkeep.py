@@ -12,7 +12,8 @@ from kwlake.jobs import ingest, upkeep
 from kwlake.operators import upkeep as op
 from kwlake.schemas import FACT_SCHEMA
 from kwlake.session import fresh_folder
-from kwlake.sinks.lake import append_to_lake
+from kwlake.sinks import lake as lake_sink
+from kwlake.sinks.lake import append_to_lake, read_lake
 from kwlake.sinks.lake_versions import VersionedLake
 from kwlake.sources.tables import read_table
 from tests.oracle import assert_matches, normalized
@@ -79,6 +80,22 @@ def test_a_large_country_is_compacted_by_many_tasks(spark):
     assert max(row["count"] for row in tasks) < 200
 
 
+@pytest.mark.parametrize("open_countries", [64, 2])
+def test_countries_are_written_without_sorting_all_rows(spark, monkeypatch, open_countries):
+    monkeypatch.setattr(lake_sink, "OPEN_COUNTRIES", open_countries)
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    facts = spark.createDataFrame([fact(country, i) for i in range(3) for country in ("Norway", "Sweden", "", None, "a/b", "Østmark")], FACT_SCHEMA)
+    path = fresh_folder(spark, "test-lake")
+    append_to_lake(facts, path)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and "Sort" not in written
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    # A folder can't be named by an empty text: such rows are read as null.
+    expected = facts.withColumn("location_name", F.expr("nullif(location_name, '')"))
+    assert normalized(read_lake(spark, path).collect()) == normalized(expected.collect())
+
+
 def test_a_failed_rewrite_leaves_the_old_version(spark, lake):
     before = normalized(lake.read().collect())
     broken = lake.read().withColumn("year", F.when(F.col("location_code") == 4, F.raise_error(F.lit("stopped")).cast("int")))
