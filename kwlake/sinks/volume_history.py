maintain_volume_history: shuffle stored volumes once per batch

Symptom: Each batch shuffled the whole stored history of its years twice: to find the largest volume of every fetch month, and again to put the fetch months in order.
Evidence: Over 2.1 million facts in four batches, 366 MB of shuffle data were written and read; most of it were stored volumes, which are distinct already.
Fix: Only the added facts are combined per fetch month first. They and the stored volumes are then dealt out by volume once, and the largest one is taken where the fetch months are ordered. The end of a version comes from the same ordering, which saves a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 915 s, shuffle 4.23 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 4327 -> 3513 s, shuffle 24.45 -> 16.42 GB, spill 2.40 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 995 -> 892 s, shuffle 4.22 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -31,21 +31,25 @@ _YEAR = "volume_year"
 def volume_versions(fetched: DataFrame) -> DataFrame:
     """Versions of the volumes in ``fetched``: rows of a month's volume and the ``fetch_month`` that it comes from.
 
-    The windows hold one row per fetch month of one volume.
+    Several rows may give a volume for one fetch month; the largest counts. The
+    windows hold all rows of one volume, so repeated facts are best combined before.
     """
-    volumes = fetched.groupBy(*MONTH_KEY, "fetch_month").agg(F.max("search_volume").alias("search_volume"))
-    order = Window.partitionBy(*MONTH_KEY).orderBy("fetch_month")
-    # A struct tells the first row (no struct before it) from one after a null volume.
+    key = Window.partitionBy(*MONTH_KEY)
+    by_volume, order = key.orderBy("fetch_month", F.desc_nulls_last("search_volume")), key.orderBy("fetch_month")
+    # A struct tells the first row (no struct before it) from one after a null.
+    first = ~F.lag(F.struct("fetch_month")).over(by_volume).eqNullSafe(F.struct("fetch_month"))
+    volumes = fetched.withColumn("first", first).filter("first")
     changed = ~F.lag(F.struct("search_volume")).over(order).eqNullSafe(F.struct("search_volume"))
     numbered = volumes.withColumn("changed", changed.cast("int")).withColumn("number", F.sum("changed").over(order))
+    numbered = numbered.withColumn("following", F.lead("fetch_month").over(order))
     versions = numbered.groupBy(*MONTH_KEY, "number").agg(
         F.min("fetch_month").alias("valid_from"),
+        F.max(F.struct("fetch_month", "following"))["following"].alias("valid_to"),
         F.max("search_volume").alias("search_volume"),
         F.count(F.lit(1)).alias("n_fetches"),
         F.sort_array(F.collect_list("fetch_month")).alias("fetch_months"),
     )
-    following = F.lead("valid_from").over(Window.partitionBy(*MONTH_KEY).orderBy("number"))
-    return versions.withColumn("valid_to", following).select(*HISTORY_COLUMNS, "fetch_months")
+    return versions.select(*HISTORY_COLUMNS, "fetch_months")
 
 
 class VolumeHistory:
@@ -82,7 +86,9 @@ class VolumeHistory:
         years = {f"{_YEAR}={'__HIVE_DEFAULT_PARTITION__' if row.year is None else row.year}" for row in added.select("year").distinct().collect()}
         held = self._stored([folder for name, folder in self._years().items() if name in years])
         known = held.select(*MONTH_KEY, "search_volume", F.explode("fetch_months").alias("fetch_month"))
-        versions = volume_versions(known.unionByName(added))
+        # Stored volumes are distinct already: only the added facts are combined before all are dealt out by volume.
+        combined = added.groupBy(*MONTH_KEY, "fetch_month").agg(F.max("search_volume").alias("search_volume"))
+        versions = volume_versions(known.unionByName(combined))
         path = f"{self.root}/batch={max(self._batches(), default=-1) + 1}"
         versions.withColumn(_YEAR, F.col("year")).write.partitionBy(_YEAR).parquet(path)
 

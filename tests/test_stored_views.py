@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kwlake.operators.serving import checked_messages, distinct_positions
 from kwlake.schemas import FACT_COLUMNS
 from kwlake.session import fresh_folder
-from kwlake.sinks import star
+from kwlake.sinks import star, volume_history
 from kwlake.sinks.star import DIMENSIONS, StarWarehouse
 from kwlake.sinks.volume_history import VOLUME_HISTORY_SQL, VolumeHistory
 from kwlake.sources.tables import read_table
@@ -79,6 +79,24 @@ def test_star_keeps_rows_and_keys(spark, data_root, folder, monkeypatch):
         assert table.count() == table.select("key").distinct().count() == table.select(*columns).distinct().count()
 
 
+def test_the_largest_volume_of_a_fetch_month_counts_across_batches(spark):
+    history = VolumeHistory(spark, fresh_folder(spark, "history"))
+    columns = "location_code int, language_code string, secondary_keyword string, year int, month int, search_volume int, file_name string"
+    # Fetch month and volume, for a keyword and for facts without one.
+    batches = [[("2026-02", 5), ("2026-02", None), ("2026-04", 5)], [("2026-01", None), ("2026-02", 7), ("2026-03", 5)], [("2026-02", 6), ("2026-03", None), ("2026-01", None)]]
+    for batch in batches:
+        history.extend(spark.createDataFrame([(1, None, keyword, 2025, 1, volume, f"in/{month}/a.json") for month, volume in batch for keyword in ("shoes", None)], columns))
+    versions = [("2026-01", "2026-02", None, 1), ("2026-02", "2026-03", 7, 1), ("2026-03", None, 5, 2)]
+    expected = [(1, None, keyword, 2025, 1, *version) for version in versions for keyword in ("shoes", None)]
+    assert normalized(history.read().collect()) == normalized(expected)
+
+
+def test_stored_volumes_are_shuffled_once(spark, sf):
+    facts = read_table(spark, sf, "search_facts").withColumn("fetch_month", F.lit("2026-01"))
+    plan = volume_history.volume_versions(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def expected_changes(accepted):
     """Each key's changes, message by message."""
     rows = sorted({tuple(row) for row in accepted.select("CK", *changes.ORDER, "search_volume", *[c for c in changes.VALUES if c != "search_volume"]).collect()})
